@@ -23,3 +23,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A folder for the stage tables of run ``name`` under the session's checkpoint folder.
+
+    The checkpoint folder is ``SparkContext.getCheckpointDir()`` or the
+    ``spark.checkpoint.dir`` setting; on a cluster it names shared storage.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir")
+    return f"{root.rstrip('/')}/routeprivacy/{name}"
