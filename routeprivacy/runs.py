@@ -35,6 +35,8 @@ TRIP_D = 15
 SMALL_D = 5
 CAMPAIGN = 4101
 SMALL_CAMPAIGN = 4102
+# Visits logged after this instant count as late in late_visit_impact.
+LATE_CUTOFF = "2026-03-08 00:00:00+00:00"
 
 
 def _tables(spark: SparkSession, folder: str, *names: str):
@@ -152,9 +154,7 @@ def entity_trip_counts(spark: SparkSession, folder: str, size: int = TRIP_D) ->
     return route_ops.entity_trip_counts(trips)
 
 
-def late_visit_impact(
-    spark: SparkSession, folder: str, size: int = TRIP_D, cutoff: str = "2026-03-08 00:00:00"
-) -> DataFrame:
+def late_visit_impact(spark: SparkSession, folder: str, size: int = TRIP_D, cutoff: str = LATE_CUTOFF) -> DataFrame:
     """Trips whose count changes once visits logged after ``cutoff`` are included."""
     raw, districts = _visits(spark, folder)
     return st.late_visit_impact(raw, districts, size, cutoff)
@@ -233,7 +233,7 @@ def result_csv_export(spark: SparkSession, folder: str, size: int = TRIP_D) -> D
     return route_estimation_vs_truth(spark, folder, size)
 
 
-def stage_roundtrip(spark: SparkSession, folder: str, size: int = TRIP_D, fmt: str = "csv") -> DataFrame:
+def stage_roundtrip(spark: SparkSession, folder: str, size: int = TRIP_D, fmt: str = "parquet") -> DataFrame:
     """The true distribution written as a stage table in ``fmt`` and read back with explicit types."""
     trips, domain = _weighted(spark, folder, size)
     dist = route_ops.route_distribution(trips, domain)
