@@ -43,10 +43,14 @@ def is_bit_string(bits: Column | str) -> Column:
     return F.length(F.translate(_col(bits), "01", "")) == 0
 
 
+def _draw_from_text(text: Column) -> Column:
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / _TWO_TO_32
+
+
 def uniform_draw(seed: Column | int, key: Column, side: str, index: Column | int) -> Column:
     """Deterministic draw in [0, 1): the first 8 hex digits of md5('seed|key|side|index') / 2^32."""
     text = F.concat_ws("|", _lit(seed).cast("string"), key, F.lit(side), _lit(index).cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / _TWO_TO_32
+    return _draw_from_text(text)
 
 
 def randomised_one_hot(
@@ -56,13 +60,14 @@ def randomised_one_hot(
 
     Bit k is '1' when its draw is below p at the true position, else below q.
     Each bit uses its own draw, so identical keys give identical reports and
-    partitioning does not matter.
+    partitioning does not matter.  The D bits are written out as D plain
+    expressions (D is known when the plan is built), which keeps them inside
+    whole-stage code generation; the text before the bit index is built once.
     """
-    draws = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda k: F.when(
-            uniform_draw(seed, key, side, k) < F.when(k == position, F.lit(p)).otherwise(F.lit(q)),
-            F.lit("1"),
-        ).otherwise(F.lit("0")),
-    )
-    return F.array_join(draws, "")
+    prefix = F.concat(F.lit(f"{int(seed)}|"), key, F.lit(f"|{side}|"))
+    bits = []
+    for k in range(width):
+        draw = _draw_from_text(F.concat(prefix, F.lit(str(k))))
+        cut = F.when(position == k, F.lit(p)).otherwise(F.lit(q))
+        bits.append(F.when(draw < cut, F.lit("1")).otherwise(F.lit("0")))
+    return F.concat(*bits)

@@ -7,10 +7,11 @@ K(y) does not depend on i.  K cancels in the posterior, so one iteration is
     den      = a^T theta b                 for every histogram row (y, z, c)
     theta'   = theta * sum_rows(c * a b^T / den) / N
 
-Each partition of the cached histogram returns one D x D partial sum from an
-Arrow batch function, Spark adds the partial sums per (campaign, cell), and
-only theta -- D*D numbers per campaign -- visits the driver between
-iterations.  The histogram is scanned once per iteration; its lineage does not
+Each partition of the cached histogram returns one D x D partial sum per
+campaign from an Arrow batch function.  While partitions x cells stays under
+``DRIVER_SUM_LIMIT`` the driver adds the partial sums; beyond it Spark adds
+them per (campaign, cell) first, so the driver receives only theta -- D*D
+numbers per campaign -- between iterations.  The histogram is scanned once per iteration; its lineage does not
 grow across iterations, so a lost executor only recomputes its cached
 partitions.  Several campaigns, each with its own D, p, q, stop rule and
 support, are fitted in the same scans.
@@ -121,17 +122,15 @@ def _partial_sums_function(params: dict):
                     acc[key][1] += ll
                 else:
                     acc[key] = [s, ll]
-        out_key, out_idx, out_val = [], [], []
-        for key, (s, ll) in acc.items():
-            n = s.size
-            out_key.extend([int(key)] * (n + 1))
-            out_idx.extend(range(-1, n))
-            out_val.append(ll)
-            out_val.extend(s.ravel().tolist())
-        if out_key:
+        if acc:
+            keys_out = list(acc)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out_key, pa.int64()), pa.array(out_idx, pa.int32()), pa.array(out_val, pa.float64())],
-                names=["_key", "idx", "value"],
+                [
+                    pa.array([int(k) for k in keys_out], pa.int64()),
+                    pa.array([float(acc[k][1]) for k in keys_out], pa.float64()),
+                    pa.array([acc[k][0].ravel() for k in keys_out], pa.list_(pa.float64())),
+                ],
+                names=["_key", "ll", "sums"],
             )
 
     return step
@@ -140,11 +139,15 @@ def _partial_sums_function(params: dict):
 _PARTIAL_SCHEMA = T.StructType(
     [
         T.StructField("_key", T.LongType()),
-        T.StructField("idx", T.IntegerType()),
-        T.StructField("value", T.DoubleType()),
+        T.StructField("ll", T.DoubleType()),
+        T.StructField("sums", T.ArrayType(T.DoubleType())),
     ]
 )
 
+# Largest number of partial-sum values (partitions x cells) added up on the driver;
+# beyond it the partial sums are added per cell by a distributed aggregation.
+DRIVER_SUM_LIMIT = 4_000_000
+
 
 def _params(problem: Problem, theta: np.ndarray) -> tuple:
     p, q, d = float(problem.noise.p), float(problem.noise.flip), problem.size
@@ -153,17 +156,29 @@ def _params(problem: Problem, theta: np.ndarray) -> tuple:
     return (d, problem.noise.ratio, theta.ravel().tolist(), log_const, log_odds, 0.0)
 
 
-def _pass(hist: DataFrame, problems: dict[int, Problem], thetas: dict[int, np.ndarray], keys: list[int]):
+def _pass(hist: DataFrame, problems: dict[int, Problem], thetas: dict[int, np.ndarray], keys: list[int], partitions: int):
+    """One scan of the histogram: per-cell sums of c * a b^T / den and the log-likelihood, per key."""
     params = {k: _params(problems[k], thetas[k]) for k in keys}
     parts = hist.where(F.col("_key").isin(keys)).mapInArrow(_partial_sums_function(params), _PARTIAL_SCHEMA)
-    rows = parts.groupBy("_key", "idx").agg(F.sum("value").alias("value")).collect()
     sums = {k: np.zeros(problems[k].size ** 2) for k in keys}
     lls = {k: 0.0 for k in keys}
-    for r in rows:
-        if r["idx"] < 0:
-            lls[r["_key"]] = r["value"]
-        else:
-            sums[r["_key"]][r["idx"]] = r["value"]
+    cells = sum(problems[k].size ** 2 for k in keys)
+    if partitions * cells <= DRIVER_SUM_LIMIT:
+        for r in parts.collect():
+            sums[r["_key"]] += np.asarray(r["sums"])
+            lls[r["_key"]] += r["ll"]
+    else:
+        cells_and_ll = F.concat(F.array("ll"), F.col("sums"))
+        cell_sums = (
+            parts.select("_key", F.posexplode(cells_and_ll).alias("idx", "value"))
+            .groupBy("_key", "idx")
+            .agg(F.sum("value").alias("value"))
+        )
+        for r in cell_sums.collect():
+            if r["idx"] == 0:
+                lls[r["_key"]] = r["value"]
+            else:
+                sums[r["_key"]][r["idx"] - 1] = r["value"]
     return {k: sums[k].reshape(problems[k].size, problems[k].size) for k in keys}, lls
 
 
@@ -251,6 +266,7 @@ def fit_many(
     )
     try:
         totals = {r["_key"]: r["n"] for r in hist.groupBy("_key").agg(F.sum("count").alias("n")).collect()}
+        partitions = hist.rdd.getNumPartitions()
         thetas, supports, deltas, lls, done, last = {}, {}, {}, {}, {}, {}
         for k, pr in by_key.items():
             if not totals.get(k):
@@ -271,7 +287,7 @@ def fit_many(
             if not finished:
                 active.append(k)
         while active:
-            sums, ll = _pass(hist, by_key, thetas, active)
+            sums, ll = _pass(hist, by_key, thetas, active, partitions)
             still = []
             for k in active:
                 pr = by_key[k]
@@ -288,7 +304,7 @@ def fit_many(
                     still.append(k)
             active = still
         if track_likelihood:
-            _, ll = _pass(hist, by_key, thetas, list(by_key))
+            _, ll = _pass(hist, by_key, thetas, list(by_key), partitions)
             for k in by_key:
                 lls[k].append(ll[k])
         return {

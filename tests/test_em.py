@@ -146,3 +146,13 @@ def test_planted_skew_is_recovered(spark):
     order = np.argsort(-est.ravel(), kind="stable")[:3]
     assert tv < 0.06
     assert list(order) == [0 * d + 1, 1 * d + 2, 3 * d + 3]
+
+
+def test_distributed_sum_of_partials_agrees(spark, monkeypatch):
+    h = _random_hist(spark, 4, 150, 5).repartition(3)
+    noise = Noise(p=0.6, q=0.25)
+    direct = em.fit(h, em.Problem(0, 4, noise, Estimation(0.0, 4, FIXED)), track_likelihood=True)
+    monkeypatch.setattr(em, "DRIVER_SUM_LIMIT", 0)
+    spread = em.fit(h, em.Problem(0, 4, noise, Estimation(0.0, 4, FIXED)), track_likelihood=True)
+    assert np.allclose(direct.theta, spread.theta, rtol=1e-12)
+    assert np.allclose(direct.log_likelihoods, spread.log_likelihoods, rtol=1e-12)
