@@ -6,6 +6,8 @@ characters '0'/'1' with the single '1' at index i, index 0 leftmost.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,21 +55,39 @@ def uniform_draw(seed: Column | int, key: Column, side: str, index: Column | int
     return _draw_from_text(text)
 
 
+def draw_threshold(prob: float) -> str:
+    """Eight hex digits T with: draw < prob exactly when the digest's first 8 hex digits are below T.
+
+    The draw is h / 2^32 for the integer h of those digits; h / 2^32 < prob
+    holds exactly when h < ceil(prob * 2^32), both sides being exact in double
+    precision.  Lowercase hex of equal width orders like the numbers, and a
+    longer string with an equal prefix sorts after it, so the whole digest can
+    be compared with T as text.
+    """
+    limit = math.ceil(float(prob) * 2**32)
+    if not 0 < limit < 2**32:
+        raise ValueError(f"probability {prob} must lie strictly between 0 and 1")
+    return format(limit, "08x")
+
+
 def randomised_one_hot(
     position: Column, width: int, key: Column, side: str, seed: int, p: float, q: float
 ) -> Column:
     """Randomised one-hot report of a location.
 
-    Bit k is '1' when its draw is below p at the true position, else below q.
-    Each bit uses its own draw, so identical keys give identical reports and
-    partitioning does not matter.  The D bits are written out as D plain
-    expressions (D is known when the plan is built), which keeps them inside
-    whole-stage code generation; the text before the bit index is built once.
+    Bit k is '1' when its draw (see :func:`uniform_draw`) is below p at the
+    true position, else below q.  Each bit uses its own draw, so identical keys
+    give identical reports and partitioning does not matter.  The comparison is
+    made on the digest text against :func:`draw_threshold`, and the D bits are
+    written out as D plain expressions (D is known when the plan is built), so
+    the whole report stays in generated code with one md5 per bit and no
+    number conversion.
     """
     prefix = F.concat(F.lit(f"{int(seed)}|"), key, F.lit(f"|{side}|"))
+    keep, flip = F.lit(draw_threshold(p)), F.lit(draw_threshold(q))
     bits = []
     for k in range(width):
-        draw = _draw_from_text(F.concat(prefix, F.lit(str(k))))
-        cut = F.when(position == k, F.lit(p)).otherwise(F.lit(q))
-        bits.append(F.when(draw < cut, F.lit("1")).otherwise(F.lit("0")))
+        digest = F.md5(F.concat(prefix, F.lit(str(k))))
+        cut = F.when(position == k, keep).otherwise(flip)
+        bits.append(F.when(digest < cut, F.lit("1")).otherwise(F.lit("0")))
     return F.concat(*bits)

@@ -144,6 +144,9 @@ _PARTIAL_SCHEMA = T.StructType(
     ]
 )
 
+# Histogram rows per scan task: enough work per task to outweigh its fixed cost.
+ROWS_PER_TASK = 250_000
+
 # Largest number of partial-sum values (partitions x cells) added up on the driver;
 # beyond it the partial sums are added per cell by a distributed aggregation.
 DRIVER_SUM_LIMIT = 4_000_000
@@ -264,9 +267,13 @@ def fit_many(
         .where(F.col("_key").isin(list(by_key)))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    cached = hist
     try:
-        totals = {r["_key"]: r["n"] for r in hist.groupBy("_key").agg(F.sum("count").alias("n")).collect()}
-        partitions = hist.rdd.getNumPartitions()
+        counted = hist.groupBy("_key").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("rows")).collect()
+        totals = {r["_key"]: r["n"] for r in counted}
+        rows = sum(r["rows"] for r in counted)
+        partitions = min(hist.rdd.getNumPartitions(), max(1, math.ceil(rows / ROWS_PER_TASK)))
+        hist = hist.coalesce(partitions)
         thetas, supports, deltas, lls, done, last = {}, {}, {}, {}, {}, {}
         for k, pr in by_key.items():
             if not totals.get(k):
@@ -321,7 +328,7 @@ def fit_many(
             for k in by_key
         }
     finally:
-        hist.unpersist()
+        cached.unpersist()
 
 
 def fit(histogram: DataFrame, problem: Problem, **kwargs) -> Fit:

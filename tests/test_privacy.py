@@ -58,3 +58,15 @@ def test_bit_rates_match_settings(spark, odd):
     for kind, rate in (("true", 0.5), ("other", math.exp(-1))):
         r = rows[kind]
         assert abs(r.rate - rate) <= 4 * math.sqrt(rate * (1 - rate) / r.bits)
+
+
+def test_text_threshold_equals_numeric_draw(spark):
+    from routeprivacy.functions.bits import draw_threshold
+
+    keys = spark.range(20000).select(F.col("id").cast("string").alias("key"))
+    for prob in (0.5, math.exp(-1), 0.25, 1e-9, 1 - 1e-9, 0.123456789):
+        cut = draw_threshold(prob)
+        disagree = keys.where(
+            (uniform_draw(7, F.col("key"), "s", 3) < prob) != (F.md5(F.concat_ws("|", F.lit("7"), F.col("key"), F.lit("s"), F.lit("3"))) < cut)
+        ).count()
+        assert disagree == 0
