@@ -272,8 +272,8 @@ def report_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean reports per campaign written beside the quarantine, then read back."""
     reports, campaigns = _reports(spark, folder)
     out = work_folder(spark, "report_ingest")
-    report_src.ingest_reports(reports, campaigns, f"{out}/clean", f"{out}/quarantine")
-    return report_src.read_clean_reports(spark, f"{out}/clean")
+    report_src.ingest_reports(reports, campaigns, out)
+    return report_src.read_clean_reports(spark, out)
 
 
 def report_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,7 +449,8 @@ def campaign_em_estimates(spark: SparkSession, folder: str) -> DataFrame:
     reports, campaigns, districts = _tables(spark, folder, "location_reports", "campaigns", "districts")
     out = work_folder(spark, "campaign_em_estimates")
     camp.write_estimates(camp.estimate_all(reports, campaigns, districts), out)
-    return spark.read.parquet(out).select("campaign_id", "origin_start", "origin_end", "theta", "iterations")
+    back = spark.read.parquet(out)
+    return back.select(F.col("campaign_id").cast("long"), "origin_start", "origin_end", "theta", "iterations")
 
 
 def campaign_top_routes(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

@@ -75,29 +75,39 @@ def campaign_reports(reports: DataFrame, campaigns: DataFrame, campaign_id: int)
     return valid_reports(mine, campaigns.where(F.col("campaign_id") == campaign_id))
 
 
-def ingest_reports(reports: DataFrame, campaigns: DataFrame, clean_path: str, quarantine_path: str) -> dict:
-    """Write clean reports partitioned by campaign_id and the quarantine, replacing earlier content."""
-    classified = classify_reports(reports, campaigns)
-    (
-        classified.where(F.col("reason").isNull())
-        .select(*REPORT_COLUMNS)
-        .write.mode("overwrite")
-        .partitionBy("campaign_id")
-        .parquet(clean_path)
-    )
+def ingest_reports(reports: DataFrame, campaigns: DataFrame, root: str) -> dict:
+    """Write clean and quarantined reports in one pass, replacing earlier content under ``root``.
+
+    The de-duplicated, classified reports are written once, partitioned by
+    ``outcome`` ('clean' or 'quarantine') and campaign_id, so clean reports
+    land in ``<root>/outcome=clean/campaign_id=<id>`` and the quarantine in
+    ``<root>/outcome=quarantine``.  Returns the counts read back.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     (
-        classified.where(F.col("reason").isNotNull())
-        .select("report_id", "campaign_id", "noise_start", "noise_end", "reason")
+        classify_reports(reports, campaigns)
+        .select(*REPORT_COLUMNS, "reason", outcome.alias("outcome"))
         .write.mode("overwrite")
-        .parquet(quarantine_path)
+        .partitionBy("outcome", "campaign_id")
+        .parquet(root)
     )
     spark = reports.sparkSession
     return {
-        "clean": spark.read.parquet(clean_path).count(),
-        "quarantined": spark.read.parquet(quarantine_path).count(),
+        "clean": read_clean_reports(spark, root).count(),
+        "quarantined": read_ingest_quarantine(spark, root).count(),
     }
 
 
-def read_clean_reports(spark, clean_path: str) -> DataFrame:
-    """Read clean reports written by :func:`ingest_reports`, columns in their usual order."""
-    return spark.read.parquet(clean_path).select(*REPORT_COLUMNS)
+def read_clean_reports(spark, root: str) -> DataFrame:
+    """Clean reports written by :func:`ingest_reports`, columns in their usual order."""
+    clean = spark.read.parquet(root).where(F.col("outcome") == "clean")
+    return clean.withColumn("campaign_id", F.col("campaign_id").cast("long")).select(*REPORT_COLUMNS)
+
+
+def read_ingest_quarantine(spark, root: str) -> DataFrame:
+    """Quarantined reports written by :func:`ingest_reports`, with their reason."""
+    return (
+        spark.read.parquet(root)
+        .where(F.col("outcome") == "quarantine")
+        .select("report_id", F.col("campaign_id").cast("long"), "noise_start", "noise_end", "reason")
+    )

@@ -63,7 +63,8 @@ def start_report_ingest(
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     """Clean reports written by :func:`start_report_ingest`, in their usual columns."""
-    return spark.read.parquet(clean_path).select(*REPORT_COLUMNS)
+    clean = spark.read.parquet(clean_path)
+    return clean.withColumn("campaign_id", F.col("campaign_id").cast("long")).select(*REPORT_COLUMNS)
 
 
 def live_histogram(report_stream: DataFrame, campaigns: DataFrame) -> DataFrame:

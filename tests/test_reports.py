@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -71,12 +72,13 @@ def test_histogram_counts_resends_once(spark):
 
 def test_ingest_writes_partitioned_clean_reports(spark, scratch):
     reports, campaigns = _inputs(spark)
-    counts = ingest_reports(reports, campaigns, f"{scratch}/clean", f"{scratch}/quarantine")
+    counts = ingest_reports(reports, campaigns, f"{scratch}/ingest")
     assert counts == {"clean": 3, "quarantined": 7}
-    again = ingest_reports(reports, campaigns, f"{scratch}/clean", f"{scratch}/quarantine")
+    again = ingest_reports(reports, campaigns, f"{scratch}/ingest")
     assert again == counts
-    clean = read_clean_reports(spark, f"{scratch}/clean")
+    clean = read_clean_reports(spark, f"{scratch}/ingest")
     assert clean.columns[:2] == ["report_id", "campaign_id"] and clean.count() == 3
+    assert sorted(os.listdir(f"{scratch}/ingest/outcome=clean")) == ["campaign_id=10", "campaign_id=11"]
 
 
 def test_summary_and_late_reports(spark):
