@@ -40,9 +40,11 @@ WHERE {_malformed('Day')} OR {_malformed('Time')}
 """
 
 
-def _domain(size: int) -> str:
+def _domain(size: int | str) -> str:
+    """The first D districts; ``size`` is a number or a scalar SQL expression."""
+    bound = int(size) if isinstance(size, int) else size
     return f"""
-dom AS (SELECT position, code FROM districts WHERE position < {int(size)}),
+dom AS (SELECT position, code FROM districts WHERE position < {bound}),
 width AS (SELECT count(*) AS d FROM dom)"""
 
 
@@ -552,3 +554,47 @@ est AS ({_normalised()})
 SELECT ds.code AS start_code, de.code AS end_code, ds.label AS start_label, de.label AS end_label, theta
 FROM est JOIN districts ds ON ds.position = instr(est.origin_start, '1') - 1
          JOIN districts de ON de.position = instr(est.origin_end, '1') - 1"""
+
+
+def em_log_likelihood_trace(campaign_id: int) -> str:
+    return f"""{_campaign_em(campaign_id, 'converged')},
+per_pair AS (
+  SELECT e.it, l.noise_start, l.noise_end, any_value(l."count") AS c, sum(e.theta * l.prob) AS s
+  FROM em e JOIN pair_lik l USING (origin_start, origin_end)
+  GROUP BY e.it, l.noise_start, l.noise_end)
+SELECT CAST(it AS INTEGER) AS iteration, sum(c * ln(s)) AS log_likelihood FROM per_pair GROUP BY it"""
+
+
+def _campaign_truth(campaign_id: int) -> str:
+    size = f"(SELECT domain_size FROM campaigns WHERE campaign_id = {int(campaign_id)})"
+    return f"""typed AS ({TYPED_VISITS}),{_domain(size)},{_trips(0)},{_encoded()},
+truth AS (
+  SELECT origin_start, origin_end, count(*) / (SELECT count(*) FROM encoded) AS prob FROM encoded GROUP BY 1, 2)"""
+
+
+def em_observed_support(campaign_id: int) -> str:
+    s = "(SELECT {} FROM settings)"
+    hist = (
+        f'SELECT noise_start, noise_end, count(*) AS "count" FROM valid '
+        f"WHERE campaign_id = {int(campaign_id)} GROUP BY 1, 2"
+    )
+    return f"""WITH RECURSIVE {VALID_REPORTS},{_campaign_noise(campaign_id)},{_campaign_truth(campaign_id)},
+{_pair_likelihood(hist, s.format('d'), s.format('p'), s.format('q'))},
+{_em_iterations(s.format('d'), s.format('threshold'), s.format('max_iterations'), 'converged', 'SELECT origin_start, origin_end FROM truth')}
+{_normalised()}"""
+
+
+def truth_vs_campaign_estimate(campaign_id: int) -> str:
+    s = "(SELECT {} FROM settings)"
+    hist = (
+        f'SELECT noise_start, noise_end, count(*) AS "count" FROM valid '
+        f"WHERE campaign_id = {int(campaign_id)} GROUP BY 1, 2"
+    )
+    return f"""WITH RECURSIVE {VALID_REPORTS},{_campaign_noise(campaign_id)},{_campaign_truth(campaign_id)},
+{_pair_likelihood(hist, s.format('d'), s.format('p'), s.format('q'))},
+{_em_iterations(s.format('d'), s.format('threshold'), s.format('max_iterations'), 'converged')},
+est AS ({_normalised()})
+SELECT COALESCE(t.origin_start, e.origin_start) AS origin_start, COALESCE(t.origin_end, e.origin_end) AS origin_end,
+       COALESCE(t.prob, 0.0) AS origin_prob, COALESCE(e.theta, 0.0) AS noise_prob,
+       abs(COALESCE(e.theta, 0.0) - COALESCE(t.prob, 0.0)) AS abs_error
+FROM truth t FULL JOIN est e ON t.origin_start = e.origin_start AND t.origin_end = e.origin_end"""
