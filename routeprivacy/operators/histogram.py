@@ -1,9 +1,10 @@
 """Report histograms and per-campaign audits of valid device reports.
 
 Histograms count distinct report_ids: reports are de-duplicated on report_id
-first (copies merge map-side), then counted per pair with a partial
-aggregation, so neither a hot report pair nor a much-resent report lands in
-one task.
+first (copies merge map-side, see
+:func:`routeprivacy.sources.reports.distinct_report_ids`), then counted per pair
+with a partial aggregation, so neither a hot report pair nor a much-resent
+report lands in one task.  Each audit reads only the report columns it needs.
 """
 
 from __future__ import annotations
@@ -13,16 +14,17 @@ from pyspark.sql import functions as F
 
 from routeprivacy.functions.bits import count_ones
 from routeprivacy.sources.campaigns import flip_probability
-from routeprivacy.sources.reports import distinct_report_ids, valid_reports
+from routeprivacy.sources.reports import valid_reports
 from routeprivacy.sources.tables import bounded_broadcast
 
 PAIR = ("noise_start", "noise_end")
+HISTOGRAM_COLUMNS = ("report_id", "campaign_id", "noise_start", "noise_end")
 
 
 def report_histogram(valid: DataFrame, by_campaign: bool = False) -> DataFrame:
-    """(campaign_id?, noise_start, noise_end, count) over distinct valid report_ids."""
+    """(campaign_id?, noise_start, noise_end, count) of valid reports, one row per report_id as given."""
     keys = (("campaign_id",) if by_campaign else ()) + PAIR
-    return distinct_report_ids(valid).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    return valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
 def distinct_pairs(valid: DataFrame) -> DataFrame:
@@ -37,7 +39,11 @@ def report_summary(reports: DataFrame, campaigns: DataFrame) -> DataFrame:
         .groupBy("campaign_id")
         .agg(F.min("w").cast("int").alias("min_width"), F.max("w").cast("int").alias("max_width"))
     )
-    counts = valid_reports(reports, campaigns).groupBy("campaign_id").agg(F.count(F.lit(1)).alias("n_reports"))
+    counts = (
+        valid_reports(reports, campaigns, ("report_id", "campaign_id"))
+        .groupBy("campaign_id")
+        .agg(F.count(F.lit(1)).alias("n_reports"))
+    )
     return (
         campaigns.select("campaign_id", "domain_size")
         .join(counts, "campaign_id", "left")
@@ -62,7 +68,7 @@ def report_bit_rates(reports: DataFrame, campaigns: DataFrame, max_width: int) -
     One pass with one sum per (side, position) up to ``max_width``; the small
     result is then unpivoted and cut to each campaign's domain size.
     """
-    valid = valid_reports(reports, campaigns)
+    valid = valid_reports(reports, campaigns, HISTOGRAM_COLUMNS)
     sums = []
     for side, column in (("start", "noise_start"), ("end", "noise_end")):
         for k in range(max_width):
@@ -94,7 +100,7 @@ def report_bit_rates(reports: DataFrame, campaigns: DataFrame, max_width: int) -
 
 def report_ones_check(reports: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per campaign: mean ones per report string against p + (D-1)q, within 4 standard errors."""
-    valid = valid_reports(reports, campaigns)
+    valid = valid_reports(reports, campaigns, HISTOGRAM_COLUMNS)
     per = valid.groupBy("campaign_id").agg(
         (F.count(F.lit(1)) * 2).alias("strings"),
         F.sum(count_ones("noise_start") + count_ones("noise_end")).alias("ones"),
@@ -123,7 +129,8 @@ def report_ones_check(reports: DataFrame, campaigns: DataFrame) -> DataFrame:
 def late_reports(reports: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per campaign with a closing time: reports on time, reports late and the largest delay in hours."""
     closing = campaigns.where(F.col("ends_at").isNotNull()).select("campaign_id", "ends_at")
-    valid = valid_reports(reports.join(closing.select("campaign_id"), "campaign_id", "left_semi"), campaigns)
+    mine = reports.join(closing.select("campaign_id"), "campaign_id", "left_semi")
+    valid = valid_reports(mine, campaigns, ("report_id", "campaign_id", "received_at"))
     delay = (F.unix_micros("received_at") - F.unix_micros("ends_at")) / F.lit(3_600_000_000.0)
     late = F.col("received_at") > F.col("ends_at")
     counts = (

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeprivacy.operators.histogram import report_histogram
+from routeprivacy.operators.histogram import HISTOGRAM_COLUMNS, report_histogram
 from routeprivacy.plans import em
 from routeprivacy.plans.evaluate import estimate_vs_truth, ranking, top_routes
 from routeprivacy.settings import FIRST_LARGE_CHANGE, FIXED, Estimation
@@ -25,12 +25,12 @@ from routeprivacy.sources.reports import campaign_reports, valid_reports
 
 def campaign_histogram(reports: DataFrame, campaigns: DataFrame, campaign_id: int) -> DataFrame:
     """(noise_start, noise_end, count) of one campaign's distinct valid reports."""
-    return report_histogram(campaign_reports(reports, campaigns, campaign_id))
+    return report_histogram(campaign_reports(reports, campaigns, campaign_id, HISTOGRAM_COLUMNS))
 
 
 def all_campaign_histogram(reports: DataFrame, campaigns: DataFrame) -> DataFrame:
     """(campaign_id, noise_start, noise_end, count) for every campaign at once."""
-    return report_histogram(valid_reports(reports, campaigns), by_campaign=True)
+    return report_histogram(valid_reports(reports, campaigns, HISTOGRAM_COLUMNS), by_campaign=True)
 
 
 def _problem(c: Campaign, estimation: Estimation | None = None, **kw) -> em.Problem:
@@ -105,7 +105,10 @@ def estimate_all(reports: DataFrame, campaigns: DataFrame, districts: DataFrame)
     """
     spark = reports.sparkSession
     usable = {c.campaign_id: c for c in usable_campaigns(campaigns, districts)}
-    hist = all_campaign_histogram(reports, campaigns.where(F.col("campaign_id").isin(list(usable) or [None])))
+    ids = list(usable) or [None]
+    hist = all_campaign_histogram(
+        reports.where(F.col("campaign_id").isin(ids)), campaigns.where(F.col("campaign_id").isin(ids))
+    )
     hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with_reports = em.reports_per_key(hist, "campaign_id")
@@ -139,7 +142,8 @@ def agreement(reports: DataFrame, campaigns: DataFrame, campaign_a: int, campaig
         raise ValueError(f"campaigns {campaign_a} and {campaign_b} cover different domain sizes")
     for c in (a, b):
         c.noise.check()
-    hist = all_campaign_histogram(reports, campaigns.where(F.col("campaign_id").isin([campaign_a, campaign_b])))
+    ids = [campaign_a, campaign_b]
+    hist = all_campaign_histogram(reports.where(F.col("campaign_id").isin(ids)), campaigns.where(F.col("campaign_id").isin(ids)))
     fits = em.fit_many(hist, [_problem(a), _problem(b)], key="campaign_id")
     spark = reports.sparkSession
     est = em.theta_table(spark, [fits[campaign_a], fits[campaign_b]], key="campaign_id")

@@ -299,7 +299,7 @@ def campaign_report_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_reports(spark: SparkSession, folder: str, campaign_id: int = CAMPAIGN) -> DataFrame:
     """Distinct report pairs of one campaign."""
     reports, campaigns = _reports(spark, folder)
-    return hist_ops.distinct_pairs(report_src.campaign_reports(reports, campaigns, campaign_id))
+    return hist_ops.distinct_pairs(report_src.campaign_reports(reports, campaigns, campaign_id, hist_ops.HISTOGRAM_COLUMNS))
 
 
 def report_bit_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,7 +333,7 @@ def endpoint_likelihood(spark: SparkSession, folder: str, campaign_id: int = SMA
     """Likelihood of each observed report string given each true location."""
     reports, campaigns = _reports(spark, folder)
     c = campaign_src.campaign_settings(campaigns, campaign_id)
-    valid = report_src.campaign_reports(reports, campaigns, campaign_id)
+    valid = report_src.campaign_reports(reports, campaigns, campaign_id, hist_ops.HISTOGRAM_COLUMNS)
     strings = valid.select(F.explode(F.array("noise_start", "noise_end")).alias("report"))
     return lik_ops.endpoint_likelihood(strings, c.domain_size, c.noise.check())
 
@@ -342,7 +342,9 @@ def route_posterior(spark: SparkSession, folder: str, campaign_id: int = SMALL_C
     """Posterior of every route for each distinct report pair under the uniform prior."""
     reports, campaigns = _reports(spark, folder)
     c = campaign_src.campaign_settings(campaigns, campaign_id)
-    pairs = hist_ops.distinct_pairs(report_src.campaign_reports(reports, campaigns, campaign_id))
+    pairs = hist_ops.distinct_pairs(
+        report_src.campaign_reports(reports, campaigns, campaign_id, hist_ops.HISTOGRAM_COLUMNS)
+    )
     return lik_ops.route_posterior(lik_ops.likelihood_table(pairs, c.domain_size, c.noise.check()))
 
 

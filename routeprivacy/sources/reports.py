@@ -28,18 +28,25 @@ REPORT_COLUMNS = (
 REASONS = ("unknown_campaign", "missing_report", "wrong_width", "bad_character")
 
 
-def distinct_report_ids(reports: DataFrame) -> DataFrame:
-    """One row per report_id.  Copies are identical, so any copy is the report.
-
-    Partial aggregation merges copies before the shuffle, so a report resent
-    many times does not concentrate in one task.
+def distinct_report_ids(reports: DataFrame, columns=REPORT_COLUMNS) -> DataFrame:
+    """One row per report_id, keeping ``columns``.
+
+    Rows sharing a report_id are exact copies, so a distinct over the needed
+    columns is the same as keeping one copy per id.  It plans as a hash
+    aggregation whose map-side step merges copies before the shuffle, so a
+    report resent many times does not concentrate in one task, and only the
+    needed columns are read.
     """
-    return reports.dropDuplicates(["report_id"])
+    return reports.select(*columns).distinct()
+
 
+def _needed(columns) -> list[str]:
+    return list(dict.fromkeys(["report_id", "campaign_id", "noise_start", "noise_end", *columns]))
 
-def classify_reports(reports: DataFrame, campaigns: DataFrame) -> DataFrame:
+
+def classify_reports(reports: DataFrame, campaigns: DataFrame, columns=REPORT_COLUMNS) -> DataFrame:
     """Distinct reports with ``domain_size`` of their campaign and ``reason`` (null when valid)."""
-    sizes = bounded_broadcast(campaigns.select("campaign_id", "domain_size").dropDuplicates(["campaign_id"]))
+    sizes = bounded_broadcast(campaigns.select("campaign_id", "domain_size"))
     width = F.col("domain_size")
     ns, ne = F.col("noise_start"), F.col("noise_end")
     reason = (
@@ -49,30 +56,30 @@ def classify_reports(reports: DataFrame, campaigns: DataFrame) -> DataFrame:
         .when(~is_bit_string(ns) | ~is_bit_string(ne), F.lit("bad_character"))
     )
     return (
-        distinct_report_ids(reports)
+        distinct_report_ids(reports, _needed(columns))
         .join(sizes, "campaign_id", "left")
         .withColumn("reason", reason)
     )
 
 
-def valid_reports(reports: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """One row per distinct valid report_id with all its columns unchanged."""
-    return classify_reports(reports, campaigns).where(F.col("reason").isNull()).select(*REPORT_COLUMNS)
+def valid_reports(reports: DataFrame, campaigns: DataFrame, columns=REPORT_COLUMNS) -> DataFrame:
+    """One row per distinct valid report_id with ``columns`` (all of them by default) unchanged."""
+    return classify_reports(reports, campaigns, columns).where(F.col("reason").isNull()).select(*columns)
 
 
 def report_quarantine(reports: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One row per distinct rejected report_id with its strings and the first reason that applies."""
     return (
-        classify_reports(reports, campaigns)
+        classify_reports(reports, campaigns, ("report_id", "campaign_id", "noise_start", "noise_end"))
         .where(F.col("reason").isNotNull())
         .select("report_id", "campaign_id", "noise_start", "noise_end", "reason")
     )
 
 
-def campaign_reports(reports: DataFrame, campaigns: DataFrame, campaign_id: int) -> DataFrame:
+def campaign_reports(reports: DataFrame, campaigns: DataFrame, campaign_id: int, columns=REPORT_COLUMNS) -> DataFrame:
     """Valid reports of one campaign; the campaign filter reaches the scan."""
     mine = reports.where(F.col("campaign_id") == campaign_id)
-    return valid_reports(mine, campaigns.where(F.col("campaign_id") == campaign_id))
+    return valid_reports(mine, campaigns.where(F.col("campaign_id") == campaign_id), columns)
 
 
 def ingest_reports(reports: DataFrame, campaigns: DataFrame, root: str) -> dict:
