@@ -148,3 +148,28 @@ def late_reports(reports: DataFrame, campaigns: DataFrame) -> DataFrame:
         F.coalesce(F.col("late"), F.lit(0)).cast("long").alias("late"),
         "max_late_hours",
     )
+
+
+def report_coverage(reports: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign with valid reports: how far the report histogram compresses them.
+
+    (campaign_id, reports, distinct_pairs, top_pair_share, possible_pairs):
+    valid reports, distinct (noise_start, noise_end) pairs among them, the
+    share of reports on the most common pair, and 4^D, the number of pairs
+    that could occur.  An estimation pass scans distinct_pairs rows, so this
+    sizes its cost.
+    """
+    hist = report_histogram(valid_reports(reports, campaigns, HISTOGRAM_COLUMNS), by_campaign=True)
+    per = hist.groupBy("campaign_id").agg(
+        F.sum("count").alias("reports"),
+        F.count(F.lit(1)).alias("distinct_pairs"),
+        F.max("count").alias("top"),
+    )
+    sizes = bounded_broadcast(campaigns.select("campaign_id", "domain_size"))
+    return per.join(sizes, "campaign_id").select(
+        "campaign_id",
+        F.col("reports").cast("long"),
+        F.col("distinct_pairs").cast("long"),
+        (F.col("top") / F.col("reports")).alias("top_pair_share"),
+        F.pow(F.lit(4.0), F.col("domain_size")).alias("possible_pairs"),
+    )

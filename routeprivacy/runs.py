@@ -154,6 +154,13 @@ def entity_trip_counts(spark: SparkSession, folder: str, size: int = TRIP_D) ->
     return route_ops.entity_trip_counts(trips)
 
 
+def top_true_routes_by_day(spark: SparkSession, folder: str, size: int = TRIP_D, k: int = 3) -> DataFrame:
+    """The k most travelled true routes of each trip day, with district codes."""
+    trips, domain = _weighted(spark, folder, size)
+    by_day = route_ops.route_distribution_by_day(trips, domain)
+    return ev.top_routes(by_day, domain, k=k, prob="prob", by=("Day",))
+
+
 def late_visit_impact(spark: SparkSession, folder: str, size: int = TRIP_D, cutoff: str = LATE_CUTOFF) -> DataFrame:
     """Trips whose count changes once visits logged after ``cutoff`` are included."""
     raw, districts = _visits(spark, folder)
@@ -309,6 +316,11 @@ def report_bit_rates(spark: SparkSession, folder: str) -> DataFrame:
     return hist_ops.report_bit_rates(reports, campaigns, int(max_width))
 
 
+def report_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign: valid reports, distinct report pairs and the share of the most common pair."""
+    return hist_ops.report_coverage(*_reports(spark, folder))
+
+
 def report_ones_check(spark: SparkSession, folder: str) -> DataFrame:
     """Mean ones per report string against p + (D-1)q for each campaign."""
     return hist_ops.report_ones_check(*_reports(spark, folder))

@@ -598,3 +598,20 @@ SELECT COALESCE(t.origin_start, e.origin_start) AS origin_start, COALESCE(t.orig
        COALESCE(t.prob, 0.0) AS origin_prob, COALESCE(e.theta, 0.0) AS noise_prob,
        abs(COALESCE(e.theta, 0.0) - COALESCE(t.prob, 0.0)) AS abs_error
 FROM truth t FULL JOIN est e ON t.origin_start = e.origin_start AND t.origin_end = e.origin_end"""
+
+
+def top_true_routes_by_day(size: int, k: int = 3) -> str:
+    return f"""{_study(size)},{_encoded()},
+d AS (SELECT Day, origin_start, origin_end, start, "end",
+             count(*) / sum(count(*)) OVER (PARTITION BY Day) AS prob FROM encoded GROUP BY 1, 2, 3, 4, 5),
+r AS (SELECT *, row_number() OVER (PARTITION BY Day ORDER BY prob DESC, origin_start, origin_end) AS rank FROM d)
+SELECT Day, CAST(rank AS INTEGER) AS rank, start AS start_code, "end" AS end_code, prob FROM r WHERE rank <= {int(k)}"""
+
+
+def report_coverage() -> str:
+    return f"""
+WITH {VALID_REPORTS},
+h AS (SELECT campaign_id, noise_start, noise_end, count(*) AS n FROM valid GROUP BY 1, 2, 3)
+SELECT campaign_id, sum(n) AS reports, count(*) AS distinct_pairs, max(n) / sum(n) AS top_pair_share,
+       pow(4.0, any_value(c.domain_size)) AS possible_pairs
+FROM h JOIN campaigns c USING (campaign_id) GROUP BY campaign_id"""

@@ -21,6 +21,8 @@ CASES = {
     "route_ids": (runs.route_ids, sql.route_ids(D)),
     "entity_trip_counts": (runs.entity_trip_counts, sql.entity_trip_counts(D)),
     "late_visit_impact": (runs.late_visit_impact, sql.late_visit_impact(D, runs.LATE_CUTOFF)),
+    "top_true_routes_by_day": (runs.top_true_routes_by_day, sql.top_true_routes_by_day(D)),
+    "report_coverage": (runs.report_coverage, sql.report_coverage()),
     "trip_privatisation": (runs.trip_privatisation, sql.trip_privatisation(D)),
     "randomiser_calibration": (runs.randomiser_calibration, sql.randomiser_calibration(D)),
     "likelihood_table": (runs.likelihood_table, sql.likelihood_table(SMALL)),
