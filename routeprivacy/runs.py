@@ -17,7 +17,7 @@ from routeprivacy.operators import likelihood as lik_ops
 from routeprivacy.operators import routes as route_ops
 from routeprivacy.operators.privacy import noisy_trip_rows, randomiser_calibration as calibration
 from routeprivacy.operators.trips import domain_visits as keep_domain_visits
-from routeprivacy.operators.trips import expand, trips as trip_rows, weighted_trips, with_one_hot
+from routeprivacy.operators.trips import trips as trip_rows, weighted_trips, with_one_hot
 from routeprivacy.plans import campaigns as camp
 from routeprivacy.plans import em
 from routeprivacy.plans import evaluate as ev

@@ -1,8 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from routeprivacy.operators.histogram import late_reports, report_histogram, report_summary
 from routeprivacy.sources.campaigns import campaign_checks, campaign_privacy_loss
 from routeprivacy.sources.reports import ingest_reports, read_clean_reports, report_quarantine, valid_reports
