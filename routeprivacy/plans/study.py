@@ -101,12 +101,15 @@ def domain_size_sweep(
     """(D, trips, iterations, total_variation) per domain size.
 
     The sizes' histograms are fitted together, sharing each iteration's scan.
+    Each size reads the visit log with its own code filter pushed to the scan
+    rather than caching the whole log.
     """
     noise.check()
     spark = raw_visits.sparkSession
-    typed = typed_visits(raw_visits).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = typed_visits(raw_visits)
+    studies: dict[int, Study] = {}
     try:
-        studies, hists, problems = {}, [], []
+        hists, problems = [], []
         for d in sizes:
             domain = load_domain(districts, d)
             trips = weighted_trips(typed, domain).persist(StorageLevel.MEMORY_AND_DISK)
@@ -124,10 +127,10 @@ def domain_size_sweep(
             err = estimate_error(comparison).first()
             n = st.trips.agg(F.sum("weight")).first()[0] or 0
             rows.append((int(d), int(n), int(fits[d].iterations), float(err["total_variation"])))
-            st.release()
         return spark.createDataFrame(rows, "D int, trips bigint, iterations int, total_variation double")
     finally:
-        typed.unpersist()
+        for st in studies.values():
+            st.release()
 
 
 def epsilon_sweep(

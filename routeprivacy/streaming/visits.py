@@ -87,13 +87,11 @@ def _trip_change_function(codes: tuple[str, ...]):
         else:
             old = pd.DataFrame({"Day": [], "Time": [], "Dest": [], "n": []})
         old = old.astype({"Day": "Int64", "Time": "Int64", "Dest": object, "n": "int64"})
-        new = pd.concat([b[["Day", "Time", "Dest"]] for b in batches])
-        new = new.astype({"Day": "Int64", "Time": "Int64", "Dest": object}).assign(n=1)
-        merged = (
-            pd.concat([old, new])
-            .groupby(["Day", "Time", "Dest"], dropna=False, as_index=False)["n"]
-            .sum()
-        )
+        slots = ["Day", "Time", "Dest"]
+        merged = old
+        for chunk in batches:
+            chunk = chunk[slots].astype({"Day": "Int64", "Time": "Int64", "Dest": object}).assign(n=1)
+            merged = pd.concat([merged, chunk]).groupby(slots, dropna=False, as_index=False)["n"].sum()
         before, after = trips_of(old), trips_of(merged)
         change = after.sub(before, fill_value=0)
         change = change[change != 0]
