@@ -162,7 +162,8 @@ def _params(problem: Problem, theta: np.ndarray) -> tuple:
 def _pass(hist: DataFrame, problems: dict[int, Problem], thetas: dict[int, np.ndarray], keys: list[int], partitions: int):
     """One scan of the histogram: per-cell sums of c * a b^T / den and the log-likelihood, per key."""
     params = {k: _params(problems[k], thetas[k]) for k in keys}
-    parts = hist.where(F.col("_key").isin(keys)).mapInArrow(_partial_sums_function(params), _PARTIAL_SCHEMA)
+    active = hist if len(keys) == len(problems) else hist.where(F.col("_key").isin(keys))
+    parts = active.mapInArrow(_partial_sums_function(params), _PARTIAL_SCHEMA)
     sums = {k: np.zeros(problems[k].size ** 2) for k in keys}
     lls = {k: 0.0 for k in keys}
     cells = sum(problems[k].size ** 2 for k in keys)
