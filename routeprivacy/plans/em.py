@@ -72,7 +72,24 @@ class Fit:
 
 
 def _partial_sums_function(params: dict):
-    """The Arrow batch function of one iteration; self-contained so it pickles by value."""
+    """The Arrow batch function of one iteration; self-contained so it pickles by value.
+
+    Its numeric kernel is also exposed as ``.kernel`` for histograms small
+    enough to iterate in memory.
+    """
+
+    def kernel(y, z, c, width, ratio, theta, log_const, log_odds):
+        import numpy as np
+
+        a = 1.0 + (ratio - 1.0) * y
+        b = 1.0 + (ratio - 1.0) * z
+        th = np.asarray(theta).reshape(width, width)
+        den = np.einsum("nj,nj->n", a @ th, b)
+        w = c / den
+        s = (a * w[:, None]).T @ b
+        ones = y.sum(axis=1) + z.sum(axis=1)
+        ll = float(np.sum(c * (np.log(den) + ones * log_odds + log_const)))
+        return s, ll
 
     def step(batches):
         import numpy as np
@@ -99,24 +116,15 @@ def _partial_sums_function(params: dict):
                 continue
             keys = batch.column(0).to_numpy(zero_copy_only=False)
             for key in np.unique(keys):
-                width, ratio, theta, log_const, log_odds, log_rest = params[int(key)]
+                width, ratio, theta, log_const, log_odds = params[int(key)]
                 rows = np.nonzero(keys == key)[0]
                 if len(rows) == batch.num_rows:
                     ys, zs, cs = batch.column(1), batch.column(2), batch.column(3)
                 else:
                     idx = pa.array(rows)
                     ys, zs, cs = batch.column(1).take(idx), batch.column(2).take(idx), batch.column(3).take(idx)
-                y = decode(ys, width)
-                z = decode(zs, width)
                 c = cs.to_numpy(zero_copy_only=False).astype(np.float64)
-                a = 1.0 + (ratio - 1.0) * y
-                b = 1.0 + (ratio - 1.0) * z
-                th = np.asarray(theta).reshape(width, width)
-                den = np.einsum("nj,nj->n", a @ th, b)
-                w = c / den
-                s = (a * w[:, None]).T @ b
-                ones = y.sum(axis=1) + z.sum(axis=1)
-                ll = float(np.sum(c * (np.log(den) + ones * log_odds + log_rest + log_const)))
+                s, ll = kernel(decode(ys, width), decode(zs, width), c, width, ratio, theta, log_const, log_odds)
                 if key in acc:
                     acc[key][0] += s
                     acc[key][1] += ll
@@ -133,6 +141,7 @@ def _partial_sums_function(params: dict):
                 names=["_key", "ll", "sums"],
             )
 
+    step.kernel = kernel
     return step
 
 
@@ -147,6 +156,11 @@ _PARTIAL_SCHEMA = T.StructType(
 # Histogram rows per scan task: enough work per task to outweigh its fixed cost.
 ROWS_PER_TASK = 250_000
 
+# Histograms of at most this many rows are collected once and iterated in memory:
+# 4^6, so every histogram of a domain of six or fewer locations, whatever the
+# number of reports.  Larger histograms are scanned by Spark every iteration.
+LOCAL_ROWS = 4096
+
 # Largest number of partial-sum values (partitions x cells) added up on the driver;
 # beyond it the partial sums are added per cell by a distributed aggregation.
 DRIVER_SUM_LIMIT = 4_000_000
@@ -156,20 +170,59 @@ def _params(problem: Problem, theta: np.ndarray) -> tuple:
     p, q, d = float(problem.noise.p), float(problem.noise.flip), problem.size
     log_const = 2.0 * math.log((1.0 - p) / (1.0 - q)) + 2.0 * d * math.log(1.0 - q)
     log_odds = math.log(q) - math.log(1.0 - q)
-    return (d, problem.noise.ratio, theta.ravel().tolist(), log_const, log_odds, 0.0)
-
-
-def _pass(hist: DataFrame, problems: dict[int, Problem], thetas: dict[int, np.ndarray], keys: list[int], partitions: int):
-    """One scan of the histogram: per-cell sums of c * a b^T / den and the log-likelihood, per key."""
-    params = {k: _params(problems[k], thetas[k]) for k in keys}
-    active = hist if len(keys) == len(problems) else hist.where(F.col("_key").isin(keys))
+    return (d, problem.noise.ratio, theta.ravel().tolist(), log_const, log_odds)
+
+
+class _Local:
+    """A small histogram held in memory as bit matrices and counts, per key."""
+
+    def __init__(self, rows_by_key: dict[int, list], problems: dict[int, Problem]):
+        self.data = {}
+        for k, rows in rows_by_key.items():
+            d = problems[k].size
+            y = np.array([[ch == "1" for ch in r["noise_start"]] for r in rows], dtype=bool).reshape(len(rows), d)
+            z = np.array([[ch == "1" for ch in r["noise_end"]] for r in rows], dtype=bool).reshape(len(rows), d)
+            c = np.array([r["count"] for r in rows], dtype=np.float64)
+            self.data[k] = (y, z, c)
+
+    def sums(self, problems, thetas, keys):
+        kernel = _partial_sums_function({}).kernel
+        out, lls = {}, {}
+        for k in keys:
+            y, z, c = self.data[k]
+            d, ratio, theta, log_const, log_odds = _params(problems[k], thetas[k])
+            s, ll = kernel(y, z, c, d, ratio, theta, log_const, log_odds)
+            out[k], lls[k] = s, ll
+        return out, lls
+
+
+def _pass(
+    hist: DataFrame,
+    problems: dict[int, Problem],
+    thetas: dict[int, np.ndarray],
+    keys: list[int],
+    partitions: int,
+    local: _Local | None = None,
+):
+    """One iteration's sums of c * a b^T / den and log-likelihoods, per key.
+
+    Keys held in ``local`` are computed in memory; the others by one scan of
+    the cached histogram.
+    """
+    in_memory = [k for k in keys if local is not None and k in local.data]
+    spread = [k for k in keys if k not in in_memory]
+    sums, lls = local.sums(problems, thetas, in_memory) if in_memory else ({}, {})
+    if not spread:
+        return sums, lls
+    params = {k: _params(problems[k], thetas[k]) for k in spread}
+    active = hist if len(spread) == len(problems) else hist.where(F.col("_key").isin(spread))
     parts = active.mapInArrow(_partial_sums_function(params), _PARTIAL_SCHEMA)
-    sums = {k: np.zeros(problems[k].size ** 2) for k in keys}
-    lls = {k: 0.0 for k in keys}
-    cells = sum(problems[k].size ** 2 for k in keys)
+    flat = {k: np.zeros(problems[k].size ** 2) for k in spread}
+    lls.update({k: 0.0 for k in spread})
+    cells = sum(problems[k].size ** 2 for k in spread)
     if partitions * cells <= DRIVER_SUM_LIMIT:
         for r in parts.collect():
-            sums[r["_key"]] += np.asarray(r["sums"])
+            flat[r["_key"]] += np.asarray(r["sums"])
             lls[r["_key"]] += r["ll"]
     else:
         cells_and_ll = F.concat(F.array("ll"), F.col("sums"))
@@ -182,8 +235,10 @@ def _pass(hist: DataFrame, problems: dict[int, Problem], thetas: dict[int, np.nd
             if r["idx"] == 0:
                 lls[r["_key"]] = r["value"]
             else:
-                sums[r["_key"]][r["idx"] - 1] = r["value"]
-    return {k: sums[k].reshape(problems[k].size, problems[k].size) for k in keys}, lls
+                flat[r["_key"]][r["idx"] - 1] = r["value"]
+    for k in spread:
+        sums[k] = flat[k].reshape(problems[k].size, problems[k].size)
+    return sums, lls
 
 
 def _stops(rule: str, delta: float, iteration: int, est: Estimation) -> bool:
@@ -273,6 +328,13 @@ def fit_many(
         counted = hist.groupBy("_key").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("rows")).collect()
         totals = {r["_key"]: r["n"] for r in counted}
         rows = sum(r["rows"] for r in counted)
+        small = [r["_key"] for r in counted if r["rows"] <= LOCAL_ROWS]
+        local = None
+        if small:
+            held: dict[int, list] = {k: [] for k in small}
+            for r in hist.where(F.col("_key").isin(small)).collect():
+                held[r["_key"]].append(r)
+            local = _Local(held, by_key)
         partitions = min(hist.rdd.getNumPartitions(), max(1, math.ceil(rows / ROWS_PER_TASK)))
         hist = hist.coalesce(partitions)
         thetas, supports, deltas, lls, done, last = {}, {}, {}, {}, {}, {}
@@ -295,7 +357,7 @@ def fit_many(
             if not finished:
                 active.append(k)
         while active:
-            sums, ll = _pass(hist, by_key, thetas, active, partitions)
+            sums, ll = _pass(hist, by_key, thetas, active, partitions, local)
             still = []
             for k in active:
                 pr = by_key[k]
@@ -312,7 +374,7 @@ def fit_many(
                     still.append(k)
             active = still
         if track_likelihood:
-            _, ll = _pass(hist, by_key, thetas, list(by_key), partitions)
+            _, ll = _pass(hist, by_key, thetas, list(by_key), partitions, local)
             for k in by_key:
                 lls[k].append(ll[k])
         return {

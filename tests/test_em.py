@@ -153,6 +153,17 @@ def test_distributed_sum_of_partials_agrees(spark, monkeypatch):
     noise = Noise(p=0.6, q=0.25)
     direct = em.fit(h, em.Problem(0, 4, noise, Estimation(0.0, 4, FIXED)), track_likelihood=True)
     monkeypatch.setattr(em, "DRIVER_SUM_LIMIT", 0)
+    monkeypatch.setattr(em, "LOCAL_ROWS", 0)
     spread = em.fit(h, em.Problem(0, 4, noise, Estimation(0.0, 4, FIXED)), track_likelihood=True)
     assert np.allclose(direct.theta, spread.theta, rtol=1e-12)
     assert np.allclose(direct.log_likelihoods, spread.log_likelihoods, rtol=1e-12)
+
+
+def test_in_memory_and_distributed_iterations_agree(spark, monkeypatch):
+    h = _random_hist(spark, 4, 150, 8)
+    noise = Noise(p=0.6, q=0.25)
+    small = em.fit(h, em.Problem(0, 4, noise, Estimation(0.0, 6, FIXED)), track_likelihood=True)
+    monkeypatch.setattr(em, "LOCAL_ROWS", 0)
+    spread = em.fit(h, em.Problem(0, 4, noise, Estimation(0.0, 6, FIXED)), track_likelihood=True)
+    assert np.allclose(small.theta, spread.theta, rtol=1e-12)
+    assert np.allclose(small.log_likelihoods, spread.log_likelihoods, rtol=1e-12)
