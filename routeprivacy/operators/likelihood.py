@@ -7,9 +7,9 @@ For a report y of D bits with m ones and a true position i,
 
 so each row costs O(1) after the count of ones.  The tables here are the long
 form: one row per report pair and candidate route, U * D^2 rows.  They are
-built by a broadcast nested-loop join against the route grid, whose D^2 rows
-are a fixed bound, and they keep the report pair's hash partitioning, so the
-per-pair normalising window needs no further shuffle.  Estimation itself uses
+generated per report pair by exploding the D*D cell numbers (no join), and
+they keep the report pair's hash partitioning, so the per-pair normalising
+window needs no further shuffle.  Estimation itself uses
 the factorised form in :mod:`routeprivacy.plans.em`; these operators serve as
 its cross-check and as outputs in their own right.
 """
@@ -36,47 +36,40 @@ def _factor(bits: Column, position: Column, p: float, q: float) -> Column:
     return F.when(bit_at(bits, position) == "1", F.lit(p / q)).otherwise(F.lit((1.0 - p) / (1.0 - q)))
 
 
-def positions(width: int, spark) -> DataFrame:
-    """(position, one_hot) for positions 0 to D-1."""
-    return spark.range(width).select(
-        F.col("id").cast("int").alias("position"), one_hot(F.col("id").cast("int"), width).alias("one_hot")
-    )
-
-
 def endpoint_likelihood(reports: DataFrame, width: int, noise: Noise) -> DataFrame:
     """(report, origin, prob) for each distinct string of ``reports.report`` and each position."""
     p, q = float(noise.p), float(noise.flip)
     distinct = reports.select("report").distinct().withColumn("_base", _base(F.col("report"), width, q))
-    grid = F.broadcast(positions(width, reports.sparkSession))
-    return distinct.crossJoin(grid).select(
+    cells = distinct.select("report", "_base", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("position"))
+    return cells.select(
         "report",
-        F.col("one_hot").alias("origin"),
+        one_hot(F.col("position"), width).alias("origin"),
         (F.col("_base") * _factor(F.col("report"), F.col("position"), p, q)).alias("prob"),
     )
 
 
-def route_grid_positions(width: int, spark) -> DataFrame:
-    """(i, j, origin_start, origin_end) for all D*D routes."""
-    pos = positions(width, spark)
-    a = pos.select(F.col("position").alias("i"), F.col("one_hot").alias("origin_start"))
-    b = pos.select(F.col("position").alias("j"), F.col("one_hot").alias("origin_end"))
-    return a.crossJoin(b)
-
-
 def likelihood_table(pairs: DataFrame, width: int, noise: Noise) -> DataFrame:
     """(noise_start, origin_start, noise_end, origin_end, prob) for each distinct pair and route."""
     p, q = float(noise.p), float(noise.flip)
     distinct = pairs.select(*PAIR).distinct().withColumns(
         {"_bs": _base(F.col("noise_start"), width, q), "_be": _base(F.col("noise_end"), width, q)}
     )
-    grid = F.broadcast(route_grid_positions(width, pairs.sparkSession))
+    cells = distinct.select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(width * width - 1))).alias("_cell")
+    ).withColumns({"i": (F.col("_cell") / width).cast("int"), "j": (F.col("_cell") % width).cast("int")})
     prob = (
         F.col("_bs")
         * _factor(F.col("noise_start"), F.col("i"), p, q)
         * F.col("_be")
         * _factor(F.col("noise_end"), F.col("j"), p, q)
     )
-    return distinct.crossJoin(grid).select("noise_start", "origin_start", "noise_end", "origin_end", prob.alias("prob"))
+    return cells.select(
+        "noise_start",
+        one_hot(F.col("i"), width).alias("origin_start"),
+        "noise_end",
+        one_hot(F.col("j"), width).alias("origin_end"),
+        prob.alias("prob"),
+    )
 
 
 def route_posterior(likelihoods: DataFrame, theta: DataFrame | None = None) -> DataFrame:
@@ -102,11 +95,10 @@ def long_form_step(histogram: DataFrame, width: int, noise: Noise, theta: DataFr
     """One EM iteration in long form: (origin_start, origin_end, theta) = sum c * post / N."""
     lik = likelihood_table(histogram.select(*PAIR), width, noise)
     post = route_posterior(lik, theta)
-    total = histogram.agg(F.sum("count").alias("_n"))
+    total = histogram.agg(F.sum("count")).first()[0]
     return (
         post.join(histogram, list(PAIR))
         .groupBy(*ROUTE)
         .agg(F.sum(F.col("count") * F.col("e_step_result")).alias("_s"))
-        .crossJoin(F.broadcast(total))
-        .select(*ROUTE, (F.col("_s") / F.col("_n")).alias("theta"))
+        .select(*ROUTE, (F.col("_s") / F.lit(float(total))).alias("theta"))
     )

@@ -4,8 +4,8 @@ Every function accepts trips with or without a ``weight`` column, so the
 weighted trips of :func:`routeprivacy.operators.trips.weighted_trips` are
 counted without expanding them.  All aggregations are hash aggregations with
 a map-side partial step.  The route key has at most D*D values, so per-route
-results are small; totals are joined back as a one-row broadcast instead of
-being collected to the driver.
+results are small; totals are windows over those bounded rows instead of values
+collected to the driver.
 """
 
 from __future__ import annotations
@@ -31,15 +31,11 @@ def route_counts(trips_df: DataFrame, domain: Domain) -> DataFrame:
 def share_of_total(counts: DataFrame, count: str = "count", share: str = "prob", by: tuple = ()) -> DataFrame:
     """Divides ``count`` by its total (within ``by`` groups) as ``share``.
 
-    The totals table has one row per group; with no groups it is a single row
-    joined by broadcast, so the plan stays lazy and nothing visits the driver.
+    ``counts`` holds per-route rows (at most D*D per group), so the total is a
+    window over a bounded partition and nothing visits the driver.
     """
-    totals = counts.groupBy(*by).agg(F.sum(count).alias("_total"))
-    if by:
-        joined = counts.join(totals, list(by))
-    else:
-        joined = counts.crossJoin(F.broadcast(totals))
-    return joined.withColumn(share, F.try_divide(F.col(count).cast("double"), F.col("_total"))).drop("_total")
+    total = F.sum(count).over(Window.partitionBy(*by))
+    return counts.withColumn(share, F.try_divide(F.col(count).cast("double"), total))
 
 
 def route_distribution(trips_df: DataFrame, domain: Domain) -> DataFrame:

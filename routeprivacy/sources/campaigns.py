@@ -25,7 +25,7 @@ def campaign_checks(campaigns: DataFrame, districts: DataFrame) -> DataFrame:
     Checks in order: p_range, q_range, p_equals_q, domain_size (1 to the number
     of districts) and limits (threshold and max_iterations not negative).
     """
-    n_districts = districts.agg(F.count(F.lit(1)).alias("n_districts"))
+    n_districts = districts.count()
     q = flip_probability()
     p = F.col("keep_prob")
     reason = (
@@ -35,7 +35,7 @@ def campaign_checks(campaigns: DataFrame, districts: DataFrame) -> DataFrame:
         .when(
             F.col("domain_size").isNull()
             | (F.col("domain_size") < 1)
-            | (F.col("domain_size") > F.col("n_districts")),
+            | (F.col("domain_size") > F.lit(n_districts)),
             F.lit("domain_size"),
         )
         .when(
@@ -46,7 +46,7 @@ def campaign_checks(campaigns: DataFrame, districts: DataFrame) -> DataFrame:
             F.lit("limits"),
         )
     )
-    return campaigns.crossJoin(F.broadcast(n_districts)).select(
+    return campaigns.select(
         "campaign_id",
         q.alias("q"),
         reason.isNull().alias("valid"),

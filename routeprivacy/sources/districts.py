@@ -72,7 +72,8 @@ def location_domain(districts: DataFrame, size: int) -> DataFrame:
 
 def route_grid(districts: DataFrame, size: int) -> DataFrame:
     """Every ordered pair of domain locations as one-hot strings, self-pairs included (D*D rows)."""
-    dom = location_domain(districts, size)
-    starts = dom.select(F.col("one_hot").alias("origin_start"))
-    ends = dom.select(F.col("one_hot").alias("origin_end"))
-    return starts.crossJoin(F.broadcast(ends))
+    domain = load_domain(districts, size)
+    d = domain.size
+    starts = districts.where(F.col("position") < d).select(F.col("position").cast("int").alias("i"))
+    pairs = starts.select("i", F.explode(F.sequence(F.lit(0), F.lit(d - 1))).alias("j"))
+    return pairs.select(one_hot(F.col("i"), d).alias("origin_start"), one_hot(F.col("j"), d).alias("origin_end"))

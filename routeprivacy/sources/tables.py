@@ -28,10 +28,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 def work_folder(spark: SparkSession, name: str) -> str:
     """A folder for the stage tables of run ``name`` under the session's checkpoint folder.
 
-    The checkpoint folder is ``SparkContext.getCheckpointDir()`` or the
-    ``spark.checkpoint.dir`` setting; on a cluster it names shared storage.
+    The checkpoint folder is ``SparkContext.getCheckpointDir()`` (which Spark
+    makes unique per application) or else the ``spark.checkpoint.dir`` setting
+    with the application id appended; on a cluster it names shared storage.
+    A run therefore only ever replaces output of its own application.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir")
+        setting = spark.conf.get("spark.checkpoint.dir", None)
+        if not setting:
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir")
+        root = f"{setting.rstrip('/')}/{sc.applicationId}"
     return f"{root.rstrip('/')}/routeprivacy/{name}"
