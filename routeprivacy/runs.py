@@ -172,6 +172,7 @@ def late_visit_impact(spark: SparkSession, folder: str, size: int = TRIP_D, cuto
 
 def trip_privatisation(spark: SparkSession, folder: str, size: int = TRIP_D, noise: Noise = Noise()) -> DataFrame:
     """The second job: trips with seeded reports, written as a stage table and read back."""
+    noise.check()
     raw, districts = _visits(spark, folder)
     out = work_folder(spark, "trip_privatisation")
     stage.write_stage(st.noisy_trips(raw, districts, size, noise), out)
@@ -180,6 +181,7 @@ def trip_privatisation(spark: SparkSession, folder: str, size: int = TRIP_D, noi
 
 def noisy_trips_without_truth(spark: SparkSession, folder: str, size: int = TRIP_D, noise: Noise = Noise()) -> DataFrame:
     """The randomised trips without start and end, written as an export and read back."""
+    noise.check()
     raw, districts = _visits(spark, folder)
     out = work_folder(spark, "noisy_trips_without_truth")
     stage.write_stage(noisy_trip_rows(st.noisy_trips(raw, districts, size, noise), keep_truth=False), out)
@@ -188,12 +190,14 @@ def noisy_trips_without_truth(spark: SparkSession, folder: str, size: int = TRIP
 
 def randomiser_calibration(spark: SparkSession, folder: str, size: int = TRIP_D, noise: Noise = Noise()) -> DataFrame:
     """Rates of ones among true-position bits and other bits of the randomised trips."""
+    noise.check()
     study = st.open_study(*_visits(spark, folder), size, persist=False)
-    return calibration(study.noisy(noise.check()), study.domain)
+    return calibration(study.noisy(noise), study.domain)
 
 
 def likelihood_table(spark: SparkSession, folder: str, size: int = SMALL_D, noise: Noise = Noise()) -> DataFrame:
     """The third job: every distinct report pair scored against every route, as a stage table."""
+    noise.check()
     raw, districts = _visits(spark, folder)
     noisy = st.noisy_trips(raw, districts, size, noise)
     width = district_src.load_domain(districts, size).size

@@ -70,3 +70,11 @@ def test_text_threshold_equals_numeric_draw(spark):
             (uniform_draw(7, F.col("key"), "s", 3) < prob) != (F.md5(F.concat_ws("|", F.lit("7"), F.col("key"), F.lit("s"), F.lit("3"))) < cut)
         ).count()
         assert disagree == 0
+
+
+def test_runs_reject_settings_before_reading(spark):
+    from routeprivacy import runs
+
+    # The folder does not exist: the settings must be rejected before any table is opened.
+    with pytest.raises(SettingsError):
+        runs.trip_privatisation(spark, "/nonexistent-folder", noise=Noise(p=0.4, q=0.4))
