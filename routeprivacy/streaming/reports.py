@@ -21,6 +21,10 @@ from routeprivacy.sources.reports import REPORT_COLUMNS, classify_reports
 
 HISTOGRAM_KEY = ("campaign_id", "noise_start", "noise_end")
 
+# Every this many micro-batches the current histogram is written as a snapshot,
+# so readers combine one snapshot with the updates after it instead of the whole log.
+SNAPSHOT_EVERY = 20
+
 
 def _start(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -74,22 +78,53 @@ def live_histogram(report_stream: DataFrame, campaigns: DataFrame) -> DataFrame:
     return valid.groupBy(*HISTOGRAM_KEY).agg(F.count(F.lit(1)).alias("count"))
 
 
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}/_snapshots"
+
+
+def _record_updates(batch: DataFrame, updates_path: str, batch_id: int) -> None:
+    """Write one micro-batch of updated counts, and a snapshot every ``SNAPSHOT_EVERY`` batches."""
+    _overwrite_batch(batch, updates_path, batch_id)
+    if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+        current = current_histogram(batch.sparkSession, updates_path, upto=batch_id)
+        _overwrite_batch(current, _snapshots(updates_path), batch_id)
+
+
 def start_report_histogram(
     report_stream: DataFrame, campaigns: DataFrame, updates_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append each micro-batch's updated counts; the latest update of a pair is its current count."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, updates_path, batch_id)
+        _record_updates(batch, updates_path, batch_id)
 
     updates = live_histogram(report_stream, campaigns)
     writer = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 
 
-def current_histogram(spark: SparkSession, updates_path: str) -> DataFrame:
-    """(campaign_id, noise_start, noise_end, count): the latest count of every pair."""
+def current_histogram(spark: SparkSession, updates_path: str, upto: int | None = None) -> DataFrame:
+    """(campaign_id, noise_start, noise_end, count): the latest count of every pair.
+
+    Reads the newest snapshot (if any) and only the update folders after it;
+    ``upto`` limits the result to batches up to that id.
+    """
     updates = spark.read.parquet(updates_path)
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= upto)
+    snapshot_at = None
+    try:
+        snaps = spark.read.parquet(_snapshots(updates_path))
+        if upto is not None:
+            snaps = snaps.where(F.col("batch_id") < upto)
+        snapshot_at = snaps.agg(F.max("batch_id")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+    if snapshot_at is not None:
+        base = snaps.where(F.col("batch_id") == snapshot_at).select(*HISTOGRAM_KEY, "count", "batch_id")
+        updates = updates.where(F.col("batch_id") > snapshot_at).select(*HISTOGRAM_KEY, "count", "batch_id")
+        updates = base.unionByName(updates)
     return updates.groupBy(*HISTOGRAM_KEY).agg(F.max_by("count", "batch_id").alias("count"))
 
 
@@ -114,7 +149,7 @@ def start_estimate_refresh(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _overwrite_batch(batch, updates_path, batch_id)
+        _record_updates(batch, updates_path, batch_id)
         changed = [r["campaign_id"] for r in batch.select("campaign_id").distinct().collect()]
         changed = [k for k in changed if k in by_id]
         if not changed:

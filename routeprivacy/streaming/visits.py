@@ -59,7 +59,7 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
-def _trip_change_function(codes: tuple[str, ...]):
+def _trip_change_function():
     """The per-taxi state update; self-contained so it pickles by value."""
 
     def update(key, batches, state):
@@ -126,7 +126,7 @@ def trip_changes(raw_stream: DataFrame, domain: Domain) -> DataFrame:
         kept.select("T_Link_ID", "Day", "Time", "Dest")
         .groupBy("T_Link_ID")
         .applyInPandasWithState(
-            _trip_change_function(domain.codes),
+            _trip_change_function(),
             TRIP_CHANGE_SCHEMA,
             _SLOT_STATE_SCHEMA,
             "append",

@@ -85,3 +85,19 @@ def test_resends_count_once_across_batches(spark, scratch):
     _land_and_run(spark, scratch, [first, second], start, REPORT_SCHEMA)
     hist = report_streams.current_histogram(spark, f"{scratch}/updates").collect()
     assert [tuple(r) for r in hist] == [(7, "10", "01", 2)]
+
+
+def test_histogram_snapshots_give_the_same_counts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(report_streams, "SNAPSHOT_EVERY", 2)
+    campaigns = spark.createDataFrame([(7, "c", 2, 1.0, 0.5, 0.25, 0.001, 100, T0, None)], CAMPAIGN_SCHEMA)
+    # Invented device reports spread over five micro-batches, with a resend in the last.
+    batches = [[(i * 10 + j, 7, "A", 1, j, ["10", "01", "11"][j % 3], "01", "v", T0) for j in range(3)] for i in range(5)]
+    batches[-1].append(batches[0][0])
+
+    def start(stream):
+        return report_streams.start_report_histogram(stream, campaigns, f"{scratch}/updates", f"{scratch}/ck")
+
+    _land_and_run(spark, scratch, batches, start, REPORT_SCHEMA)
+    assert spark.read.parquet(f"{scratch}/updates/_snapshots").select("batch_id").distinct().count() >= 1
+    hist = {(r.noise_start, r.noise_end): r["count"] for r in report_streams.current_histogram(spark, f"{scratch}/updates").collect()}
+    assert hist == {("10", "01"): 5, ("01", "01"): 5, ("11", "01"): 5}
