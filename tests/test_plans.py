@@ -37,3 +37,21 @@ def test_trips_window_runs_on_pre_aggregated_slots(spark, sf001):
     plan = _plan(trips)
     window_at = plan.index("Window [")
     assert "HashAggregate" in plan[window_at:]
+
+
+def test_no_cross_joins_in_candidate_tables(spark, sf001):
+    from routeprivacy.operators.likelihood import endpoint_likelihood, likelihood_table, route_posterior
+    from routeprivacy.settings import Noise
+    from routeprivacy.sources.districts import route_grid
+
+    reports = spark.read.parquet(f"{sf001}/location_reports.parquet").where("campaign_id = 4102")
+    pairs = reports.select("noise_start", "noise_end").dropna()
+    plans = [
+        _plan(route_posterior(likelihood_table(pairs, 5, Noise()))),
+        _plan(endpoint_likelihood(pairs.select(pairs.noise_start.alias("report")), 5, Noise())),
+        _plan(route_grid(spark.read.parquet(f"{sf001}/districts.parquet"), 5)),
+    ]
+    for plan in plans:
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    below_window = plans[0][plans[0].index("Window ["):]
+    assert below_window.index("HashAggregate") < below_window.index("Exchange")
