@@ -98,6 +98,10 @@ def _partial_sums_function(params: dict):
         def decode(arr, width):
             if arr.null_count:
                 raise ValueError("null report in histogram")
+            if pa.types.is_integer(arr.type):
+                packed = arr.to_numpy(zero_copy_only=False).astype(np.int64)
+                shifts = np.arange(width - 1, -1, -1, dtype=np.int64)
+                return ((packed[:, None] >> shifts) & 1).astype(bool)
             if pa.types.is_large_string(arr.type):
                 offset_type = np.int64
             elif pa.types.is_string(arr.type):
@@ -173,6 +177,19 @@ def _params(problem: Problem, theta: np.ndarray) -> tuple:
     return (d, problem.noise.ratio, theta.ravel().tolist(), log_const, log_odds)
 
 
+def _unpack(values: list, width: int) -> np.ndarray:
+    """Bit matrix of reports given as packed integers or as '0'/'1' strings."""
+    if values and isinstance(values[0], str):
+        return np.array([[ch == "1" for ch in v] for v in values], dtype=bool).reshape(len(values), width)
+    shifts = np.arange(width - 1, -1, -1, dtype=np.int64)
+    return ((np.asarray(values, dtype=np.int64).reshape(-1, 1) >> shifts) & 1).astype(bool)
+
+
+# Reports of domains up to this size travel to Python as one integer each
+# (position 0 is the most significant bit) instead of as text.
+PACK_WIDTH = 62
+
+
 class _Local:
     """A small histogram held in memory as bit matrices and counts, per key."""
 
@@ -180,8 +197,8 @@ class _Local:
         self.data = {}
         for k, rows in rows_by_key.items():
             d = problems[k].size
-            y = np.array([[ch == "1" for ch in r["noise_start"]] for r in rows], dtype=bool).reshape(len(rows), d)
-            z = np.array([[ch == "1" for ch in r["noise_end"]] for r in rows], dtype=bool).reshape(len(rows), d)
+            y = _unpack([r["noise_start"] for r in rows], d)
+            z = _unpack([r["noise_end"] for r in rows], d)
             c = np.array([r["count"] for r in rows], dtype=np.float64)
             self.data[k] = (y, z, c)
 
@@ -316,9 +333,15 @@ def fit_many(
             raise SettingsError(f"domain size {pr.size} must be at least 1")
     by_key = {pr.key: pr for pr in problems}
     key_col = F.col(key).cast("long") if key else F.lit(problems[0].key).cast("long")
+    packed = max(pr.size for pr in problems) <= PACK_WIDTH
+
+    def report(name: str):
+        c = F.col(name)
+        return (F.conv(c, 2, 10).cast("long") if packed else c).alias(name)
+
     hist = (
         histogram.select(
-            key_col.alias("_key"), "noise_start", "noise_end", F.col("count").cast("double").alias("count")
+            key_col.alias("_key"), report("noise_start"), report("noise_end"), F.col("count").cast("double").alias("count")
         )
         .where(F.col("_key").isin(list(by_key)))
         .persist(StorageLevel.MEMORY_AND_DISK)

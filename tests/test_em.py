@@ -167,3 +167,14 @@ def test_in_memory_and_distributed_iterations_agree(spark, monkeypatch):
     spread = em.fit(h, em.Problem(0, 4, noise, Estimation(0.0, 6, FIXED)), track_likelihood=True)
     assert np.allclose(small.theta, spread.theta, rtol=1e-12)
     assert np.allclose(small.log_likelihoods, spread.log_likelihoods, rtol=1e-12)
+
+
+def test_packed_and_text_reports_agree(spark, monkeypatch):
+    monkeypatch.setattr(em, "LOCAL_ROWS", 0)
+    h = _random_hist(spark, 5, 200, 13)
+    noise = Noise(p=0.55, q=0.3)
+    packed = em.fit(h, em.Problem(0, 5, noise, Estimation(0.0, 5, FIXED)), track_likelihood=True)
+    monkeypatch.setattr(em, "PACK_WIDTH", 0)
+    text = em.fit(h, em.Problem(0, 5, noise, Estimation(0.0, 5, FIXED)), track_likelihood=True)
+    assert np.allclose(packed.theta, text.theta, rtol=1e-12)
+    assert np.allclose(packed.log_likelihoods, text.log_likelihoods, rtol=1e-12)
