@@ -250,10 +250,7 @@ def stage_roundtrip(spark: SparkSession, folder: str, size: int = TRIP_D, fmt: s
     dist = route_ops.route_distribution(trips, domain)
     out = work_folder(spark, f"stage_roundtrip_{fmt}")
     stage.write_stage(dist, out, fmt)
-    schema = "origin_start string, origin_end string, prob double"
-    from pyspark.sql.types import _parse_datatype_string
-
-    return stage.read_stage(spark, out, _parse_datatype_string(schema), fmt)
+    return stage.read_stage(spark, out, stage.DISTRIBUTION_SCHEMA, fmt)
 
 
 def domain_size_sweep(spark: SparkSession, folder: str, sizes: tuple = (5, 15, 25)) -> DataFrame:

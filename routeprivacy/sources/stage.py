@@ -13,6 +13,14 @@ from pyspark.sql import types as T
 
 FORMATS = ("parquet", "csv")
 
+DISTRIBUTION_SCHEMA = T.StructType(
+    [
+        T.StructField("origin_start", T.StringType()),
+        T.StructField("origin_end", T.StringType()),
+        T.StructField("prob", T.DoubleType()),
+    ]
+)
+
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("origin_start", T.StringType()),
