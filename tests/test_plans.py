@@ -1,5 +1,8 @@
 """Physical plans: filters reach the scan, no Python in the row operators, bounded collects."""
 
+import contextlib
+import io
+
 from routeprivacy.operators.privacy import privatise
 from routeprivacy.operators.routes import route_distribution
 from routeprivacy.operators.trips import weighted_trips
@@ -9,7 +12,11 @@ from routeprivacy.sources.visits import typed_visits
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def _study(spark, folder, size=5):
