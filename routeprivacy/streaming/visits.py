@@ -5,9 +5,11 @@ can split or change trips emitted earlier.  The stateful core keeps, per taxi,
 its distinct in-domain visit slots (Day, Time, location and how many visits
 share them) in Spark's state store; when a taxi receives visits it re-derives
 that taxi's trips and emits the difference to what it emitted before as
-signed changes.  The changes land in an append-only Parquet table through the
-exactly-once file sink, and the current trips or route counts are the sums of
-the changes -- equal to the batch result over every visit received so far.
+signed changes.  Each micro-batch's changes land in their own ``batch_id=<n>``
+folder (a replayed batch rewrites its folder), every ``SNAPSHOT_EVERY`` batches
+the net weight of every trip is written as a snapshot, and the current trips or
+route counts are the newest snapshot plus the changes after it -- equal to the
+batch result over every visit received so far.
 
 A taxi's state is bounded by its distinct (Day, Time) pairs times D, not by its
 number of visits.  Progress and state live in the checkpoint folder, so a
@@ -28,6 +30,9 @@ from routeprivacy.sources.districts import Domain
 from routeprivacy.sources.visits import typed_visits, visit_quarantine
 
 TRIP_CHANGE_SCHEMA = "T_Link_ID string, Day int, Time int, start string, end string, delta long"
+
+# Every this many micro-batches the net trip weights are written as a snapshot.
+SNAPSHOT_EVERY = 20
 _SLOT_STATE_SCHEMA = "days array<int>, times array<int>, dests array<string>, counts array<bigint>"
 
 
@@ -135,23 +140,57 @@ def trip_changes(raw_stream: DataFrame, domain: Domain) -> DataFrame:
     )
 
 
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}/_snapshots"
+
+
+def _net_weights(spark: SparkSession, changes_path: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """(keys..., weight): summed changes, from the newest snapshot and the batches after it."""
+    changes = spark.read.parquet(changes_path)
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    parts = changes.select(*keys, F.col("delta").alias("weight"))
+    try:
+        snaps = spark.read.parquet(_snapshots(changes_path))
+        if upto is not None:
+            snaps = snaps.where(F.col("batch_id") < upto)
+        last = snaps.agg(F.max("batch_id")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        last = None
+    if last is not None:
+        base = snaps.where(F.col("batch_id") == last).select(*keys, "weight")
+        parts = base.unionByName(changes.where(F.col("batch_id") > last).select(*keys, F.col("delta").alias("weight")))
+    return parts.groupBy(*keys).agg(F.sum("weight").alias("weight")).where(F.col("weight") > 0)
+
+
+def _start_changes(changes: DataFrame, keys: list[str], changes_path: str, checkpoint: str, trigger: dict | None):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{changes_path}/batch_id={int(batch_id)}")
+        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+            net = _net_weights(batch.sparkSession, changes_path, keys, upto=batch_id)
+            net.write.mode("overwrite").parquet(f"{_snapshots(changes_path)}/batch_id={int(batch_id)}")
+
+    writer = changes.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger)
+
+
 def start_trip_changes(
     raw_stream: DataFrame, domain: Domain, changes_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append the trip changes of a visit stream to ``changes_path``."""
-    changes = trip_changes(raw_stream, domain)
-    writer = changes.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    return _start(writer.option("path", changes_path), trigger)
+    """Write the trip changes of a visit stream under ``changes_path``, batch by batch."""
+    return _start_changes(trip_changes(raw_stream, domain), list(TRIP_COLUMNS), changes_path, checkpoint, trigger)
 
 
 def current_route_counts(spark: SparkSession, changes_path: str, domain: Domain) -> DataFrame:
     """(origin_start, origin_end, count): route counts over every visit streamed so far."""
-    changes = spark.read.parquet(changes_path)
+    trips = _net_weights(spark, changes_path, list(TRIP_COLUMNS))
     return (
-        changes.groupBy(
+        trips.groupBy(
             domain.one_hot(F.col("start")).alias("origin_start"), domain.one_hot(F.col("end")).alias("origin_end")
         )
-        .agg(F.sum("delta").alias("count"))
+        .agg(F.sum("weight").alias("count"))
         .where(F.col("count") > 0)
     )
 
@@ -164,19 +203,14 @@ def start_noisy_trips(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append randomised trip changes; a withdrawn trip carries the same report as when it was added."""
+    """Write randomised trip changes; a withdrawn trip carries the same report as when it was added."""
     noise.check()
     changes = privatise(trip_changes(raw_stream, domain), domain, noise)
-    writer = changes.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    return _start(writer.option("path", changes_path), trigger)
+    keys = [*TRIP_COLUMNS, "noise_start", "noise_end"]
+    return _start_changes(changes, keys, changes_path, checkpoint, trigger)
 
 
 def current_noisy_trips(spark: SparkSession, changes_path: str) -> DataFrame:
-    """One row per current trip with its reports: the changes summed per trip, then expanded."""
-    changes = spark.read.parquet(changes_path)
-    current = (
-        changes.groupBy(*TRIP_COLUMNS, "noise_start", "noise_end")
-        .agg(F.sum("delta").alias("weight"))
-        .where(F.col("weight") > 0)
-    )
+    """One row per current trip with its reports: the net changes per trip, expanded."""
+    current = _net_weights(spark, changes_path, [*TRIP_COLUMNS, "noise_start", "noise_end"])
     return expand(current).select(*TRIP_COLUMNS, "noise_start", "noise_end")

@@ -101,3 +101,19 @@ def test_histogram_snapshots_give_the_same_counts(spark, scratch, monkeypatch):
     assert spark.read.parquet(f"{scratch}/updates/_snapshots").select("batch_id").distinct().count() >= 1
     hist = {(r.noise_start, r.noise_end): r["count"] for r in report_streams.current_histogram(spark, f"{scratch}/updates").collect()}
     assert hist == {("10", "01"): 5, ("01", "01"): 5, ("11", "01"): 5}
+
+
+def test_trip_snapshots_give_the_same_trips(spark, scratch, monkeypatch):
+    monkeypatch.setattr(visit_streams, "SNAPSHOT_EVERY", 2)
+    domain = load_domain(districts(spark), 3)
+    rows = _visit_rows(F1_VISITS)
+    batches = [rows[i : i + 3] for i in range(0, len(rows), 3)]
+
+    def start(stream):
+        return visit_streams.start_noisy_trips(stream, domain, Noise(), f"{scratch}/changes", f"{scratch}/ck")
+
+    _land_and_run(spark, scratch, batches, start, RAW_VISIT_SCHEMA)
+    assert spark.read.parquet(f"{scratch}/changes/_snapshots").select("batch_id").distinct().count() >= 1
+    got = visit_streams.current_noisy_trips(spark, f"{scratch}/changes").select("T_Link_ID", "Day", "Time", "start", "end")
+    batch = trips(typed_visits(raw_visits(spark, F1_VISITS)), domain)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
