@@ -33,10 +33,14 @@ def test_domain_filter_and_pruning_reach_the_scan(spark, sf001):
 
 
 def test_row_operators_stay_in_the_jvm(spark, sf001):
+    from routeprivacy.operators.likelihood import likelihood_table
+
     trips, domain = _study(spark, sf001)
-    plan = _plan(privatise(trips, domain, Noise()))
-    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas"):
-        assert python_node not in plan
+    noisy = privatise(trips, domain, Noise())
+    for df in (trips, noisy, route_distribution(trips, domain), likelihood_table(noisy, domain.size, Noise())):
+        plan = _plan(df)
+        for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas"):
+            assert python_node not in plan
 
 
 def test_trips_window_runs_on_pre_aggregated_slots(spark, sf001):
