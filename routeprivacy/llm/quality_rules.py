@@ -22,6 +22,8 @@ RULES = {
     "shouting": ("n_capitals / word_chars", None, 0.4),
 }
 LEAST_POSTERIOR = 0.5
+# Texts expected to be good before any vote.  It is given, not estimated: votes alone cannot tell it from rule accuracy.
+GOOD_SHARE = 0.8
 
 
 def _repeated_words(ws: Column) -> Column:
@@ -96,32 +98,25 @@ def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) ->
     given the text's quality.  A good vote never counts against a text nor a bad
     one for it; an abstention counts for nothing.
     """
-    share = 0.8
+    prior = math.log(GOOD_SHARE / (1 - GOOD_SHARE))
     # Per rule, the chance of a bad vote on good and on bad texts.
     blame = [(0.01, 0.4)] * len(RULES)
 
     def weights() -> list[tuple[float, float]]:
         return [(max(0.0, math.log((1 - g) / (1 - b))), min(0.0, math.log(g / b))) for g, b in blame]
 
-    def prior() -> float:
-        return math.log(share / (1 - share))
-
     for _ in range(rounds):
         gain = weights()
-        n_good, n_all = 8.0, 10.0
         votes_on = [[[1.0, 100.0], [4.0, 10.0]] for _ in RULES]
         for pattern, n in patterns:
-            odds = prior() + sum(gain[k][v < 0] for k, v in enumerate(pattern) if v)
+            odds = prior + sum(gain[k][v < 0] for k, v in enumerate(pattern) if v)
             good = 1 / (1 + math.exp(-odds))
-            n_good += n * good
-            n_all += n
             for k, v in enumerate(pattern):
                 for side, part in enumerate((good, 1 - good)):
                     votes_on[k][side][0] += n * part * (v < 0)
                     votes_on[k][side][1] += n * part
-        share = min(max(n_good / n_all, 0.05), 0.95)
         blame = [(bad_good / all_good, bad_bad / all_bad) for (bad_good, all_good), (bad_bad, all_bad) in votes_on]
-    return prior(), weights()
+    return prior, weights()
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
