@@ -24,6 +24,9 @@ RULES = {
 LEAST_POSTERIOR = 0.5
 # Texts expected to be good before any vote.  It is given, not estimated: votes alone cannot tell it from rule accuracy.
 GOOD_SHARE = 0.8
+# Belief before any data: how often a rule votes bad on good texts and on bad ones.  It weighs as much as all votes
+# together; without it, rules whose faults never meet in one text could not tell a bad text from a harsh rule.
+BLAME = (0.01, 0.4)
 
 
 def _repeated_words(ws: Column) -> Column:
@@ -100,22 +103,25 @@ def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) ->
     """
     prior = math.log(GOOD_SHARE / (1 - GOOD_SHARE))
     # Per rule, the chance of a bad vote on good and on bad texts.
-    blame = [(0.01, 0.4)] * len(RULES)
+    blame = [BLAME] * len(RULES)
 
     def weights() -> list[tuple[float, float]]:
         return [(max(0.0, math.log((1 - g) / (1 - b))), min(0.0, math.log(g / b))) for g, b in blame]
 
     for _ in range(rounds):
         gain = weights()
-        votes_on = [[[1.0, 100.0], [4.0, 10.0]] for _ in RULES]
+        texts, bad_votes = [0.0, 0.0], [[0.0, 0.0] for _ in RULES]
         for pattern, n in patterns:
             odds = prior + sum(gain[k][v < 0] for k, v in enumerate(pattern) if v)
             good = 1 / (1 + math.exp(-odds))
-            for k, v in enumerate(pattern):
-                for side, part in enumerate((good, 1 - good)):
-                    votes_on[k][side][0] += n * part * (v < 0)
-                    votes_on[k][side][1] += n * part
-        blame = [(bad_good / all_good, bad_bad / all_bad) for (bad_good, all_good), (bad_bad, all_bad) in votes_on]
+            for side, part in enumerate((n * good, n * (1 - good))):
+                texts[side] += part
+                for k, v in enumerate(pattern):
+                    bad_votes[k][side] += part * (v < 0)
+        blame = [
+            tuple((seen / n if n else belief) / 2 + belief / 2 for seen, n, belief in zip(s, texts, BLAME, strict=True))
+            for s in bad_votes
+        ]
     return prior, weights()
 
 
