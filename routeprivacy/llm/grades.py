@@ -10,14 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeprivacy.llm.word_arrays import SPACES, mixed, text_chunks, word_bounds, word_hashes
+from routeprivacy.llm.word_arrays import PLAIN, SPACES, mixed, text_chunks, word_bounds, word_hashes
 
 # Bound on the graded texts that a model learns from.
 MOST_RATED = 20_000
-BITS = 18
+BITS = 20
+# Words that share a stem of so many bytes share a feature.
+STEMS = (4, 5, 6)
 # Grades: faulty text, sound but offensive text, sound text.
 GRADES = 3
 LEAST_CHANCE = 0.5
+# A feature is telling if its share of texts differs between one grade and the others by so many standard errors.
+LEAST_ERRORS = 9.0
 
 # Letters alike, so that a word's shape is its case, digits and signs.
 SHAPES = np.arange(256, dtype=np.uint8)
@@ -44,15 +48,15 @@ def _shape_marks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Per row, the hashed features it has: its distinct words, and steps for shares of odd and repeated words."""
+    """Per row, the hashed features it has: its distinct words and stems, and steps for shares of odd and repeated words."""
     steps = np.array([0.05, 0.1, 0.2, 0.3, 0.5])
     for _, data, bounds in text_chunks(texts):
-        words, counts = word_hashes(data, bounds, SPACES)
+        words, counts = word_hashes(data, bounds, PLAIN, STEMS)
         shares = np.stack(_shape_marks(data, bounds)) if len(words) else np.zeros((3, len(counts)))
         ends = np.cumsum(counts)
         for k, (end, n) in enumerate(zip(ends.tolist(), counts.tolist(), strict=True)):
             own = np.unique(words[end - n : end])
-            repeats = 1 - len(own) / n if n else 0
+            repeats = 1 - len(np.unique(words[end - n : end : 1 + len(STEMS)])) * (1 + len(STEMS)) / n if n else 0
             told = [i * 8 + s for i, share in enumerate([*shares[:, k], repeats - 0.4]) for s in range(np.searchsorted(steps, share))]
             extra = mixed(np.array([*told, 1000 + min(n, 63).bit_length()], dtype=np.uint64) + np.uint64(1))
             yield np.unique(np.concatenate([own, extra]) >> np.uint64(64 - BITS)).astype(np.int32)
@@ -70,8 +74,30 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - scores[:, None], -60, 60)))
 
 
-def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, epochs: int = 12, batch: int = 128) -> OrdinalModel:
-    """Fit a cumulative-link model by adaptive gradient steps in a fixed order."""
+def telling_features(features: list[np.ndarray], grades: np.ndarray) -> np.ndarray:
+    """Which hashed features occur clearly more or less often in one grade than in the others."""
+    counts = np.stack(
+        [
+            np.bincount(np.concatenate([np.zeros(0, np.int32), *(x for x, y in zip(features, grades, strict=True) if y == g)]), minlength=1 << BITS)
+            for g in range(GRADES)
+        ]
+    )
+    total, out = counts.sum(axis=0), np.zeros(1 << BITS, dtype=bool)
+    share = (total + 1) / (len(grades) + 2)
+    for g in range(GRADES):
+        n = (grades == g).sum()
+        expected = n * share
+        out |= np.abs(counts[g] - expected) > LEAST_ERRORS * np.sqrt(expected * (1 - share) * (1 - n / len(grades)) + 1)
+    return out
+
+
+def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, epochs: int = 8, batch: int = 128) -> OrdinalModel:
+    """Fit a cumulative-link model by adaptive gradient steps in a fixed order.
+
+    Only telling features get a weight; the others could only learn single texts by heart.
+    """
+    telling = telling_features(features, grades)
+    features = [x[telling[x]] for x in features]
     model = OrdinalModel(np.zeros(1 << BITS), np.arange(GRADES - 1, dtype=float) - (GRADES - 2) / 2 - 2)
     speed, seen = np.full(1 << BITS, 1e-6), np.full(GRADES - 1, 1e-6)
     order = np.random.default_rng(7)

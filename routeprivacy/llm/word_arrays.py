@@ -72,15 +72,22 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray) -> tu
     return starts, ends, np.diff(np.searchsorted(starts, bounds))
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word with A to Z in lower case, and how many words each row has."""
+def word_hashes(
+    data: np.ndarray, bounds: np.ndarray, letters: np.ndarray, stems: tuple[int, ...] = ()
+) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word with A to Z in lower case, and how many words each row has.
+
+    With ``stems``, each word gives one hash more per entry: of its first so many bytes.
+    """
     starts, ends, counts = word_bounds(data, bounds, letters)
     if not len(starts):
-        return np.zeros(0, dtype=np.uint64), counts
+        return np.zeros(0, dtype=np.uint64), counts * (1 + len(stems))
     up, down = _powers(max(int(len(data)).bit_length(), CHUNK.bit_length()))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(BYTE_VALUES[LOWER[data]] * up[: len(data)], out=total[1:])
-    return mixed((total[ends] - total[starts]) * down[starts]), counts
+    # A stem that is the whole word hashes to the same value, which changes nothing in a set.
+    stops = np.stack([ends, *(np.minimum(ends, starts + n) for n in stems)], axis=1)
+    return mixed((total[stops] - total[starts, None]) * down[starts, None]).ravel(), counts * (1 + len(stems))
 
 
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
