@@ -30,6 +30,8 @@ COUNTED, REPEATED = 2_000_000, 4
 RANKED = 200_000
 # Up to so many ids of candidates are sent to the readers of texts; beyond, texts are shuffled by id.
 SENT_IDS = 1_000_000
+# Bits of a set's outline, and of the second one that large sets have besides.
+OUTLINE, WIDE_OUTLINE, LARGE = 512, 4096, 700
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -46,6 +48,19 @@ def _digest(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(int(mixed(shingles ^ np.uint64(s)).sum(dtype=np.uint64).astype(np.int64)) for s in (1, 2))
 
 
+def _outline(shingles: np.ndarray) -> np.ndarray:
+    """For every residue of the hashes, whether an odd number of them has it, packed in longs.
+
+    Two outlines differ in at most as many bits as their sets differ in shingles.
+    """
+
+    def packed(bits: int) -> np.ndarray:
+        odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+    return packed(OUTLINE) if len(shingles) < LARGE else np.concatenate([packed(OUTLINE), packed(WIDE_OUTLINE)])
+
+
 def common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles in hash order, each with its rank from rare to frequent.
 
@@ -97,7 +112,7 @@ def shingle_prefixes(texts: DataFrame, like: Similarity) -> DataFrame:
         maybe = np.zeros(1 << 20, dtype=bool)
         maybe[(common >> np.uint64(44)).astype(np.int64)] = True
         for batch in batches:
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, prefixes, outlines = [], [], [], []
             for _, s in _sets(batch, like.words):
                 length = len(s) - (like.percent * len(s) + 99) // 100 + 1 if len(s) else 0
                 look = np.flatnonzero(maybe[(s >> np.uint64(44)).astype(np.int64)])
@@ -113,6 +128,7 @@ def shingle_prefixes(texts: DataFrame, like: Similarity) -> DataFrame:
                 sizes.append(len(s))
                 digests.append(_digest(s) + _digest(prefix)[:1])
                 prefixes.append(prefix)
+                outlines.append(_outline(s))
             ends = np.cumsum([0, *map(len, prefixes)])
             flat = np.concatenate(prefixes).view(np.int64) if prefixes else np.zeros(0, dtype=np.int64)
             parts = np.array(digests, dtype=np.int64).reshape(-1, 3)
@@ -122,12 +138,14 @@ def shingle_prefixes(texts: DataFrame, like: Similarity) -> DataFrame:
                     pa.array(sizes, type=pa.int64()),
                     *(pa.array(parts[:, k]) for k in range(3)),
                     pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), pa.array(flat)),
+                    pa.array(outlines, type=pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_a", "set_b", "prefix_key", "prefix"],
+                ["doc_id", "n_shingles", "set_a", "set_b", "prefix_key", "prefix", "outline"],
             )
 
     return texts.mapInArrow(
-        describe, "doc_id long, n_shingles long, set_a long, set_b long, prefix_key long, prefix array<long>"
+        describe,
+        "doc_id long, n_shingles long, set_a long, set_b long, prefix_key long, prefix array<long>, outline array<long>",
     )
 
 
@@ -162,7 +180,8 @@ def near_copies(documents: DataFrame, like: Similarity = Similarity()) -> DataFr
     2. Groups that share a prefix shingle meet its first group, and each is checked
        against the one it meets most.  That already joins large groups of near copies.
     3. Members of different components that share prefix shingles become pairs unless
-       the number shared rules a link out; all others are checked on their whole texts.
+       their sizes, their outlines or the number shared rule a link out; the pairs left
+       are checked on their whole texts.
        Pairs within one component are never made.
 
     Texts without words, null ones included, link with nothing.  Repeated rows each
@@ -175,12 +194,12 @@ def near_copies(documents: DataFrame, like: Similarity = Similarity()) -> DataFr
     members = (
         sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy(*key)
-        .agg(F.min("doc_id").alias("id"), F.first("prefix_key").alias("prefix_key"))
+        .agg(*(F.min(c).alias(name) for c, name in (("doc_id", "id"), ("prefix_key", "prefix_key"), ("outline", "outline"))))
     )
     members = saved(members, "set_members")
     alike = ["n_shingles", "prefix_key"]
     groups = members.groupBy(*alike).agg(F.min("id").alias("group"), F.count("*").alias("size"))
-    members = saved(members.join(groups, alike).select("id", "n_shingles", "group", "size", "set_a", "set_b"), "set_groups")
+    members = saved(members.join(groups, alike).select("id", "n_shingles", "group", "size", "set_a", "set_b", "outline"), "set_groups")
     heads = members.where("id = group").select(F.col("id").alias("doc_id"), *key, "group", "size")
     entries = sets.join(heads, ["doc_id", *key]).select("group", "size", F.explode(F.array_distinct("prefix")).alias("token"))
     shared = entries.groupBy("token").agg(F.sum("size").alias("n"), F.min("group").alias("first")).where("n > 1")
@@ -200,21 +219,30 @@ def near_copies(documents: DataFrame, like: Similarity = Similarity()) -> DataFr
         .select("id", "n_shingles", "group", F.coalesce("component", "id").alias("component"))
     )
     spread = meetings.select("token", "group").join(placed, "group")
-    sides = spread.groupBy("token", "component").count().groupBy("token")
-    split = sides.agg(F.count("*").alias("n"), F.max(F.struct("count", "component")).alias("m")).where("n > 1")
+    split = spread.groupBy("token", "component").count().groupBy("token").agg(F.count("*").alias("n"), F.max(F.struct("count", "component")).alias("m")).where("n > 1")
     open_rows = saved(
-        spread.join(split.select("token", F.col("m.component").alias("main")), "token").select(
-            "token", "id", "n_shingles", "component", (F.col("component") == F.col("main")).alias("in_main")
-        ),
+        spread.join(split.select("token", F.col("m.component").alias("main")), "token")
+        .select("token", "id", "n_shingles", "component", (F.col("component") == F.col("main")).alias("in_main"))
+        .join(members.select("id", "outline"), "id"),
         "open_prefixes",
     )
-    others = open_rows.select("token", *(F.col(c).alias(f"other_{c}") for c in ("id", "n_shingles", "component", "in_main")))
+    sides = ("id", "n_shingles", "component", "in_main", "outline")
+    others = open_rows.select("token", *(F.col(c).alias(f"other_{c}") for c in sides))
+    # The outlines tell how many shingles two sets differ in at least; a link allows only so many.
+    first = OUTLINE // 64
+    apart = " + ".join(f"bit_count(outline[{k}] ^ other_outline[{k}])" for k in range(first))
+    wide = (
+        f"if(size(outline) > {first} AND size(other_outline) > {first}, aggregate(slice(zip_with(outline, other_outline, "
+        f"(x, y) -> bit_count(x ^ y)), {first + 1}, {WIDE_OUTLINE // 64}), 0, (n, d) -> n + d), 0)"
+    )
     # At most one side of a pair is in a token's main component, so pairs start from the few rows outside it.
     crossing = open_rows.where("NOT in_main").join(others, "token").where(
         "component <> other_component AND (other_in_main OR id < other_id)"
     ).where(
         f"100 * least(n_shingles, other_n_shingles) >= {like.percent} * greatest(n_shingles, other_n_shingles)"
     )
+    for bits in (apart, wide):
+        crossing = crossing.where(f"{100 + like.percent} * ({bits}) <= {100 - like.percent} * (n_shingles + other_n_shingles)")
     low = F.col("id") < F.col("other_id")
     counted = crossing.groupBy(
         F.least("id", "other_id").alias("a"),
