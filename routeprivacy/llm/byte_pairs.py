@@ -96,15 +96,17 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _memory(encoder: PrefixEncoder) -> PieceMemory:
-    """Encodes strings piece by piece of the split pattern; pieces are remembered apart."""
-    split = regex.compile(SPLIT)
+@lru_cache(maxsize=2)
+def _memory(path: str) -> PieceMemory:
+    """Encodes strings by the split pattern; a worker process keeps pieces from task to task."""
+    split, encoder = regex.compile(SPLIT), PrefixEncoder(load_ranks(path))
 
-    @lru_cache(maxsize=300_000)
+    @lru_cache(maxsize=600_000)
     def piece(text: str) -> bytes:
         return np.array(encoder.encode(text.encode()), dtype="<u4").tobytes()
 
-    return PieceMemory(lambda texts: [b"".join(map(piece, split.findall(t))) for t in texts])
+    # Pieces are what recurs; the longer strings are only remembered for one stretch of text.
+    return PieceMemory(lambda texts: [b"".join(map(piece, split.findall(t))) for t in texts], most=0)
 
 
 def encode_texts(texts: pa.Array, memory: PieceMemory) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +148,7 @@ def encode_documents(documents: DataFrame, ranks: str | None = None) -> DataFram
     path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _memory(PrefixEncoder(load_ranks(path)))
+        memory = _memory(path)
         for batch in batches:
             for row, stop in stretches(batch.column("text")):
                 rows = batch.slice(row, stop - row)

@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes of text encoded at once, and how many pieces a task remembers between stretches.
-CHUNK = 4 << 20
-REMEMBERED = 400_000
+# Bytes of text encoded at once, and how many pieces a worker remembers between stretches.
+CHUNK = 12 << 20
+REMEMBERED = 600_000
 
 
 def stretches(texts: pa.Array, limit: int = CHUNK) -> Iterator[tuple[int, int]]:
@@ -34,13 +34,13 @@ def expanded(flat: np.ndarray, lengths: np.ndarray, picked: np.ndarray) -> np.nd
 class PieceMemory:
     """Token ids of text pieces, each encoded once while it is remembered."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = REMEMBERED) -> None:
+        self.encode, self.most = encode, most
         self.known: dict[str, bytes] = {}
 
     def table(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``pieces`` end to end, and how many each has."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.most:
             self.known.clear()
         new = [p for p in pieces if p not in self.known]
         if new:

@@ -6,6 +6,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from routeprivacy.sources.tables import work_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END = 1
+SIGN_AFTER_LETTER = r"(\p{L})([!-/:-@\[-`{-~])"
 SCHEMA = "doc_id long, part int, before long, n_tokens long, ids array<int>"
 # Small pages and row groups let a reader skip to single documents; ids repeat, so a dictionary packs them.
 LAYOUT = {
@@ -31,15 +33,29 @@ LAYOUT = {
 }
 
 
+@lru_cache(maxsize=2)
 def _encoder(path: str) -> PieceMemory:
+    """The tokenizer with its memory of pieces, kept by a worker process from task to task."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # a control string in a text is ordinary text
+    closes = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    closes[[rank for token, rank in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def encode(pieces: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch(pieces, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        out = {}
+        # Plain words can be encoded in one go, as exactly the last token of each closes a word.
+        plain = [p for p in pieces if p.isalpha() and max(p) < "\u0250"]
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.flatnonzero(closes[ids]) + 1
+        if len(ends) == len(plain):
+            flat, cuts = ids.tobytes(), [0, *(ends * 4).tolist()]
+            out = {p: flat[a:b] for p, a, b in zip(plain, cuts, cuts[1:], strict=False)}
+        rest = [p for p in pieces if p not in out]
+        for p, found in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            out[p] = np.array(found.ids, dtype="<u4").tobytes()
+        return [out[p] for p in pieces]
 
     return PieceMemory(encode)
 
@@ -47,10 +63,12 @@ def _encoder(path: str) -> PieceMemory:
 def encode_texts(texts: pa.Array, memory: PieceMemory, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all rows, each closed by ``end``, and how many each row has.
 
-    The tokenizer drops white space and never joins what it parts, so a text's ids are
-    those of its white-space-free pieces in turn.
+    The tokenizer drops white space, and never joins what white space parts or a
+    letter and the sign after it.  So a text's ids are those of its
+    pieces between such places in turn.
     """
-    split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+    filled = texts.cast(pa.large_string()).fill_null("")
+    split = pc.ascii_split_whitespace(pc.replace_substring_regex(filled, SIGN_AFTER_LETTER, r"\1 \2"))
     pieces = split.flatten().dictionary_encode()
     flat, lengths = memory.table([*pieces.dictionary.to_pylist(), ""])
     flat, lengths = np.append(flat, np.uint32(end)), lengths.copy()
