@@ -34,8 +34,8 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.stands = lru_cache(maxsize=500_000)(self._stands)
-        self.alone = lru_cache(maxsize=100_000)(lambda token: self.merged(token) == [token])
+        self.stands = lru_cache(maxsize=150_000)(self._stands)
+        self.alone = lru_cache(maxsize=50_000)(lambda token: self.merged(token) == [token])
 
     def _stands(self, before: int, token: int) -> bool:
         """Whether merging both tokens' bytes gives back just these two tokens."""
@@ -101,7 +101,7 @@ def _memory(path: str) -> PieceMemory:
     """Encodes strings by the split pattern; a worker process keeps pieces from task to task."""
     split, encoder = regex.compile(SPLIT), PrefixEncoder(load_ranks(path))
 
-    @lru_cache(maxsize=600_000)
+    @lru_cache(maxsize=300_000)
     def piece(text: str) -> bytes:
         return np.array(encoder.encode(text.encode()), dtype="<u4").tobytes()
 

@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text encoded at once, and how many pieces a worker remembers between stretches.
-CHUNK = 12 << 20
-REMEMBERED = 600_000
+CHUNK = 6 << 20
+REMEMBERED = 500_000
 
 
 def stretches(texts: pa.Array, limit: int = CHUNK) -> Iterator[tuple[int, int]]:
