@@ -49,9 +49,14 @@ def endpoint_likelihood(reports: DataFrame, width: int, noise: Noise) -> DataFra
 
 
 def likelihood_table(pairs: DataFrame, width: int, noise: Noise) -> DataFrame:
-    """(noise_start, origin_start, noise_end, origin_end, prob) for each distinct pair and route."""
+    """(noise_start, origin_start, noise_end, origin_end, prob) for each distinct pair and route.
+
+    A report of another width than ``width`` fails the run, whichever end it belongs to.
+    """
     p, q = float(noise.p), float(noise.flip)
-    distinct = pairs.select(*PAIR).distinct().withColumns(
+    wrong = F.raise_error(F.lit(f"a report's width disagrees with the domain size {width}"))
+    checked = [F.when(F.length(c) == width, F.col(c)).otherwise(wrong).alias(c) for c in PAIR]
+    distinct = pairs.select(*checked).distinct().withColumns(
         {"_bs": _base(F.col("noise_start"), width, q), "_be": _base(F.col("noise_end"), width, q)}
     )
     cells = distinct.select(

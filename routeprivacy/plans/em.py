@@ -72,11 +72,7 @@ class Fit:
 
 
 def _partial_sums_function(params: dict):
-    """The Arrow batch function of one iteration; self-contained so it pickles by value.
-
-    Its numeric kernel is also exposed as ``.kernel`` for histograms small
-    enough to iterate in memory.
-    """
+    """The Arrow batch function of one iteration; self-contained so it pickles by value."""
 
     def kernel(y, z, c, width, ratio, theta, log_const, log_odds):
         import numpy as np
@@ -98,10 +94,6 @@ def _partial_sums_function(params: dict):
         def decode(arr, width):
             if arr.null_count:
                 raise ValueError("null report in histogram")
-            if pa.types.is_integer(arr.type):
-                packed = arr.to_numpy(zero_copy_only=False).astype(np.int64)
-                shifts = np.arange(width - 1, -1, -1, dtype=np.int64)
-                return ((packed[:, None] >> shifts) & 1).astype(bool)
             if pa.types.is_large_string(arr.type):
                 offset_type = np.int64
             elif pa.types.is_string(arr.type):
@@ -145,7 +137,6 @@ def _partial_sums_function(params: dict):
                 names=["_key", "ll", "sums"],
             )
 
-    step.kernel = kernel
     return step
 
 
@@ -160,15 +151,6 @@ _PARTIAL_SCHEMA = T.StructType(
 # Histogram rows per scan task: enough work per task to outweigh its fixed cost.
 ROWS_PER_TASK = 250_000
 
-# Histograms of at most this many rows are collected once and iterated in memory:
-# 4^6, so every histogram of a domain of six or fewer locations, whatever the
-# number of reports.  Larger histograms are scanned by Spark every iteration.
-LOCAL_ROWS = 4096
-
-# Largest number of partial-sum values (partitions x cells) added up on the driver;
-# beyond it the partial sums are added per cell by a distributed aggregation.
-DRIVER_SUM_LIMIT = 4_000_000
-
 
 def _params(problem: Problem, theta: np.ndarray) -> tuple:
     p, q, d = float(problem.noise.p), float(problem.noise.flip), problem.size
@@ -177,85 +159,23 @@ def _params(problem: Problem, theta: np.ndarray) -> tuple:
     return (d, problem.noise.ratio, theta.ravel().tolist(), log_const, log_odds)
 
 
-def _unpack(values: list, width: int) -> np.ndarray:
-    """Bit matrix of reports given as packed integers or as '0'/'1' strings."""
-    if values and isinstance(values[0], str):
-        return np.array([[ch == "1" for ch in v] for v in values], dtype=bool).reshape(len(values), width)
-    shifts = np.arange(width - 1, -1, -1, dtype=np.int64)
-    return ((np.asarray(values, dtype=np.int64).reshape(-1, 1) >> shifts) & 1).astype(bool)
-
-
-# Reports of domains up to this size travel to Python as one integer each
-# (position 0 is the most significant bit) instead of as text.
-PACK_WIDTH = 62
-
-
-class _Local:
-    """A small histogram held in memory as bit matrices and counts, per key."""
-
-    def __init__(self, rows_by_key: dict[int, list], problems: dict[int, Problem]):
-        self.data = {}
-        for k, rows in rows_by_key.items():
-            d = problems[k].size
-            y = _unpack([r["noise_start"] for r in rows], d)
-            z = _unpack([r["noise_end"] for r in rows], d)
-            c = np.array([r["count"] for r in rows], dtype=np.float64)
-            self.data[k] = (y, z, c)
-
-    def sums(self, problems, thetas, keys):
-        kernel = _partial_sums_function({}).kernel
-        out, lls = {}, {}
-        for k in keys:
-            y, z, c = self.data[k]
-            d, ratio, theta, log_const, log_odds = _params(problems[k], thetas[k])
-            s, ll = kernel(y, z, c, d, ratio, theta, log_const, log_odds)
-            out[k], lls[k] = s, ll
-        return out, lls
-
-
 def _pass(
-    hist: DataFrame,
-    problems: dict[int, Problem],
-    thetas: dict[int, np.ndarray],
-    keys: list[int],
-    partitions: int,
-    local: _Local | None = None,
-):
+    hist: DataFrame, problems: dict[int, Problem], thetas: dict[int, np.ndarray], keys: list[int]
+) -> tuple[dict[int, np.ndarray], dict[int, float]]:
     """One iteration's sums of c * a b^T / den and log-likelihoods, per key.
 
-    Keys held in ``local`` are computed in memory; the others by one scan of
-    the cached histogram.
+    One scan of the cached histogram.  Spark adds the partial sums cell by cell, so
+    the driver receives one number per route, whatever the number of reports.
     """
-    in_memory = [k for k in keys if local is not None and k in local.data]
-    spread = [k for k in keys if k not in in_memory]
-    sums, lls = local.sums(problems, thetas, in_memory) if in_memory else ({}, {})
-    if not spread:
-        return sums, lls
-    params = {k: _params(problems[k], thetas[k]) for k in spread}
-    active = hist if len(spread) == len(problems) else hist.where(F.col("_key").isin(spread))
+    params = {k: _params(problems[k], thetas[k]) for k in keys}
+    active = hist if len(keys) == len(problems) else hist.where(F.col("_key").isin(keys))
     parts = active.mapInArrow(_partial_sums_function(params), _PARTIAL_SCHEMA)
-    flat = {k: np.zeros(problems[k].size ** 2) for k in spread}
-    lls.update({k: 0.0 for k in spread})
-    cells = sum(problems[k].size ** 2 for k in spread)
-    if partitions * cells <= DRIVER_SUM_LIMIT:
-        for r in parts.collect():
-            flat[r["_key"]] += np.asarray(r["sums"])
-            lls[r["_key"]] += r["ll"]
-    else:
-        cells_and_ll = F.concat(F.array("ll"), F.col("sums"))
-        cell_sums = (
-            parts.select("_key", F.posexplode(cells_and_ll).alias("idx", "value"))
-            .groupBy("_key", "idx")
-            .agg(F.sum("value").alias("value"))
-        )
-        for r in cell_sums.collect():
-            if r["idx"] == 0:
-                lls[r["_key"]] = r["value"]
-            else:
-                flat[r["_key"]][r["idx"] - 1] = r["value"]
-    for k in spread:
-        sums[k] = flat[k].reshape(problems[k].size, problems[k].size)
-    return sums, lls
+    cells = parts.select("_key", F.posexplode(F.concat(F.array("ll"), F.col("sums"))).alias("idx", "value"))
+    found = {k: np.zeros(problems[k].size ** 2 + 1) for k in keys}
+    for r in cells.groupBy("_key", "idx").agg(F.sum("value").alias("value")).collect():
+        found[r["_key"]][r["idx"]] = r["value"]
+    sums = {k: v[1:].reshape(problems[k].size, problems[k].size) for k, v in found.items()}
+    return sums, {k: float(v[0]) for k, v in found.items()}
 
 
 def _stops(rule: str, delta: float, iteration: int, est: Estimation) -> bool:
@@ -333,16 +253,9 @@ def fit_many(
             raise SettingsError(f"domain size {pr.size} must be at least 1")
     by_key = {pr.key: pr for pr in problems}
     key_col = F.col(key).cast("long") if key else F.lit(problems[0].key).cast("long")
-    packed = max(pr.size for pr in problems) <= PACK_WIDTH
-
-    def report(name: str):
-        c = F.col(name)
-        return (F.conv(c, 2, 10).cast("long") if packed else c).alias(name)
 
     hist = (
-        histogram.select(
-            key_col.alias("_key"), report("noise_start"), report("noise_end"), F.col("count").cast("double").alias("count")
-        )
+        histogram.select(key_col.alias("_key"), "noise_start", "noise_end", F.col("count").cast("double").alias("count"))
         .where(F.col("_key").isin(list(by_key)))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -351,13 +264,6 @@ def fit_many(
         counted = hist.groupBy("_key").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("rows")).collect()
         totals = {r["_key"]: r["n"] for r in counted}
         rows = sum(r["rows"] for r in counted)
-        small = [r["_key"] for r in counted if r["rows"] <= LOCAL_ROWS]
-        local = None
-        if small:
-            held: dict[int, list] = {k: [] for k in small}
-            for r in hist.where(F.col("_key").isin(small)).collect():
-                held[r["_key"]].append(r)
-            local = _Local(held, by_key)
         partitions = min(hist.rdd.getNumPartitions(), max(1, math.ceil(rows / ROWS_PER_TASK)))
         hist = hist.coalesce(partitions)
         thetas, supports, deltas, lls, done, last = {}, {}, {}, {}, {}, {}
@@ -380,7 +286,7 @@ def fit_many(
             if not finished:
                 active.append(k)
         while active:
-            sums, ll = _pass(hist, by_key, thetas, active, partitions, local)
+            sums, ll = _pass(hist, by_key, thetas, active)
             still = []
             for k in active:
                 pr = by_key[k]
@@ -397,7 +303,7 @@ def fit_many(
                     still.append(k)
             active = still
         if track_likelihood:
-            _, ll = _pass(hist, by_key, thetas, list(by_key), partitions, local)
+            _, ll = _pass(hist, by_key, thetas, list(by_key))
             for k in by_key:
                 lls[k].append(ll[k])
         return {

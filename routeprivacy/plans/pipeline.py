@@ -38,9 +38,9 @@ def run_route_study(
     estimation.check()
     spark = raw_visits.sparkSession
     domain = load_domain(districts, size)
-    paths = {name: f"{root.rstrip('/')}/{name}" for name in ("visits", "quarantine", "truth", "noisy", "likelihood", "result")}
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in ("visits", "truth", "noisy", "likelihood", "result")}
 
-    ingest_visits(raw_visits, paths["visits"], paths["quarantine"])
+    ingest_visits(raw_visits, paths["visits"])
     typed = read_typed_visits(spark, paths["visits"])
 
     stage.write_stage(route_distribution(weighted_trips(typed, domain), domain), paths["truth"])

@@ -9,6 +9,8 @@ write stage tables put them under the session's checkpoint folder
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,10 +58,11 @@ def _reports(spark, folder):
 
 
 def visit_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed visits, written as a stage table beside the quarantine, then read back."""
+    """Typed visits, written as a stage table with the quarantine and the row counts, then read back."""
     raw = read_table(spark, folder, "taxi_visits")
-    out = work_folder(spark, "visit_ingest")
-    visit_src.ingest_visits(raw, f"{out}/visits", f"{out}/quarantine")
+    out = work_folder(spark, "visit_ingest", folder)
+    counts = visit_src.ingest_visits(raw, f"{out}/visits")
+    stage.write_stage(spark.createDataFrame([counts], "read long, kept long, quarantined long"), f"{out}/counts")
     return visit_src.read_typed_visits(spark, f"{out}/visits")
 
 
@@ -125,7 +128,7 @@ def route_counts(spark: SparkSession, folder: str, size: int = TRIP_D) -> DataFr
 def true_route_distribution(spark: SparkSession, folder: str, size: int = TRIP_D) -> DataFrame:
     """The first job: joint share of each observed route, written as a stage table and read back."""
     trips, domain = _weighted(spark, folder, size)
-    out = work_folder(spark, "true_route_distribution")
+    out = work_folder(spark, "true_route_distribution", folder, size)
     stage.write_stage(route_ops.route_distribution(trips, domain), out)
     return spark.read.parquet(out)
 
@@ -174,7 +177,7 @@ def trip_privatisation(spark: SparkSession, folder: str, size: int = TRIP_D, noi
     """The second job: trips with seeded reports, written as a stage table and read back."""
     noise.check()
     raw, districts = _visits(spark, folder)
-    out = work_folder(spark, "trip_privatisation")
+    out = work_folder(spark, "trip_privatisation", folder, size, noise)
     stage.write_stage(st.noisy_trips(raw, districts, size, noise), out)
     return spark.read.parquet(out)
 
@@ -183,7 +186,7 @@ def noisy_trips_without_truth(spark: SparkSession, folder: str, size: int = TRIP
     """The randomised trips without start and end, written as an export and read back."""
     noise.check()
     raw, districts = _visits(spark, folder)
-    out = work_folder(spark, "noisy_trips_without_truth")
+    out = work_folder(spark, "noisy_trips_without_truth", folder, size, noise)
     stage.write_stage(noisy_trip_rows(st.noisy_trips(raw, districts, size, noise), keep_truth=False), out)
     return spark.read.parquet(out)
 
@@ -201,10 +204,7 @@ def likelihood_table(spark: SparkSession, folder: str, size: int = SMALL_D, nois
     raw, districts = _visits(spark, folder)
     noisy = st.noisy_trips(raw, districts, size, noise)
     width = district_src.load_domain(districts, size).size
-    widths = noisy.agg(F.min(F.length("noise_start")), F.max(F.length("noise_start"))).first()
-    if widths[0] is not None and (widths[0] != width or widths[1] != width):
-        raise ValueError("report widths disagree with the domain size")
-    out = work_folder(spark, "likelihood_table")
+    out = work_folder(spark, "likelihood_table", folder, size, noise)
     stage.write_stage(lik_ops.likelihood_table(noisy, width, noise), out)
     return spark.read.parquet(out)
 
@@ -216,7 +216,7 @@ def route_estimation_vs_truth(spark: SparkSession, folder: str, size: int = TRIP
     """The fourth job: the estimate beside the truth, written as one CSV file and read back."""
     raw, districts = _visits(spark, folder)
     result, _ = st.estimate_beside_truth(raw, districts, size)
-    out = work_folder(spark, "route_estimation_vs_truth")
+    out = work_folder(spark, "route_estimation_vs_truth", folder, size)
     folder_d = stage.write_result_csv(result, out, district_src.load_domain(districts, size).size)
     result.unpersist()
     return stage.read_result_csv(spark, folder_d)
@@ -248,7 +248,7 @@ def stage_roundtrip(spark: SparkSession, folder: str, size: int = TRIP_D, fmt: s
     """The true distribution written as a stage table in ``fmt`` and read back with explicit types."""
     trips, domain = _weighted(spark, folder, size)
     dist = route_ops.route_distribution(trips, domain)
-    out = work_folder(spark, f"stage_roundtrip_{fmt}")
+    out = work_folder(spark, "stage_roundtrip", folder, size, fmt)
     stage.write_stage(dist, out, fmt)
     return stage.read_stage(spark, out, stage.DISTRIBUTION_SCHEMA, fmt)
 
@@ -270,7 +270,7 @@ def route_study_end_to_end(spark: SparkSession, folder: str, size: int = SMALL_D
     from routeprivacy.plans.pipeline import run_route_study
 
     raw, districts = _visits(spark, folder)
-    return run_route_study(raw, districts, size, work_folder(spark, "route_study"))
+    return run_route_study(raw, districts, size, work_folder(spark, "route_study", folder, size))
 
 
 # ---------------------------------------------------------------- device reports
@@ -279,7 +279,7 @@ def route_study_end_to_end(spark: SparkSession, folder: str, size: int = SMALL_D
 def report_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean reports per campaign written beside the quarantine, then read back."""
     reports, campaigns = _reports(spark, folder)
-    out = work_folder(spark, "report_ingest")
+    out = work_folder(spark, "report_ingest", folder)
     report_src.ingest_reports(reports, campaigns, out)
     return report_src.read_clean_reports(spark, out)
 
@@ -420,10 +420,13 @@ def em_observed_support(spark: SparkSession, folder: str, campaign_id: int = CAM
 
 
 def em_resume(spark: SparkSession, folder: str, campaign_id: int = CAMPAIGN, stop_after: int = 3) -> DataFrame:
-    """A run stopped after ``stop_after`` iterations, then resumed from its saved state."""
+    """A run stopped after ``stop_after`` iterations, then resumed from its saved state.
+
+    The state has a folder of its own in every call, so no other run's state can be taken up.
+    """
     reports, campaigns = _reports(spark, folder)
     c = campaign_src.campaign_settings(campaigns, campaign_id)
-    store = em.StateStore(spark, work_folder(spark, f"em_resume_{campaign_id}"))
+    store = em.StateStore(spark, work_folder(spark, "em_resume", folder, campaign_id, uuid.uuid4().hex))
     interrupted = Estimation(c.estimation.threshold, min(stop_after, c.estimation.max_iterations), c.estimation.stop)
     camp.estimate_campaign(reports, campaigns, campaign_id, estimation=interrupted, state=store)
     return camp.estimate_table(reports, campaigns, campaign_id, state=store, resume=True)
@@ -462,7 +465,7 @@ def campaign_estimate_agreement(spark: SparkSession, folder: str, campaign_a: in
 def campaign_em_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of every usable campaign, written partitioned by campaign and read back."""
     reports, campaigns, districts = _tables(spark, folder, "location_reports", "campaigns", "districts")
-    out = work_folder(spark, "campaign_em_estimates")
+    out = work_folder(spark, "campaign_em_estimates", folder)
     camp.write_estimates(camp.estimate_all(reports, campaigns, districts), out)
     back = spark.read.parquet(out)
     return back.select(F.col("campaign_id").cast("long"), "origin_start", "origin_end", "theta", "iterations")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
+def work_folder(spark: SparkSession, name: str, *told_apart_by: object) -> str:
     """A folder for the stage tables of run ``name`` under the session's checkpoint folder.
 
+    Runs that differ in ``told_apart_by`` (input folder, parameters) get different
+    folders, so each result stays readable; the same run again replaces its own.
+
     The checkpoint folder is ``SparkContext.getCheckpointDir()`` (which Spark
     makes unique per application) or else the ``spark.checkpoint.dir`` setting
     with the application id appended; on a cluster it names shared storage.
@@ -40,4 +45,6 @@ def work_folder(spark: SparkSession, name: str) -> str:
         if not setting:
             raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir")
         root = f"{setting.rstrip('/')}/{sc.applicationId}"
+    if told_apart_by:
+        name += "-" + hashlib.sha256(repr(told_apart_by).encode()).hexdigest()[:16]
     return f"{root.rstrip('/')}/routeprivacy/{name}"

@@ -8,7 +8,7 @@ documented ranges are kept, and no other column is trimmed or re-cased.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,12 @@ TYPED_VISIT_SCHEMA = T.StructType(
     + [T.StructField("logged_at", T.TimestampType(), True)]
 )
 
+# What ingest writes: typed rows, and for malformed ones their original text and the reason.
+INGESTED_SCHEMA = T.StructType(
+    TYPED_VISIT_SCHEMA.fields
+    + [T.StructField(name, T.StringType(), True) for name in ("Day_text", "Time_text", "reason", "outcome")]
+)
+
 QUARANTINE_COLUMNS = ("T_Link_ID", "Day", "Time", "Dest", "logged_at", "reason")
 
 
@@ -74,20 +80,32 @@ def visit_quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def ingest_visits(raw: DataFrame, stage_path: str, quarantine_path: str) -> dict[str, int]:
-    """Write typed visits and the quarantine as Parquet stage tables, replacing earlier content.
+def ingest_visits(raw: DataFrame, path: str) -> dict[str, int]:
+    """Write typed visits and malformed rows as one stage table, in one pass, replacing earlier content.
 
-    The raw rows are tagged once and written in one pass per output.  Returns
-    the counts of rows read, kept and quarantined, taken from the written tables.
+    The table is partitioned by ``outcome``; malformed rows keep their original
+    text.  Returns how many rows were read, counted at the input, and how many the
+    table holds as kept and as quarantined, so that a lost row shows.
     """
-    spark = raw.sparkSession
-    typed_visits(raw).write.mode("overwrite").parquet(stage_path)
-    visit_quarantine(raw).write.mode("overwrite").parquet(quarantine_path)
-    kept = spark.read.parquet(stage_path).count()
-    quarantined = spark.read.parquet(quarantine_path).count()
-    return {"read": kept + quarantined, "kept": kept, "quarantined": quarantined}
+    reason = F.when(_bad_day(), F.lit("bad_day")).when(_bad_time(), F.lit("bad_time"))
+    seen = Observation()
+    typed = {c: F.when(reason.isNull(), parse_int(F.col(c))).alias(c) for c in ("Day", "Time")}
+    (
+        raw.observe(seen, F.count(F.lit(1)).alias("read"))
+        .select(
+            *(typed.get(c, F.col(c)) for c in (*VISIT_FIELDS, "logged_at")),
+            *(F.when(reason.isNotNull(), F.col(c)).alias(f"{c}_text") for c in ("Day", "Time")),
+            reason.alias("reason"),
+            F.when(reason.isNull(), F.lit("kept")).otherwise(F.lit("quarantined")).alias("outcome"),
+        )
+        .write.mode("overwrite")
+        .partitionBy("outcome")
+        .parquet(path)
+    )
+    held = raw.sparkSession.read.schema(INGESTED_SCHEMA).parquet(path).groupBy("outcome").count().collect()
+    return {"read": seen.get["read"], "kept": 0, "quarantined": 0} | {r["outcome"]: r["count"] for r in held}
 
 
-def read_typed_visits(spark: SparkSession, stage_path: str) -> DataFrame:
-    """Read a typed visit stage table with its explicit schema."""
-    return spark.read.schema(TYPED_VISIT_SCHEMA).parquet(stage_path)
+def read_typed_visits(spark: SparkSession, path: str) -> DataFrame:
+    """The kept rows of an ingested visit table."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(path).where("outcome = 'kept'").select(*TYPED_VISIT_SCHEMA.names)

@@ -148,33 +148,24 @@ def test_planted_skew_is_recovered(spark):
     assert list(order) == [0 * d + 1, 1 * d + 2, 3 * d + 3]
 
 
-def test_distributed_sum_of_partials_agrees(spark, monkeypatch):
-    h = _random_hist(spark, 4, 150, 5).repartition(3)
-    noise = Noise(p=0.6, q=0.25)
-    direct = em.fit(h, em.Problem(0, 4, noise, Estimation(0.0, 4, FIXED)), track_likelihood=True)
-    monkeypatch.setattr(em, "DRIVER_SUM_LIMIT", 0)
-    monkeypatch.setattr(em, "LOCAL_ROWS", 0)
-    spread = em.fit(h, em.Problem(0, 4, noise, Estimation(0.0, 4, FIXED)), track_likelihood=True)
-    assert np.allclose(direct.theta, spread.theta, rtol=1e-12)
-    assert np.allclose(direct.log_likelihoods, spread.log_likelihoods, rtol=1e-12)
+def _by_hand(rows, size, noise, iterations):
+    """Estimation straight from its definition: every report against every route."""
+    theta = np.full((size, size), 1 / size**2)
+    chance = np.array([[noise.p if i == j else noise.q for j in range(size)] for i in range(size)])
+
+    def likelihood(bits):
+        seen = np.array([b == "1" for b in bits])
+        return np.where(seen, chance, 1 - chance).prod(axis=1)
+
+    cells = [(np.outer(likelihood(r["noise_start"]), likelihood(r["noise_end"])), r["count"]) for r in rows]
+    for _ in range(iterations):
+        theta = sum(n * theta * c / (theta * c).sum() for c, n in cells) / sum(n for _, n in cells)
+    return theta
 
 
-def test_in_memory_and_distributed_iterations_agree(spark, monkeypatch):
-    h = _random_hist(spark, 4, 150, 8)
+@pytest.mark.parametrize("size", [5, 15])
+def test_estimate_equals_its_definition(spark, size):
+    h = _random_hist(spark, size, 200, 8).repartition(3)
     noise = Noise(p=0.6, q=0.25)
-    small = em.fit(h, em.Problem(0, 4, noise, Estimation(0.0, 6, FIXED)), track_likelihood=True)
-    monkeypatch.setattr(em, "LOCAL_ROWS", 0)
-    spread = em.fit(h, em.Problem(0, 4, noise, Estimation(0.0, 6, FIXED)), track_likelihood=True)
-    assert np.allclose(small.theta, spread.theta, rtol=1e-12)
-    assert np.allclose(small.log_likelihoods, spread.log_likelihoods, rtol=1e-12)
-
-
-def test_packed_and_text_reports_agree(spark, monkeypatch):
-    monkeypatch.setattr(em, "LOCAL_ROWS", 0)
-    h = _random_hist(spark, 5, 200, 13)
-    noise = Noise(p=0.55, q=0.3)
-    packed = em.fit(h, em.Problem(0, 5, noise, Estimation(0.0, 5, FIXED)), track_likelihood=True)
-    monkeypatch.setattr(em, "PACK_WIDTH", 0)
-    text = em.fit(h, em.Problem(0, 5, noise, Estimation(0.0, 5, FIXED)), track_likelihood=True)
-    assert np.allclose(packed.theta, text.theta, rtol=1e-12)
-    assert np.allclose(packed.log_likelihoods, text.log_likelihoods, rtol=1e-12)
+    fitted = em.fit(h, em.Problem(0, size, noise, Estimation(0.0, 6, FIXED)))
+    assert np.allclose(fitted.theta, _by_hand(h.collect(), size, noise, 6), rtol=1e-9)

@@ -40,3 +40,10 @@ def test_table_rows_and_posterior(spark):
     q = math.exp(-1)
     row = lik.where("noise_start = '101' AND noise_end = '010' AND origin_start = '100' AND origin_end = '010'").first()
     assert math.isclose(row.prob, (0.5 * (1 - q) * q) * ((1 - q) * 0.5 * (1 - q)), rel_tol=1e-12)
+
+
+@pytest.mark.parametrize("pair", [("101", "01"), ("0101", "010")])
+def test_mixed_report_widths_fail(spark, pair):
+    pairs = spark.createDataFrame([("100", "010"), pair], "noise_start string, noise_end string")
+    with pytest.raises(Exception, match="width disagrees"):
+        likelihood_table(pairs, 3, Noise()).collect()

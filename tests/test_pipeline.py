@@ -20,7 +20,7 @@ def test_rerun_replaces_every_stage(spark, sf001, scratch):
     second = sorted(map(tuple, run_route_study(raw, districts, 5, scratch).collect()))
     assert first == second
     assert len(_files(scratch)) == len(files_first)
-    for stage in ("visits", "quarantine", "truth", "noisy", "likelihood", "result/5"):
+    for stage in ("visits/outcome=kept", "visits/outcome=quarantined", "truth", "noisy", "likelihood", "result/5"):
         assert os.path.isdir(os.path.join(scratch, stage))
     assert len([f for f in os.listdir(os.path.join(scratch, "result/5")) if f.startswith("part-")]) == 1
     assert abs(sum(r[2] for r in first) - 1) < 1e-9
