@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeprivacy.functions.bits import count_ones
-from routeprivacy.sources.campaigns import flip_probability
+from routeprivacy.sources.campaigns import campaign_privacy_loss, flip_probability
 from routeprivacy.sources.reports import valid_reports
 from routeprivacy.sources.tables import bounded_broadcast
 
@@ -173,3 +173,28 @@ def report_coverage(reports: DataFrame, campaigns: DataFrame) -> DataFrame:
         (F.col("top") / F.col("reports")).alias("top_pair_share"),
         F.pow(F.lit(4.0), F.col("domain_size")).alias("possible_pairs"),
     )
+
+
+def taxi_privacy_spend(reports: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """(T_Link_ID, reports, campaigns, total_loss): what each taxi's valid reports gave away together.
+
+    The loss is null when a campaign's loss has no bound.  Reports are counted per taxi
+    and campaign first, so a busy taxi's reports merge before the shuffle.
+    """
+    counts = (
+        valid_reports(reports, campaigns, ("report_id", "campaign_id", "T_Link_ID", "noise_start", "noise_end"))
+        .where(F.col("T_Link_ID").isNotNull())
+        .groupBy("T_Link_ID", "campaign_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    losses = bounded_broadcast(campaign_privacy_loss(campaigns).select("campaign_id", "per_trip_loss"))
+    cost = F.col("n") * F.col("per_trip_loss")
+    return (
+        counts.join(losses, "campaign_id")
+        .groupBy("T_Link_ID")
+        .agg(
+            F.sum("n").alias("reports"),
+            F.count(F.lit(1)).alias("campaigns"),
+            F.when(F.count("per_trip_loss") == F.count(F.lit(1)), F.sum(cost)).alias("total_loss"),
+        )
+    )

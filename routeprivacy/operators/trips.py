@@ -39,28 +39,47 @@ def domain_visits(visits: DataFrame, domain: Domain) -> DataFrame:
     )
 
 
-def weighted_trips(visits: DataFrame, domain: Domain) -> DataFrame:
-    """Trips as (T_Link_ID, Day, Time, start, end, weight); weights sum to the trip count."""
-    slots = (
+def visit_slots(visits: DataFrame, domain: Domain) -> DataFrame:
+    """Kept visits counted per slot: (T_Link_ID, Day, Time, Dest, n)."""
+    return (
         visits.where(domain.contains(F.col("Dest")) & F.col("T_Link_ID").isNotNull())
         .groupBy("T_Link_ID", "Day", "Time", "Dest")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    order = Window.partitionBy("T_Link_ID").orderBy(
+
+
+def linked_slots(slots: DataFrame, max_gap: int | None = None, apart: tuple[str, ...] = ()) -> DataFrame:
+    """The trips of ``slots`` as (T_Link_ID, Day, Time, start, end, weight).
+
+    With ``max_gap``, a trip stays only if its visits lie at most so many half hours apart.
+    Slots that differ in the columns ``apart`` are never linked; those columns are kept.
+    """
+    order = Window.partitionBy(*apart, "T_Link_ID").orderBy(
         F.col("Day").asc_nulls_first(), F.col("Time").asc_nulls_first(), F.col("Dest").asc()
     )
-    linked = slots.withColumn("next", F.lead("Dest").over(order))
+    following = F.lead("Dest").over(order)
+    if max_gap is not None:
+        if max_gap < 0:
+            raise ValueError("max_gap must be at least 0")
+        half_hours = F.col("Day").cast("long") * 48 + F.col("Time")
+        following = F.when(F.lead(half_hours).over(order) - half_hours <= max_gap, following)
+    linked = slots.withColumn("next", following)
     legs = F.array(
         F.struct(F.col("Dest").alias("end"), (F.col("n") - 1).alias("weight")),
         F.struct(F.col("next").alias("end"), F.lit(1).cast("long").alias("weight")),
     )
     return (
         linked.where(F.col("Day").isNotNull() & F.col("Time").isNotNull())
-        .select("T_Link_ID", "Day", "Time", F.col("Dest").alias("start"), F.inline(legs))
+        .select(*apart, "T_Link_ID", "Day", "Time", F.col("Dest").alias("start"), F.inline(legs))
         .where(F.col("end").isNotNull() & (F.col("weight") > 0))
     )
 
 
+def weighted_trips(visits: DataFrame, domain: Domain, max_gap: int | None = None) -> DataFrame:
+    """Trips as (T_Link_ID, Day, Time, start, end, weight); weights sum to the trip count."""
+    return linked_slots(visit_slots(visits, domain), max_gap)
+
+
 def expand(weighted: DataFrame, weight: str = "weight") -> DataFrame:
     """One row per unit of ``weight``, without the weight column.
 
@@ -78,9 +97,9 @@ def expand(weighted: DataFrame, weight: str = "weight") -> DataFrame:
     return chunked.select(*keep, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i")).drop("_i")
 
 
-def trips(visits: DataFrame, domain: Domain) -> DataFrame:
+def trips(visits: DataFrame, domain: Domain, max_gap: int | None = None) -> DataFrame:
     """One row per trip: (T_Link_ID, Day, Time, start, end); repeated visits give repeated trips."""
-    return expand(weighted_trips(visits, domain)).select(*TRIP_COLUMNS)
+    return expand(weighted_trips(visits, domain, max_gap)).select(*TRIP_COLUMNS)
 
 
 def with_one_hot(trips_df: DataFrame, domain: Domain) -> DataFrame:

@@ -1,19 +1,16 @@
 """Streaming jobs over the visit log: ingest, route counts and randomised trips.
 
 Visits may arrive late, after later visits of the same taxi, so a new visit
-can split or change trips emitted earlier.  The stateful core keeps, per taxi,
-its distinct in-domain visit slots (Day, Time, location and how many visits
-share them) in Spark's state store; when a taxi receives visits it re-derives
-that taxi's trips and emits the difference to what it emitted before as
-signed changes.  Each micro-batch's changes land in their own ``batch_id=<n>``
-folder (a replayed batch rewrites its folder), every ``SNAPSHOT_EVERY`` batches
-the net weight of every trip is written as a snapshot, and the current trips or
-route counts are the newest snapshot plus the changes after it -- equal to the
-batch result over every visit received so far.
-
-A taxi's state is bounded by its distinct (Day, Time) pairs times D, not by its
-number of visits.  Progress and state live in the checkpoint folder, so a
-restarted query resumes without loss or repeats.
+can split or change trips emitted earlier.  Each micro-batch first counts its
+visits per slot (taxi, Day, Time, location), which merges a busy taxi's visits
+before any shuffle, and writes those counts.  It then links the slots of the taxis it
+touched twice, without and with the new visits, and writes the difference as
+signed trip changes.  Both go to their own ``batch_id=<n>`` folder, and a batch
+reads only what earlier ones wrote, so a replayed batch rewrites the same rows.
+
+Every ``SNAPSHOT_EVERY`` batches the sums so far are written as a snapshot;
+the current slots, trips and route counts are the newest snapshot plus the batches
+after it -- equal to the batch result over every visit received so far.
 """
 
 from __future__ import annotations
@@ -21,19 +18,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from routeprivacy.operators.privacy import privatise
-from routeprivacy.operators.trips import TRIP_COLUMNS, expand
+from routeprivacy.operators.trips import TRIP_COLUMNS, expand, linked_slots, visit_slots
 from routeprivacy.settings import Noise
 from routeprivacy.sources.districts import Domain
 from routeprivacy.sources.visits import typed_visits, visit_quarantine
 
-TRIP_CHANGE_SCHEMA = "T_Link_ID string, Day int, Time int, start string, end string, delta long"
+SLOT_COLUMNS = ("T_Link_ID", "Day", "Time", "Dest")
+SLOT_SCHEMA = "T_Link_ID string, Day int, Time int, Dest string, delta long, batch_id int"
 
-# Every this many micro-batches the net trip weights are written as a snapshot.
+# Every this many micro-batches the sums so far are written as a snapshot.
 SNAPSHOT_EVERY = 20
-_SLOT_STATE_SCHEMA = "days array<int>, times array<int>, dests array<string>, counts array<bigint>"
 
 
 def _start(writer, trigger: dict | None):
@@ -64,89 +61,13 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
-def _trip_change_function():
-    """The per-taxi state update; self-contained so it pickles by value."""
-
-    def update(key, batches, state):
-        import pandas as pd
-
-        names = ["Day", "Time", "Dest", "end"]
-        none = pd.Series([], dtype="int64", index=pd.MultiIndex.from_tuples([], names=names))
-
-        def trips_of(slots):
-            if slots.empty:
-                return none
-            s = slots.sort_values(["Day", "Time", "Dest"], na_position="first").reset_index(drop=True)
-            s["next"] = s["Dest"].shift(-1)
-            s = s[s["Day"].notna() & s["Time"].notna()]
-            loops = s[s["n"] > 1].assign(end=lambda x: x["Dest"], w=lambda x: x["n"] - 1)
-            links = s[s["next"].notna()].assign(end=lambda x: x["next"], w=1)
-            legs = pd.concat([loops, links])[["Day", "Time", "Dest", "end", "w"]]
-            if legs.empty:
-                return none
-            return legs.groupby(names)["w"].sum().astype("int64")
-
-        if state.exists:
-            days, times, dests, counts = state.get
-            old = pd.DataFrame({"Day": days, "Time": times, "Dest": dests, "n": counts})
-        else:
-            old = pd.DataFrame({"Day": [], "Time": [], "Dest": [], "n": []})
-        old = old.astype({"Day": "Int64", "Time": "Int64", "Dest": object, "n": "int64"})
-        slots = ["Day", "Time", "Dest"]
-        merged = old
-        for chunk in batches:
-            chunk = chunk[slots].astype({"Day": "Int64", "Time": "Int64", "Dest": object}).assign(n=1)
-            merged = pd.concat([merged, chunk]).groupby(slots, dropna=False, as_index=False)["n"].sum()
-        before, after = trips_of(old), trips_of(merged)
-        change = after.sub(before, fill_value=0)
-        change = change[change != 0]
-        state.update(
-            (
-                [None if pd.isna(v) else int(v) for v in merged["Day"]],
-                [None if pd.isna(v) else int(v) for v in merged["Time"]],
-                [str(v) for v in merged["Dest"]],
-                [int(v) for v in merged["n"]],
-            )
-        )
-        if len(change):
-            idx = change.index.to_frame(index=False)
-            yield pd.DataFrame(
-                {
-                    "T_Link_ID": key[0],
-                    "Day": idx["Day"].astype("int32"),
-                    "Time": idx["Time"].astype("int32"),
-                    "start": idx["Dest"].astype(str),
-                    "end": idx["end"].astype(str),
-                    "delta": change.to_numpy().astype("int64"),
-                }
-            )
-
-    return update
-
-
-def trip_changes(raw_stream: DataFrame, domain: Domain) -> DataFrame:
-    """Signed trip changes (T_Link_ID, Day, Time, start, end, delta) of a raw visit stream."""
-    kept = typed_visits(raw_stream).where(domain.contains(F.col("Dest")) & F.col("T_Link_ID").isNotNull())
-    return (
-        kept.select("T_Link_ID", "Day", "Time", "Dest")
-        .groupBy("T_Link_ID")
-        .applyInPandasWithState(
-            _trip_change_function(),
-            TRIP_CHANGE_SCHEMA,
-            _SLOT_STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-
-
 def _snapshots(path: str) -> str:
     return f"{path.rstrip('/')}/_snapshots"
 
 
-def _net_weights(spark: SparkSession, changes_path: str, keys: list[str], upto: int | None = None) -> DataFrame:
-    """(keys..., weight): summed changes, from the newest snapshot and the batches after it."""
-    changes = spark.read.parquet(changes_path)
+def _summed(changes: DataFrame, changes_path: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """(keys..., weight): ``changes`` summed, from the newest snapshot and the batches after it."""
+    spark = changes.sparkSession
     if upto is not None:
         changes = changes.where(F.col("batch_id") <= upto)
     parts = changes.select(*keys, F.col("delta").alias("weight"))
@@ -165,22 +86,57 @@ def _net_weights(spark: SparkSession, changes_path: str, keys: list[str], upto:
     return parts.groupBy(*keys).agg(F.sum("weight").alias("weight")).where(F.col("weight") > 0)
 
 
-def _start_changes(changes: DataFrame, keys: list[str], changes_path: str, checkpoint: str, trigger: dict | None):
+def _net_weights(spark: SparkSession, changes_path: str, keys: list[str]) -> DataFrame:
+    return _summed(spark.read.parquet(changes_path), changes_path, keys)
+
+
+def _write_changes(changes: DataFrame, keys: list[str], path: str, batch_id: int) -> None:
+    """Write one batch's folder under ``path``, and a snapshot when one is due."""
+    spark, schema = changes.sparkSession, StructType([*changes.schema.fields, StructField("batch_id", IntegerType())])
+    changes.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
+    if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+        net = _summed(spark.read.schema(schema).parquet(path), path, keys, upto=batch_id)
+        net.write.mode("overwrite").parquet(f"{_snapshots(path)}/batch_id={int(batch_id)}")
+
+
+def _slots_path(changes_path: str) -> str:
+    return f"{changes_path.rstrip('/')}/_slots"
+
+
+def trip_changes(batch: DataFrame, domain: Domain, changes_path: str, batch_id: int) -> DataFrame:
+    """Signed trip changes (T_Link_ID, Day, Time, start, end, delta) that a batch of raw visits makes.
+
+    Writes the batch's slot counts beside the changes first.
+    """
+    spark, path = batch.sparkSession, _slots_path(changes_path)
+    new = visit_slots(typed_visits(batch), domain).withColumnRenamed("n", "delta")
+    _write_changes(new, list(SLOT_COLUMNS), path, batch_id)
+    written = spark.read.schema(SLOT_SCHEMA).parquet(path)
+    added = written.where(F.col("batch_id") == batch_id).select(*SLOT_COLUMNS, F.col("delta").alias("n"))
+    earlier = _summed(written, path, list(SLOT_COLUMNS), upto=batch_id - 1).withColumnRenamed("weight", "n")
+    before = earlier.join(added.select("T_Link_ID").distinct(), "T_Link_ID", "left_semi")
+    after = before.unionByName(added).groupBy(*SLOT_COLUMNS).agg(F.sum("n").alias("n"))
+    signed = linked_slots(after).unionByName(linked_slots(before).withColumn("weight", -F.col("weight")))
+    return signed.groupBy(*TRIP_COLUMNS).agg(F.sum("weight").alias("delta")).where(F.col("delta") != 0)
+
+
+def _start_changes(
+    raw_stream: DataFrame, domain: Domain, noise: Noise | None, changes_path: str, checkpoint: str, trigger: dict | None
+) -> StreamingQuery:
+    keys = [*TRIP_COLUMNS, *(("noise_start", "noise_end") if noise else ())]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_path}/batch_id={int(batch_id)}")
-        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
-            net = _net_weights(batch.sparkSession, changes_path, keys, upto=batch_id)
-            net.write.mode("overwrite").parquet(f"{_snapshots(changes_path)}/batch_id={int(batch_id)}")
+        changes = trip_changes(batch, domain, changes_path, batch_id)
+        _write_changes(privatise(changes, domain, noise) if noise else changes, keys, changes_path, batch_id)
 
-    writer = changes.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+    return _start(raw_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
 
 def start_trip_changes(
     raw_stream: DataFrame, domain: Domain, changes_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Write the trip changes of a visit stream under ``changes_path``, batch by batch."""
-    return _start_changes(trip_changes(raw_stream, domain), list(TRIP_COLUMNS), changes_path, checkpoint, trigger)
+    return _start_changes(raw_stream, domain, None, changes_path, checkpoint, trigger)
 
 
 def current_route_counts(spark: SparkSession, changes_path: str, domain: Domain) -> DataFrame:
@@ -205,9 +161,7 @@ def start_noisy_trips(
 ) -> StreamingQuery:
     """Write randomised trip changes; a withdrawn trip carries the same report as when it was added."""
     noise.check()
-    changes = privatise(trip_changes(raw_stream, domain), domain, noise)
-    keys = [*TRIP_COLUMNS, "noise_start", "noise_end"]
-    return _start_changes(changes, keys, changes_path, checkpoint, trigger)
+    return _start_changes(raw_stream, domain, noise, changes_path, checkpoint, trigger)
 
 
 def current_noisy_trips(spark: SparkSession, changes_path: str) -> DataFrame:
