@@ -9,18 +9,27 @@ Spark job per iteration rather than one per campaign and iteration.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeprivacy.functions.bits import one_hot
 from routeprivacy.operators.histogram import HISTOGRAM_COLUMNS, report_histogram
 from routeprivacy.plans import em
 from routeprivacy.plans.evaluate import estimate_vs_truth, ranking, top_routes
-from routeprivacy.settings import FIRST_LARGE_CHANGE, FIXED, Estimation
+from routeprivacy.settings import FIRST_LARGE_CHANGE, FIXED, SMALL_GAIN, Estimation
 from routeprivacy.sources.campaigns import Campaign, campaign_settings, usable_campaigns
 from routeprivacy.sources.districts import load_domain
 from routeprivacy.sources.reports import campaign_reports, valid_reports
+from routeprivacy.sources.tables import bounded_broadcast
+
+# Iterate until the reports' likelihood stops improving, whatever a campaign's own limits.
+LIKELIHOOD = Estimation(threshold=1e-5, max_iterations=1000, stop=SMALL_GAIN)
 
 
 def campaign_histogram(reports: DataFrame, campaigns: DataFrame, campaign_id: int) -> DataFrame:
@@ -97,26 +106,136 @@ def uniform_prior(campaigns: DataFrame, districts: DataFrame, campaign_id: int)
     return route_grid(districts, d).withColumn("theta", F.lit(1.0 / (d * d)))
 
 
-def estimate_all(reports: DataFrame, campaigns: DataFrame, districts: DataFrame) -> DataFrame:
+def _usable_reports(reports: DataFrame, campaigns: DataFrame, districts: DataFrame, columns=HISTOGRAM_COLUMNS):
+    """Settings of the usable campaigns by id, and those campaigns' valid reports."""
+    usable = {c.campaign_id: c for c in usable_campaigns(campaigns, districts)}
+    mine = F.col("campaign_id").isin(list(usable) or [None])
+    return usable, valid_reports(reports.where(mine), campaigns.where(mine), columns)
+
+
+def estimate_all(
+    reports: DataFrame, campaigns: DataFrame, districts: DataFrame, estimation: Estimation | None = None
+) -> DataFrame:
     """(campaign_id, origin_start, origin_end, theta, iterations) for every usable campaign with reports.
 
     Campaigns failing their checks or without valid reports are left out; the
-    others are fitted together, each with its own settings.
+    others are fitted together, each with its own settings or with ``estimation``.
+    """
+    usable, valid = _usable_reports(reports, campaigns, districts)
+    return _estimates(valid, usable, estimation)
+
+
+def _estimates(valid: DataFrame, usable: dict[int, Campaign], estimation: Estimation | None) -> DataFrame:
+    problems = [_problem(c, estimation) for _, c in sorted(usable.items())]
+    fits = em.fit_many(report_histogram(valid, by_campaign=True), problems, key="campaign_id", skip_empty=True)
+    return em.theta_table(valid.sparkSession, list(fits.values()), key="campaign_id")
+
+
+def estimate_days(
+    reports: DataFrame, campaigns: DataFrame, districts: DataFrame, estimation: Estimation = LIKELIHOOD
+) -> DataFrame:
+    """(campaign_id, Day, origin_start, origin_end, reports, theta): every usable campaign's estimate per day.
+
+    Each day starts from the uniform distribution.  Reports without a Day take no part.
     """
     spark = reports.sparkSession
-    usable = {c.campaign_id: c for c in usable_campaigns(campaigns, districts)}
-    ids = list(usable) or [None]
-    hist = all_campaign_histogram(
-        reports.where(F.col("campaign_id").isin(ids)), campaigns.where(F.col("campaign_id").isin(ids))
-    )
+    usable, valid = _usable_reports(reports, campaigns, districts, (*HISTOGRAM_COLUMNS, "Day"))
+    hist = valid.where("Day IS NOT NULL").groupBy("campaign_id", "Day", "noise_start", "noise_end").agg(F.count("*").alias("count"))
     hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        with_reports = em.reports_per_key(hist, "campaign_id")
-        problems = [_problem(usable[k]) for k in sorted(with_reports) if k in usable]
-        fits = em.fit_many(hist, problems, key="campaign_id")
+        days = hist.groupBy("campaign_id", "Day").agg(F.sum("count").alias("reports")).orderBy("campaign_id", "Day").collect()
+        listed = spark.createDataFrame([(k, *r) for k, r in enumerate(days)], "part long, campaign_id long, Day int, reports long")
+        problems = [replace(_problem(usable[r["campaign_id"]], estimation), key=k) for k, r in enumerate(days)]
+        fits = em.fit_many(hist.join(listed.drop("reports"), ["campaign_id", "Day"]), problems, key="part")
     finally:
         hist.unpersist()
-    return em.theta_table(spark, list(fits.values()), key="campaign_id")
+    routes = em.theta_table(spark, list(fits.values()), key="part")
+    return routes.join(listed, "part").select("campaign_id", "Day", "origin_start", "origin_end", "reports", "theta")
+
+
+def estimate_beside_reported_trips(
+    reports: DataFrame,
+    campaigns: DataFrame,
+    districts: DataFrame,
+    reported_trips: DataFrame,
+    estimation: Estimation = LIKELIHOOD,
+) -> DataFrame:
+    """(campaign_id, origin_start, origin_end, origin_prob, noise_prob) from reports whose true trip is known.
+
+    Both shares rest on the same reports: those whose trip runs between two codes of the campaign's domain.
+    """
+    usable, valid = _usable_reports(reports, campaigns, districts)
+    sizes = campaigns.select("campaign_id", "domain_size")
+    ends = [districts.select(F.col("code").alias(c), F.col("position").alias(f"{c}_at")) for c in ("start", "end")]
+    placed = reported_trips.join(F.broadcast(ends[0]), "start").join(F.broadcast(ends[1]), "end")
+    known = (
+        valid.join(placed.select("report_id", "start_at", "end_at"), "report_id")
+        .join(bounded_broadcast(sizes), "campaign_id")
+        .where("start_at < domain_size AND end_at < domain_size")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        estimate = _estimates(known, usable, estimation).withColumnRenamed("theta", "noise_prob")
+        route = [one_hot(F.col(f"{c}_at"), F.col("domain_size")).alias(f"origin_{c}") for c in ("start", "end")]
+        counts = known.groupBy("campaign_id", *route).agg(F.count("*").alias("n"))
+        # At most one row per campaign and route.
+        counts = reports.sparkSession.createDataFrame(counts.collect(), counts.schema)
+    finally:
+        known.unpersist()
+    share = F.coalesce("n", F.lit(0)) / F.sum("n").over(Window.partitionBy("campaign_id"))
+    return estimate.join(counts, ["campaign_id", "origin_start", "origin_end"], "left").select(
+        "campaign_id", "origin_start", "origin_end", share.alias("origin_prob"), "noise_prob"
+    )
+
+
+def _ones_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per campaign, in how many reports a start bit and an end bit are both 1; cell 0 of each side is always 1."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        ids = batch.column("campaign_id").to_numpy()
+        for key in np.unique(ids):
+            rows = batch.filter(pa.array(ids == key))
+            sides = []
+            for name in ("noise_start", "noise_end"):
+                text = "".join("1" + bits for bits in rows.column(name).to_pylist())
+                sides.append((np.frombuffer(text.encode(), dtype=np.uint8).reshape(rows.num_rows, -1) == 49).astype(float))
+            found = (sides[0] * rows.column("count").to_numpy()[:, None]).T @ sides[1]
+            sums[key] = sums.get(key, 0) + found
+    if sums:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sums)), pa.array([s.ravel() for s in sums.values()], pa.list_(pa.float64()))], ["campaign_id", "ones"]
+        )
+
+
+def unbiased_estimates(reports: DataFrame, campaigns: DataFrame, districts: DataFrame) -> DataFrame:
+    """(campaign_id, origin_start, origin_end, share, std_error) in closed form, for every usable campaign with reports.
+
+    With bits y and z, (y - q)(z - q) / (p - q)^2 averages to a route's true share.  It has
+    four possible values, so counts of bits that are 1 together give its mean and deviation.
+    """
+    usable, valid = _usable_reports(reports, campaigns, districts)
+    parts = report_histogram(valid, by_campaign=True).mapInArrow(_ones_together, "campaign_id long, ones array<double>")
+    cells = parts.select("campaign_id", F.posexplode("ones").alias("cell", "n")).groupBy("campaign_id", "cell").agg(F.sum("n").alias("n"))
+    tables: dict[int, np.ndarray] = {}
+    for r in cells.collect():  # (D + 1)^2 numbers per campaign
+        size = usable[r["campaign_id"]].domain_size + 1
+        tables.setdefault(r["campaign_id"], np.zeros(size * size))[r["cell"]] = r["n"]
+    rows = []
+    for key, flat in sorted(tables.items()):
+        c = usable[key]
+        p, q, d = c.noise.p, c.noise.flip, c.domain_size
+        table = flat.reshape(d + 1, d + 1)
+        total, both, start, end = table[0, 0], table[1:, 1:], table[1:, :1], table[:1, 1:]
+        counts = np.stack([both, start - both, end - both, total - start - end + both])
+        values = np.array([(1 - q) ** 2, -q * (1 - q), -q * (1 - q), q * q])[:, None, None] / (p - q) ** 2
+        mean = (counts * values).sum(axis=0) / total
+        spread = (counts * (values - mean) ** 2).sum(axis=0)
+        for i, j in np.ndindex(d, d):
+            error = float(np.sqrt(spread[i, j] / (total - 1) / total)) if total > 1 else None
+            rows.append((key, i, j, d, float(mean[i, j]), error))
+    table = reports.sparkSession.createDataFrame(rows, "campaign_id long, i int, j int, d int, share double, std_error double")
+    route = [one_hot(F.col(c), F.col("d")).alias(name) for c, name in (("i", "origin_start"), ("j", "origin_end"))]
+    return table.select("campaign_id", *route, "share", "std_error")
 
 
 def write_estimates(estimates: DataFrame, path: str) -> None:

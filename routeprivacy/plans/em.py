@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routeprivacy.functions.bits import one_hot
-from routeprivacy.settings import CONVERGED, FIRST_LARGE_CHANGE, FIXED, Estimation, Noise, SettingsError
+from routeprivacy.settings import CONVERGED, FIRST_LARGE_CHANGE, FIXED, SMALL_GAIN, Estimation, Noise, SettingsError
 
 
 class EstimationError(ValueError):
@@ -238,11 +238,12 @@ def fit_many(
     key: str | None = None,
     track_likelihood: bool = False,
     state: StateStore | None = None,
+    skip_empty: bool = False,
 ) -> dict[int, Fit]:
     """Fit every problem over ``histogram`` (noise_start, noise_end, count[, key]) in shared scans.
 
     Rows whose key has no problem are ignored.  A problem without reports
-    raises :class:`EstimationError`; use :func:`reports_per_key` first to skip them.
+    raises :class:`EstimationError`, or is left out with ``skip_empty``.
     """
     if not problems:
         return {}
@@ -264,6 +265,8 @@ def fit_many(
         counted = hist.groupBy("_key").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("rows")).collect()
         totals = {r["_key"]: r["n"] for r in counted}
         rows = sum(r["rows"] for r in counted)
+        if skip_empty:
+            by_key = {k: pr for k, pr in by_key.items() if totals.get(k)}
         partitions = min(hist.rdd.getNumPartitions(), max(1, math.ceil(rows / ROWS_PER_TASK)))
         hist = hist.coalesce(partitions)
         thetas, supports, deltas, lls, done, last = {}, {}, {}, {}, {}, {}
@@ -290,10 +293,14 @@ def fit_many(
             still = []
             for k in active:
                 pr = by_key[k]
+                lls[k].append(ll[k])
+                # A pass tells the likelihood that the iteration before it reached.
+                if pr.estimation.stop == SMALL_GAIN and len(lls[k]) > 1:
+                    if (lls[k][-1] - lls[k][-2]) / totals[k] < pr.estimation.threshold:
+                        continue
                 new = thetas[k] * sums[k] / totals[k]
                 new = np.where(supports[k], new, 0.0)
                 delta = float(np.max(np.abs(new - thetas[k])[supports[k]])) if supports[k].any() else 0.0
-                lls[k].append(ll[k])
                 thetas[k] = new
                 done[k] += 1
                 deltas[k].append(delta)
@@ -305,7 +312,8 @@ def fit_many(
         if track_likelihood:
             _, ll = _pass(hist, by_key, thetas, list(by_key))
             for k in by_key:
-                lls[k].append(ll[k])
+                if len(lls[k]) == len(deltas[k]):
+                    lls[k].append(ll[k])
         return {
             k: Fit(
                 key=k,
@@ -363,15 +371,6 @@ def support_mask(routes: DataFrame, size: int) -> np.ndarray:
     return mask
 
 
-def reports_per_key(histogram: DataFrame, key: str) -> dict[int, float]:
-    """Report totals per key, to skip keys without reports."""
-    return {
-        int(r[key]): r["n"]
-        for r in histogram.groupBy(key).agg(F.sum("count").alias("n")).collect()
-        if r["n"]
-    }
-
-
 __all__ = [
     "CONVERGED",
     "EstimationError",
@@ -382,7 +381,6 @@ __all__ = [
     "StateStore",
     "fit",
     "fit_many",
-    "reports_per_key",
     "support_mask",
     "theta_table",
 ]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from routeprivacy.operators.privacy import noisy_trip_rows, privatise, trip_report_histogram
 from routeprivacy.operators.routes import route_distribution
-from routeprivacy.operators.trips import TRIP_COLUMNS, expand, weighted_trips
+from routeprivacy.operators.trips import TRIP_COLUMNS, expand, linked_slots, visit_slots, weighted_trips
 from routeprivacy.plans import em
 from routeprivacy.plans.evaluate import estimate_error, estimate_vs_truth
 from routeprivacy.settings import Estimation, Noise
@@ -101,18 +101,18 @@ def domain_size_sweep(
     """(D, trips, iterations, total_variation) per domain size.
 
     The sizes' histograms are fitted together, sharing each iteration's scan.
-    Each size reads the visit log with its own code filter pushed to the scan
-    rather than caching the whole log.
+    The visit log is read once, into the slots of the largest size; every other size
+    keeps those of its own codes.
     """
     noise.check()
     spark = raw_visits.sparkSession
-    typed = typed_visits(raw_visits)
+    slots = visit_slots(typed_visits(raw_visits), load_domain(districts, max(sizes))).persist(StorageLevel.MEMORY_AND_DISK)
     studies: dict[int, Study] = {}
     try:
         hists, problems = [], []
         for d in sizes:
             domain = load_domain(districts, d)
-            trips = weighted_trips(typed, domain).persist(StorageLevel.MEMORY_AND_DISK)
+            trips = linked_slots(slots.where(domain.contains(F.col("Dest")))).persist(StorageLevel.MEMORY_AND_DISK)
             studies[d] = Study(domain, trips)
             hists.append(trip_report_histogram(privatise(trips, domain, noise)).withColumn("D", F.lit(d)))
             problems.append(em.Problem(key=d, size=domain.size, noise=noise, estimation=estimation))
@@ -131,6 +131,7 @@ def domain_size_sweep(
     finally:
         for st in studies.values():
             st.release()
+        slots.unpersist()
 
 
 def epsilon_sweep(
@@ -179,25 +180,21 @@ def epsilon_sweep(
 def late_visit_impact(raw_visits: DataFrame, districts: DataFrame, size: int, cutoff) -> DataFrame:
     """Trips whose multiplicity differs between the visits logged by ``cutoff`` and all visits.
 
-    Both trip sets stay weighted; the comparison is a full outer join on the
-    five trip columns, so no trip is expanded.
+    The log is read once: slots carry how many of their visits were logged in time,
+    and both states of the log are linked side by side.
     """
     domain = load_domain(districts, size)
-    typed = typed_visits(raw_visits)
-    early_visits = typed.where(F.col("logged_at") <= F.lit(cutoff).cast("timestamp"))
-
-    def counted(visits: DataFrame, name: str) -> DataFrame:
-        return weighted_trips(visits, domain).groupBy(*TRIP_COLUMNS).agg(F.sum("weight").alias(name))
-
-    early = counted(early_visits, "early_count")
-    final = counted(typed, "final_count")
-    return (
-        early.alias("e")
-        .join(final.alias("f"), [F.col(f"e.{c}") == F.col(f"f.{c}") for c in TRIP_COLUMNS], "full")
-        .select(
-            *[F.coalesce(F.col(f"e.{c}"), F.col(f"f.{c}")).alias(c) for c in TRIP_COLUMNS],
-            F.coalesce(F.col("early_count"), F.lit(0)).cast("long").alias("early_count"),
-            F.coalesce(F.col("final_count"), F.lit(0)).cast("long").alias("final_count"),
-        )
-        .where(F.col("early_count") != F.col("final_count"))
+    in_time = F.col("logged_at") <= F.lit(cutoff).cast("timestamp")
+    slots = (
+        typed_visits(raw_visits)
+        .where(domain.contains(F.col("Dest")) & F.col("T_Link_ID").isNotNull())
+        .groupBy("T_Link_ID", "Day", "Time", "Dest")
+        .agg(F.count_if(in_time).alias("early"), F.count(F.lit(1)).alias("final"))
     )
+    states = F.array(*(F.struct(F.lit(name).alias("state"), F.col(name).alias("n")) for name in ("early", "final")))
+    both = slots.select("T_Link_ID", "Day", "Time", "Dest", F.inline(states)).where("n > 0")
+    counts = [
+        F.coalesce(F.sum(F.when(F.col("state") == name, F.col("weight"))), F.lit(0).cast("long")).alias(f"{name}_count")
+        for name in ("early", "final")
+    ]
+    return linked_slots(both, apart=("state",)).groupBy(*TRIP_COLUMNS).agg(*counts).where("early_count <> final_count")

@@ -106,6 +106,12 @@ def trip_extraction(spark: SparkSession, folder: str, size: int = TRIP_D) -> Dat
     return trip_rows(visit_src.typed_visits(raw), domain)
 
 
+def gap_limited_trip_extraction(spark: SparkSession, folder: str, size: int = TRIP_D, max_gap: int = 4) -> DataFrame:
+    """Trips whose two visits lie at most ``max_gap`` half hours apart."""
+    raw, districts = _visits(spark, folder)
+    return trip_rows(visit_src.typed_visits(raw), district_src.load_domain(districts, size), max_gap)
+
+
 def one_hot_trips(spark: SparkSession, folder: str, size: int = TRIP_D) -> DataFrame:
     """Trips with origin_start and origin_end."""
     raw, districts = _visits(spark, folder)
@@ -361,6 +367,22 @@ def route_posterior(spark: SparkSession, folder: str, campaign_id: int = SMALL_C
     return lik_ops.route_posterior(lik_ops.likelihood_table(pairs, c.domain_size, c.noise.check()))
 
 
+def taxi_privacy_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """How much privacy each taxi gave up over all its reports."""
+    return hist_ops.taxi_privacy_spend(*_reports(spark, folder))
+
+
+def fitted_route_posterior(spark: SparkSession, folder: str, campaign_id: int = SMALL_CAMPAIGN) -> DataFrame:
+    """Posterior of every observed route for each distinct report pair, under the campaign's fitted distribution."""
+    reports, campaigns = _reports(spark, folder)
+    c = campaign_src.campaign_settings(campaigns, campaign_id)
+    pairs = hist_ops.distinct_pairs(
+        report_src.campaign_reports(reports, campaigns, campaign_id, hist_ops.HISTOGRAM_COLUMNS)
+    )
+    theta = em_observed_support(spark, folder, campaign_id)
+    return lik_ops.route_posterior(lik_ops.likelihood_table(pairs, c.domain_size, c.noise.check()), theta)
+
+
 # ---------------------------------------------------------------- estimation from reports
 
 
@@ -475,3 +497,26 @@ def campaign_top_routes(spark: SparkSession, folder: str, k: int = 5) -> DataFra
     """The k most probable routes of every usable campaign."""
     reports, campaigns, districts = _tables(spark, folder, "location_reports", "campaigns", "districts")
     return camp.top_routes_all(camp.estimate_all(reports, campaigns, districts), districts, k)
+
+
+def campaign_likelihood_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates of every usable campaign, iterated until the reports' likelihood stops improving."""
+    return camp.estimate_all(*_tables(spark, folder, "location_reports", "campaigns", "districts"), camp.LIKELIHOOD)
+
+
+def campaign_day_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable campaign's estimate per day of the week."""
+    return camp.estimate_days(*_tables(spark, folder, "location_reports", "campaigns", "districts"))
+
+
+def campaign_estimate_vs_reported_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's estimate beside the trips behind its reports, written as a result table and read back."""
+    tables = _tables(spark, folder, "location_reports", "campaigns", "districts", "reported_trips")
+    out = work_folder(spark, "campaign_estimate_vs_reported_trips", folder)
+    stage.write_stage(camp.estimate_beside_reported_trips(*tables), out)
+    return spark.read.parquet(out)
+
+
+def unbiased_route_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every route's share in closed form with its standard error."""
+    return camp.unbiased_estimates(*_tables(spark, folder, "location_reports", "campaigns", "districts"))

@@ -10,11 +10,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-# The three stop rules of an estimation run.
+# The stop rules of an estimation run.
 CONVERGED = "converged"  # stop after the first iteration whose change is below the threshold
 FIRST_LARGE_CHANGE = "first_large_change"  # stop after the first change at or above the threshold
 FIXED = "fixed"  # run exactly max_iterations iterations
-STOP_RULES = (CONVERGED, FIRST_LARGE_CHANGE, FIXED)
+SMALL_GAIN = "small_gain"  # stop after the first iteration that raises the log-likelihood per report by less than the threshold
+STOP_RULES = (CONVERGED, FIRST_LARGE_CHANGE, FIXED, SMALL_GAIN)
 
 # |p - q| below this means reports carry no information.
 SAME_PROBABILITY = 1e-9
