@@ -19,7 +19,12 @@ from routeprivacy.sources.tables import work_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END = 1
-SIGN_AFTER_LETTER = r"(\p{L})([!-/:-@\[-`{-~])"
+# Letters whose normal form in lower case ends in a combining mark, which a following sign joins.
+ENDS_IN_MARK = (
+    r"\x{130}\x{958}-\x{95F}\x{9DC}-\x{9DF}\x{A33}\x{A36}\x{A59}-\x{A5B}\x{A5E}\x{B5C}-\x{B5D}\x{F43}\x{F4D}\x{F52}\x{F57}\x{F5C}\x{F69}"
+    r"\x{FB1D}-\x{FB1F}\x{FB2A}-\x{FB4E}"
+)
+SIGN_AFTER_LETTER = rf"([^\P{{L}}{ENDS_IN_MARK}])([!-/:-@\[-`{{-~])"
 SCHEMA = "doc_id long, part int, before long, n_tokens long, ids array<int>"
 # Small pages and row groups let a reader skip to single documents; ids repeat, so a dictionary packs them.
 LAYOUT = {
@@ -64,8 +69,8 @@ def encode_texts(texts: pa.Array, memory: PieceMemory, end: int) -> tuple[np.nda
     """Ids of all rows, each closed by ``end``, and how many each row has.
 
     The tokenizer drops white space, and never joins what white space parts or a
-    letter and the sign after it.  So a text's ids are those of its
-    pieces between such places in turn.
+    letter and the sign after it, unless the letter's normal form ends in a mark.
+    So a text's ids are those of its pieces between such places in turn.
     """
     filled = texts.cast(pa.large_string()).fill_null("")
     split = pc.ascii_split_whitespace(pc.replace_substring_regex(filled, SIGN_AFTER_LETTER, r"\1 \2"))

@@ -3,16 +3,19 @@
 import hashlib
 import os
 import random
+import sys
+import unicodedata
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from routeprivacy.llm.byte_pairs import RANKS, SPLIT, PrefixEncoder, load_ranks, round_trip
 from routeprivacy.llm.chat import ChatTemplate, Marks, chat_digests
-from routeprivacy.llm.token_files import TOKENIZER, token_checksums
+from routeprivacy.llm.token_files import TOKENIZER, _encoder, encode_texts, token_checksums
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +57,17 @@ def test_token_files_hold_all_ids_in_order(documents, texts):
         start += len(ids)
 
 
+def test_signs_after_any_letter_match_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    letters = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] == "L"]
+    texts = ["KİTABEVİ. yeni", *(f"a{c}.b" for c in letters)]
+    ids, counts = encode_texts(pa.array(texts), _encoder(path), 1)
+    expected = [[*e.ids, 1] for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert counts.tolist() == [len(e) for e in expected]
+    assert ids.tolist() == [i for e in expected for i in e]
+
+
 def test_chats_come_back_from_their_text(spark):
     # Made-up turns; some imitate the template's own marks.
     turns = [
