@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeprivacy.llm.columns import bind, running, saved, text_of
+from routeprivacy.llm.columns import bind, running, text_of
 
 
 @dataclass(frozen=True)
@@ -83,38 +83,52 @@ def _spans(text: Column, kind: SecretKind, rank: int) -> Column:
     return bind(found, lambda m: F.when(F.size(m) > 0, places(m)).otherwise(none))
 
 
-def _linked(spans: DataFrame, scope: int) -> DataFrame:
-    """The weak spans that have complementary parts within ``scope`` characters of their start.
+def _linked(spans: Column, scope: int) -> Column:
+    """Of the sorted ``spans``, the strong ones, and the weak ones with complementary parts near.
 
     An identifier needs a secret, a secret needs an identifier, and an endpoint
-    needs both.  Spans meet by text and by cell of ``scope`` characters, so a pair
-    is only compared where it can lie in scope.
+    needs both.  Near means that at most ``scope`` characters lie between two spans,
+    however long they are.
     """
-    parts = F.array(*(F.lit(k.part) for k in KINDS))
-    weak = F.array(*(F.lit(i) for i, k in enumerate(KINDS) if k.weak))
-    typed = spans.select("row", "s", F.get(parts, F.col("s.rank")).alias("part")).withColumn(
-        "cell", F.floor(F.col("s.start") / scope)
-    )
-    candidates = typed.where(F.array_contains(weak, F.col("s.rank")))
-    near = typed.select(
-        F.col("row").alias("near_row"),
-        F.col("s.start").alias("near_start"),
-        F.col("part").alias("near_part"),
-        F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)).alias("near_cell"),
-    )
 
-    def beside(df: DataFrame, part: str) -> DataFrame:
-        fits = (
-            (F.col("row") == F.col("near_row"))
-            & (F.col("cell") == F.col("near_cell"))
-            & (F.abs(F.col("s.start") - F.col("near_start")) <= scope)
+    def beside(part: str) -> Column:
+        """Per span, whether one of ``part`` is near: the one before that ends last, or the next to start."""
+        ranks = [i for i, k in enumerate(KINDS) if k.part == part]
+
+        def places(side: str) -> Column:
+            return F.transform(spans, lambda s: F.when(s["rank"].isin(ranks), s[side]))
+
+        ends = running(places("end"), F.greatest)
+        starts = F.reverse(running(F.reverse(places("start")), F.least))
+        return F.transform(
+            F.arrays_zip(spans.alias("s"), ends.alias("end"), starts.alias("start")),
+            lambda p: F.coalesce((p["s"]["start"] - p["end"] <= scope) | (p["start"] - p["s"]["end"] <= scope), F.lit(False)),
         )
-        return df.join(near.where(F.col("near_part") == part), fits, "left_semi")
 
-    pairs = beside(candidates.where("part = 'identifier'"), "secret").unionByName(
-        beside(candidates.where("part = 'secret'"), "identifier")
-    )
-    return pairs.unionByName(beside(beside(candidates.where("part = 'endpoint'"), "secret"), "identifier"))
+    def kept(near: Column) -> Column:
+        def fits(s: Column, i: Column) -> Column:
+            part = F.get(F.array(*(F.lit(k.part) for k in KINDS)), s["rank"])
+            secret = (part == "secret") | F.get(near["secret"], i)
+            identifier = (part == "identifier") | F.get(near["identifier"], i)
+            return (s["rank"] < len(STRONG)) | (secret & identifier)
+
+        return F.filter(spans, fits)
+
+    return bind(F.struct(*(beside(part).alias(part) for part in ("secret", "identifier"))), kept)
+
+
+def _places(text: Column, scope: int) -> Column:
+    """All finds in ``text`` that count, sorted."""
+
+    def chosen(found: Column) -> Column:
+        several = F.exists(found, lambda s: s["rank"] >= len(STRONG)) & (F.size(found) > 1)
+        return F.when(several, _linked(found, scope)).otherwise(_strong(found))
+
+    return bind(F.sort_array(F.concat(*(_spans(text, k, i) for i, k in enumerate(KINDS)))), chosen)
+
+
+def _strong(spans: Column) -> Column:
+    return F.filter(spans, lambda s: s["rank"] < len(STRONG))
 
 
 def find_secrets(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
@@ -125,23 +139,8 @@ def find_secrets(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
     Null text counts as empty.  Every input row gives one output row, repeated rows
     and null ids included; an empty table gives none.
     """
-    text = F.col("text")
-    found = saved(
-        documents.select("doc_id", text_of("text").alias("text")).select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            F.concat(*(_spans(text, k, i) for i, k in enumerate(KINDS))).alias("found"),
-        ),
-        "secret_spans",
-    )
-    strong = F.sort_array(F.filter("found", lambda s: s["rank"] < len(STRONG)))
-    several = found.where(F.exists("found", lambda s: s["rank"] >= len(STRONG)) & (F.size("found") > 1))
-    linked = _linked(several.select("row", F.explode("found").alias("s")), scope)
-    added = linked.groupBy("row").agg(F.collect_set("s").alias("added"))
-    none = F.array().cast("array<struct<start:bigint,rank:int,end:bigint>>")
-    return found.join(added, "row", "left").select(
-        "doc_id", strong.alias("base"), F.sort_array(F.concat(strong, F.coalesce("added", none))).alias("spans")
-    )
+    found = documents.select("doc_id", text_of("text").alias("text")).select("doc_id", _places(F.col("text"), scope).alias("spans"))
+    return found.select("doc_id", _strong(F.col("spans")).alias("base"), "spans")
 
 
 def span_text(spans: Column) -> Column:

@@ -50,6 +50,17 @@ def test_masked_text_has_no_secrets_left(spark):
     assert find_secrets(masked).where("size(base) > 0").count() == 0
 
 
+def test_parts_are_linked_by_the_gap_between_them(spark):
+    # Made up for this test; the long values stand for keys of real length.
+    long = "private_key=" + "Zq+" * 533
+    texts = [f"{long} client_id=robot", f"{long}{' ' * 300}client_id=robot", f"{long}{' ' * 301}client_id=robot", f"client_id=robot {long}",
+             f"user=maria at https://db.internal/x {long}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {k: [s.split(":")[0] for s in r["spans"].split(",")] for k, r in by_id(secret_spans(docs)).items()}
+    assert got == {0: ["phrase", "login"], 1: ["phrase", "login"], 2: [""], 3: ["login", "phrase"], 4: ["login", "address", "phrase"]}
+    assert by_id(mask_secrets(docs))[0]["text"] == "[phrase] [login]"
+
+
 def test_quality_counts_match_plain_python(documents, texts):
     rows = judge_quality(documents).collect()
     assert len(rows) == documents.count()
