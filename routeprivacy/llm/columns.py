@@ -58,3 +58,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     schema = df.schema
     df.write.parquet(folder)
     return spark.read.schema(schema).parquet(folder)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """(row, document): every row of ``df`` as a struct with a number of its own, written once so that it never changes."""
+    return saved(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), name)

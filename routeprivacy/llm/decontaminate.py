@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeprivacy.llm.columns import PLAIN_GAP, ascii_lower, bind, saved, text_of, words
+from routeprivacy.llm.columns import PLAIN_GAP, ascii_lower, bind, numbered, saved, text_of, words
 
 WINDOW = 13
 # Words in a shingle; items with fewer words use all they have.
@@ -201,6 +201,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` with all columns, without the contaminated ones; null ids stay."""
-    bad = contamination(documents, benchmark).where("contaminated").select(F.col("doc_id").alias("bad_id"))
-    return documents.join(bad, documents["doc_id"] == bad["bad_id"], "left_anti")
+    """``documents`` with all columns, without the contaminated ones; every row is judged by its own text."""
+    rows = numbered(documents, "benchmark_readers")
+    hits = contamination(rows.select(F.col("row").alias("doc_id"), "document.text"), benchmark)
+    bad = hits.where("contaminated").select(F.col("doc_id").alias("row"))
+    return rows.join(bad, "row", "left_anti").select("document.*")

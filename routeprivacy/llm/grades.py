@@ -73,6 +73,10 @@ class OrdinalModel:
         """Per score, the chance of reaching each grade above the lowest."""
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - scores[:, None], -60, 60)))
 
+    def tails_of(self, texts: pa.Array) -> np.ndarray:
+        """Per text, the chance of reaching each grade above the lowest."""
+        return self.tails(np.array([self.weights[x].sum() for x in text_features(texts)], dtype=float))
+
 
 def telling_features(features: list[np.ndarray], grades: np.ndarray) -> np.ndarray:
     """Which hashed features occur clearly more or less often in one grade than in the others."""
@@ -171,8 +175,7 @@ def grade_texts(documents: DataFrame, model: OrdinalModel | None) -> DataFrame:
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = OrdinalModel(*shared.value)
         for batch in batches:
-            scores = np.array([own.weights[x].sum() for x in text_features(batch.column("text"))], dtype=float)
-            tails = own.tails(scores)
+            tails = own.tails_of(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(tails.sum(axis=1)), pa.array(tails[:, -1]), pa.array(tails[:, -1] >= LEAST_CHANCE)],
                 ["doc_id", "expected_grade", "top_chance", "kept"],
@@ -189,7 +192,15 @@ def ratings_of(labels: DataFrame) -> DataFrame:
 
 
 def keep_sound(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` with all columns, without those the classifier rejects; null ids stay."""
+    """``documents`` with all columns, without those the classifier rejects; every row is judged by its own text."""
     model = train_grades(rated_texts(documents, ratings_of(labels)))
-    bad = grade_texts(documents, model).where("NOT kept").select(F.col("doc_id").alias("bad_id")).distinct()
-    return documents.join(bad, documents["doc_id"] == bad["bad_id"], "left_anti")
+    if model is None:
+        return documents
+    shared = documents.sparkSession.sparkContext.broadcast((model.weights.astype(np.float32), model.thresholds))
+
+    def sound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = OrdinalModel(*shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array(own.tails_of(batch.column("text"))[:, -1] >= LEAST_CHANCE))
+
+    return documents.mapInArrow(sound, documents.schema)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeprivacy.llm.columns import saved
+from routeprivacy.llm.columns import numbered, saved
 from routeprivacy.llm.components import connected
 from routeprivacy.llm.word_arrays import SPACES, mixed, shingle_hashes, text_chunks, word_hashes
 from routeprivacy.sources.tables import bounded_broadcast
@@ -263,6 +263,13 @@ def near_copies(documents: DataFrame, like: Similarity = Similarity()) -> DataFr
 
 
 def keep_one_each(documents: DataFrame, like: Similarity = Similarity()) -> DataFrame:
-    """``documents`` with all columns, one document of every component; null ids stay."""
-    extra = near_copies(documents, like).where("component_id <> doc_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return documents.join(extra, documents["doc_id"] == extra["copy_id"], "left_anti")
+    """``documents`` with all columns, one row of every component: the one with the smallest doc_id, null ids last.
+
+    Rows are compared by their own texts, so repeated rows are copies of each other.
+    """
+    rows = numbered(documents, "copy_rows")
+    groups = near_copies(rows.select(F.col("row").alias("doc_id"), "document.text"), like)
+    placed = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "document.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = placed.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")

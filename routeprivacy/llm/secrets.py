@@ -185,24 +185,14 @@ def masked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, bind(spans, cut)).otherwise(text)
 
 
-def mask_secrets(documents: DataFrame) -> DataFrame:
+def mask_secrets(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
     """``documents`` with all columns, every found secret masked in ``text`` and ``n_chars`` counted anew.
 
-    Documents without finds stay exactly as they are, null text included.
+    Every row is masked by the finds in its own text.  Documents without finds stay
+    exactly as they are, null text included.
     """
-    finds = (
-        find_secrets(documents)
-        .where(F.size("spans") > 0)
-        .groupBy(F.col("doc_id").alias("found_in"))
-        .agg(F.min("spans").alias("secret_places"))
-    )
-    joined = documents.join(finds, documents["doc_id"] == finds["found_in"], "left")
-    text = F.when(F.col("secret_places").isNotNull(), masked(documents["text"], F.col("secret_places"))).otherwise(
-        documents["text"]
-    )
-    made = {"text": text}
-    if "n_chars" in documents.columns:
-        made["n_chars"] = F.when(F.col("secret_places").isNotNull(), F.length(text).cast("long")).otherwise(
-            documents["n_chars"]
-        )
-    return joined.select(*(made[c].alias(c) if c in made else documents[c] for c in documents.columns))
+    text, document = F.col("document.text"), F.col("document")
+    found = documents.select(F.struct("*").alias("document"), _places(text_of("text"), scope).alias("places"))
+    new = found.select("document", F.when(F.size("places") > 0, masked(text, F.col("places"))).alias("masked"))
+    made = {"text": F.coalesce("masked", text), "n_chars": F.coalesce(F.length("masked").cast("long"), document["n_chars"])}
+    return new.select(*(made.get(c, document[c]).alias(c) for c in documents.columns))

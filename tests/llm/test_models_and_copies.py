@@ -46,6 +46,14 @@ def test_near_copies_match_all_pairs(documents, texts, like):
     assert kept == {d for d in expected if expected[d] == d}
 
 
+def test_one_row_stays_of_repeated_and_unnamed_copies(spark, texts):
+    a, b, c = texts[4], texts[5], texts[6]
+    rows = [(None, a), (7, a), (7, a), (9, a), (7, b), (None, c), (None, c), (None, None), (3, "")]
+    kept = keep_one_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    expected = [(7, a), (7, b), (None, c), (None, None), (3, "")]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, expected))
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(1)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200), (210, 205), (205, 210)]
@@ -75,6 +83,9 @@ def test_grades_on_held_out_texts(spark):
     right = sum(r["kept"] == (r["doc_id"] % 3 == 2) for r in held_out)
     assert right >= 0.95 * len(held_out) and graded.count() == docs.count()
     assert keep_sound(docs, labels.limit(0)).count() == docs.count()
+    unnamed = docs.selectExpr("CAST(NULL AS long) doc_id", "text", "doc_id k").where("k < 700")
+    kept = [r["k"] % 3 == 2 for r in keep_sound(docs.selectExpr("doc_id", "text", "doc_id k").unionByName(unnamed), labels).collect() if r["doc_id"] is None and r["k"] is not None]
+    assert sum(kept) >= 0.95 * len(kept) and 200 <= len(kept) <= 260
 
 
 def test_url_rules_and_model(spark):

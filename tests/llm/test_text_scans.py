@@ -61,6 +61,21 @@ def test_parts_are_linked_by_the_gap_between_them(spark):
     assert by_id(mask_secrets(docs))[0]["text"] == "[phrase] [login]"
 
 
+def test_every_row_is_masked_by_its_own_finds(spark):
+    # Made up for this test; none of these opens anything.
+    rows = [(None, SECRETS[1]), (1, SECRETS[1]), (1, f"later {SECRETS[1]}"), (1, SECRETS[1])]
+    masked = mask_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    plain = "é [assign]' and [access] then [hex]"
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in masked.collect()) == [(0, plain), (1, f"later {plain}"), (1, plain), (1, plain)]
+
+
+def test_every_row_is_checked_against_the_benchmark(spark, texts):
+    rows = [(None, texts[3]), (1, texts[3]), (1, "nothing of it"), (None, "nor here")]
+    benchmark = spark.createDataFrame([(1, texts[3])], "item_id long, text string")
+    kept = drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {tuple(r) for r in kept.collect()} == set(rows[2:])
+
+
 def test_quality_counts_match_plain_python(documents, texts):
     rows = judge_quality(documents).collect()
     assert len(rows) == documents.count()
