@@ -1,7 +1,7 @@
 """Signatures of licence notices: what each looks like in a text, from the surest to the vaguest.
 
 A signature is a label, a priority (lower wins), a keyword that any match
-contains, a pattern over lower-case text, and how sure a match is.
+contains, a pattern over lower-case text with single blanks, and how sure a match is.
 """
 
 from __future__ import annotations

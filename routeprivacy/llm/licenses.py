@@ -15,6 +15,8 @@ from routeprivacy.llm.word_arrays import PLAIN, text_chunks, word_bounds
 
 PHRASES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+# White space as str.split knows it, for Arrow's patterns.
+BLANKS = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}]+"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SCHEMA = (
     "doc_id {kind}, n_words long, n_base long, first_word long, last_word long, "
@@ -35,11 +37,13 @@ def phrase_places(words: list[str]) -> list[tuple[int, str]]:
 
 
 def detections(text: str, rules: tuple[Signature, ...]) -> list[tuple[int, int, Signature]]:
-    """What the ordered ``rules`` find in lower-case ``text``.
+    """What the ordered ``rules`` find in lower-case ``text``, with every run of white space as one blank.
 
+    So names and sentences are found across line breaks and in centred titles.
     A find that lies inside one of a surer or equally sure rule is dropped, so
     each notice keeps its most telling label.
     """
+    text = " ".join(text.split())
     kept: list[tuple[int, int, Signature]] = []
     known: dict[str, bool] = {}
     for rule in rules:
@@ -63,7 +67,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = signatures()
-        keywords = "|".join(sorted({re.escape(r.keyword) for r in rules} | {"license"}))
+        keywords = "|".join(sorted({BLANKS.join(map(re.escape, r.keyword.split())) for r in rules} | {"license"}))
         for batch in batches:
             texts = batch.column("text")
             n_words = np.concatenate(

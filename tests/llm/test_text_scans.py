@@ -132,3 +132,18 @@ def test_license_phrases_and_labels(spark):
     assert got[2]["n_base"] == got[3]["n_words"] == got[4]["n_words"] == 0 and got[2]["labels"] == ""
     assert got[5]["base_labels"] == "gpl" and got[6]["labels"] == "cc-by-nc-4.0"
     assert all(0 <= r["score"] <= 1 for r in got.values())
+
+
+def test_license_names_and_sentences_across_lines(spark):
+    wide = "\n" + " " * 23
+    texts = {
+        f"GNU GENERAL PUBLIC LICENSE{wide}Version 3, 29 June 2007": "gpl-3.0",
+        f"GNU LESSER GENERAL PUBLIC LICENSE{wide}Version 3, 29 June 2007": "lgpl-3.0",
+        f"Apache License{wide}Version 2.0, January 2004": "apache-2.0",
+        "under the Mozilla Public\nLicense": "mpl-2.0",
+        "Permission is hereby\ngranted, free of charge, to any person obtaining a copy": "mit",
+        "released to the public\u00a0\n domain": "public-domain",
+    }
+    got = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert all(label in got[k]["labels"].split(",") for k, label in enumerate(texts.values()))
+    assert "lgpl-2.1" not in got[1]["labels"]
