@@ -12,7 +12,8 @@ from routeprivacy.llm.near_copies import Similarity, near_copies
 from routeprivacy.llm.quality_rules import judge_quality
 from routeprivacy.llm.secrets import secret_spans
 from routeprivacy.llm.token_files import token_checksums
-from routeprivacy.llm.url_filter import filter_urls, labelled_addresses
+from routeprivacy.llm.url_filter import filter_urls
+from routeprivacy.llm.url_labels import hand_labelled
 from routeprivacy.sources.tables import read_table
 
 
@@ -44,9 +45,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether every page's address is allowed; the model learns from addresses that rules decide."""
-    pages = read_table(spark, folder, "pages")
-    return filter_urls(pages, labelled_addresses(pages))
+    """Whether every page's address is allowed; the model learns from addresses labelled by hand."""
+    return filter_urls(read_table(spark, folder, "pages"), hand_labelled(spark))
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:

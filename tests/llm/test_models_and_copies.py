@@ -3,11 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from routeprivacy.llm.components import connected
 from routeprivacy.llm.grades import grade_texts, keep_sound, rated_texts, ratings_of, train_grades
 from routeprivacy.llm.near_copies import Similarity, keep_one_each, near_copies
 from routeprivacy.llm.url_filter import filter_urls, labelled_addresses
+from routeprivacy.llm.url_labels import hand_labelled
 from tests.llm.texts import LOWER
 
 
@@ -100,3 +102,17 @@ def test_url_rules_and_model(spark):
     assert got[0]["host"] == "a.example.net" and got[0]["path"] == "/en/1" and got[2]["host"] == ""
     assert [got[k]["verdict"] for k in (0, 1, 3, 5)] == ["allow", "block", "block", "allow"]
     assert filter_urls(pages.limit(0), labelled_addresses(pages.limit(0))).count() == 0
+
+
+def test_hand_labels_judge_hosts_without_a_rule(spark):
+    # Made up for this test; none of these hosts is in the table of labels.
+    hosts = {"royal-casino-club": "block", "www.cheap-tablets-online": "block", "m.porn-videos": "block",
+             "county-museum": "allow", "blog.mountain-weather": "allow", "ththing": "allow"}
+    pages = spark.createDataFrame([(k, f"https://{h}.example.com/en/77.html") for k, h in enumerate(hosts)], "page_id long, url string")
+    rows = filter_urls(pages, hand_labelled(spark)).collect()
+    assert {r["page_id"]: (r["rule"], r["verdict"]) for r in rows} == {k: (None, v) for k, v in enumerate(hosts.values())}
+    table = hand_labelled(spark).withColumn("part", F.expr("abs(hash(host)) % 5")).cache()
+    held_out = table.where("part = 0").selectExpr("verdict page_id", "'x://' || host || path url")
+    judged = [r["page_id"] == r["verdict"] for r in filter_urls(held_out, table.where("part > 0")).collect()]
+    print("held-out labels judged rightly:", sum(judged), "of", len(judged))
+    assert sum(judged) >= 0.7 * len(judged)
