@@ -9,6 +9,7 @@ from routeprivacy.llm.decontaminate import contamination
 from routeprivacy.llm.grades import grade_texts, rated_texts, ratings_of, train_grades
 from routeprivacy.llm.licenses import scan_licenses
 from routeprivacy.llm.near_copies import Similarity, near_copies
+from routeprivacy.llm.packing import packed_sequences, piece_checksums
 from routeprivacy.llm.quality_rules import judge_quality
 from routeprivacy.llm.secrets import secret_spans
 from routeprivacy.llm.token_files import token_checksums
@@ -62,3 +63,8 @@ def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats benchmark items."""
     return contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document in the training sequences packed from them."""
+    return piece_checksums(packed_sequences(read_table(spark, folder, "documents")))
