@@ -28,7 +28,7 @@ class Similarity:
 COUNTED, REPEATED = 2_000_000, 4
 # How many common shingles are told apart by frequency; the order of the others is by hash.
 RANKED = 200_000
-# Up to so many ids of candidates are sent to the readers of texts; beyond, texts are shuffled by id.
+# Up to so many pairs of candidates are sent to the readers of texts; beyond, texts are shuffled by id.
 SENT_IDS = 1_000_000
 # Bits of a set's outline, and of the second one that large sets have besides.
 OUTLINE, WIDE_OUTLINE, LARGE = 512, 4096, 700
@@ -150,7 +150,11 @@ def shingle_prefixes(texts: DataFrame, like: Similarity) -> DataFrame:
 
 
 def linked_pairs(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole texts are similar enough."""
+    """Those of ``pairs`` (a, b) whose whole texts are similar enough.
+
+    Only texts that a pair names leave their place, and each travels once per pair or less:
+    the pairs go to the texts of one side, and these to the texts of the other.
+    """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,9 +167,12 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFr
                 keep.append(100 * both >= like.percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, type=pa.bool_()))
 
+    named = saved(pairs.select("a", "b"), "checked_pairs")
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.select("a", "b").join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    a = a.join(bounded_broadcast(named.select("a").distinct(), SENT_IDS), "a", "left_semi")
+    b = b.join(bounded_broadcast(named, SENT_IDS), "b")
+    return b.join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
 def near_copies(documents: DataFrame, like: Similarity = Similarity()) -> DataFrame:
@@ -208,10 +215,7 @@ def near_copies(documents: DataFrame, like: Similarity = Similarity()) -> DataFr
     met = meetings.where("group <> first").groupBy("group", "first").count()
     best = met.groupBy("group").agg(F.max(F.struct("count", "first")).alias("m")).select(F.col("m.first").alias("a"), F.col("group").alias("b"))
     within = members.where("id <> group").select(F.col("group").alias("a"), F.col("id").alias("b"))
-    meeting = meetings.select("group").distinct()
-    candidates = members.join(meeting, "group").select(F.col("id").alias("doc_id"))
-    near_texts = saved(texts.join(bounded_broadcast(candidates, SENT_IDS), "doc_id", "left_semi"), "candidate_texts")
-    links = saved(linked_pairs(best.unionByName(within), near_texts, like), "first_links")
+    links = saved(linked_pairs(best.unionByName(within), texts, like), "first_links")
     joined = connected(links)
 
     placed = (
@@ -253,7 +257,7 @@ def near_copies(documents: DataFrame, like: Similarity = Similarity()) -> DataFr
     # Beyond the prefixes, at most all but one of the shingles that a link needs can be common.
     most = f"common + ({like.percent} * greatest(n_a, n_b) + 99) div 100 - 1"
     possible = counted.where(f"({most}) * (100 + {like.percent}) >= {like.percent} * (n_a + n_b)")
-    more = linked_pairs(possible, near_texts, like)
+    more = linked_pairs(possible, texts, like)
     final = connected(links.unionByName(saved(more, "second_links")))
 
     named = members.join(final, "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
