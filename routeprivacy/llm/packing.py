@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import os
-import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeprivacy.llm.columns import saved, text_of
@@ -27,9 +25,9 @@ QUEUES = 64
 # Sequences whose shares are worked out together.
 SPAN = 256
 
-PIECES = "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids array<int>"
+PIECES = "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids binary"
 SEQUENCES = (
-    "sequence_id long, ids array<int>, pieces array<struct<offset:long,doc_id:long,start:long,length:long,doc_tokens:long>>"
+    "sequence_id long, ids binary, pieces array<struct<offset:long,doc_id:long,start:long,length:long,doc_tokens:long>>"
 )
 
 
@@ -138,7 +136,7 @@ def _queued_tokens(documents: DataFrame, queues: list[str], tokenizer: str, end:
     return listed.mapInArrow(encode, "doc_id long, queue int, part int, before long, n_tokens long, ids array<int>")
 
 
-def _source_name():
+def _source_name() -> Column:
     """The source, told apart from null even where it is empty."""
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
 
@@ -159,6 +157,8 @@ def packed_sequences(
 ) -> DataFrame:
     """All ``documents`` (doc_id, source, text) as sequences of ``length`` token ids, a power of two.
 
+    ``ids`` holds a sequence as little-endian 32-bit integers, as training jobs read them.
+
     Every sequence holds the sources in the same proportions: those of the whole table, or
     ``targets`` by source, at most QUEUES of them; sources that it does not name share what it
     leaves of 1.  Documents are closed by ``end`` and cut wherever a sequence is full,
@@ -200,9 +200,7 @@ def packed_sequences(
                 order = np.lexsort((at, doc))
                 doc, at, n, sequence, offset = (c[order] for c in (doc, at, n, sequence, offset))
                 # The pieces of each document follow each other, so its ids are cut where they lie.
-                ids = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(n)]).astype(np.int32)), batch.column("ids").flatten()
-                )
+                ids = _binary(batch.column("ids").flatten().to_numpy(), n)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(sequence), pa.array(offset), batch.column("doc_id").take(pa.array(doc)),
@@ -218,6 +216,12 @@ def packed_sequences(
     return pieces.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset").mapInArrow(_join_pieces, SEQUENCES)
 
 
+def _binary(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``ids`` as the bytes of 32-bit integers."""
+    ends = np.concatenate([[0], np.cumsum(counts) * 4]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(ids, "<i4"))])
+
+
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whole sequences from pieces in order; the last sequence of a batch waits for the next one."""
 
@@ -225,10 +229,12 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, length = (pieces.column(c).to_numpy() for c in ("sequence_id", "length"))
         first = np.flatnonzero(np.diff(sequence, prepend=-1))
         rows = pa.array(np.append(first, len(sequence)).astype(np.int32))
-        ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+        _, bounds, data = pieces.column("ids").buffers()
+        begin = np.frombuffer(bounds, dtype=np.int32)[pieces.column("ids").offset]
+        flat = np.frombuffer(data, dtype=np.uint8)[begin : begin + 4 * length.sum()].view("<i4")
         names = ["offset", "doc_id", "start", "length", "doc_tokens"]
         told = pa.StructArray.from_arrays([pieces.column(c) for c in names], names)
-        ids = pa.ListArray.from_arrays(pa.array(ends[rows.to_numpy()]), pieces.column("ids").flatten())
+        ids = _binary(flat, np.add.reduceat(length, first))
         return pa.RecordBatch.from_arrays(
             [pa.array(sequence[first]), ids, pa.ListArray.from_arrays(rows, told)], ["sequence_id", "ids", "pieces"]
         )
@@ -251,23 +257,11 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def piece_checksums(sequences: DataFrame) -> DataFrame:
     """One row per piece of ``sequences``, with the checksum of its ids as they lie in the sequence."""
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists, pieces = batch.column("ids"), batch.column("pieces")
-            data = memoryview(np.ascontiguousarray(lists.flatten().to_numpy(), dtype="<i4")).cast("B")
-            sizes, counts = (pc.list_value_length(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in (lists, pieces))
-            told = pieces.flatten()
-            offset, length = (told.field(c).to_numpy() for c in ("offset", "length"))
-            begin = 4 * (np.repeat(np.cumsum(sizes) - sizes, counts) + offset)
-            crc = [zlib.crc32(data[a:b]) for a, b in zip(begin.tolist(), (begin + 4 * length).tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *(told.field(c) for c in ("doc_id", "start", "length")), pa.array(crc, type=pa.int64()), told.field("doc_tokens"),
-                    batch.column("sequence_id").take(pa.array(np.repeat(np.arange(len(counts)), counts))), told.field("offset"),
-                ],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"],
-            )
-
-    return sequences.mapInArrow(
-        sums, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    def told(piece: Column) -> Column:
+        ids = F.substring("ids", (4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int"))
+        fields = [piece[c].alias(c) for c in ("doc_id", "start", "length", "doc_tokens", "offset")]
+        return F.struct(*fields, F.crc32(ids).alias("ids_crc32"))
+
+    return sequences.select("sequence_id", F.inline(F.transform("pieces", told))).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )

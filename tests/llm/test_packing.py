@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from tokenizers import Tokenizer
 
 from routeprivacy.llm.packing import Mixture, packed_sequences, piece_checksums
@@ -30,7 +31,10 @@ def encoded(rows):
 def test_every_id_is_packed_once(spark, length, targets):
     rows = [*made_up(150), (7, "twice", "a", None, None), (7, "twice", "a", None, None), (None, "no id", "b", None, None)]
     df = spark.createDataFrame(rows, SCHEMA).repartition(4)
-    sequences = packed_sequences(df, length, targets).collect()
+    sequences = [
+        Row(sequence_id=s.sequence_id, ids=np.frombuffer(s.ids, "<i4").tolist(), pieces=s.pieces)
+        for s in packed_sequences(df, length, targets).collect()
+    ]
     assert sorted(s.sequence_id for s in sequences) == list(range(len(sequences)))
     assert all(len(s.ids) == length or len(s.ids) & (len(s.ids) - 1) == 0 for s in sequences)
     assert sum(len(s.ids) < length for s in sequences) <= length.bit_length()
