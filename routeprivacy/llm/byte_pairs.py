@@ -21,6 +21,10 @@ RANKS = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# Bytes of text encoded at once: distinct pieces take several times their room in memory.
+CHUNK = 1 << 20
+
+
 class PrefixEncoder:
     """Byte-pair encoding with a table of last tokens instead of merges.
 
@@ -150,7 +154,7 @@ def encode_documents(documents: DataFrame, ranks: str | None = None) -> DataFram
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _memory(path)
         for batch in batches:
-            for row, stop in stretches(batch.column("text")):
+            for row, stop in stretches(batch.column("text"), CHUNK):
                 rows = batch.slice(row, stop - row)
                 ids, sizes = encode_texts(rows.column("text"), memory)
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)

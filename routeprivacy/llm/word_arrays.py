@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; a single longer text is handled whole.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
 SPACES = np.ones(256, dtype=bool)
@@ -31,14 +30,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (BASE, pow(BASE, -1, 1 << 64)):
-        steps = np.full(1 << bits, base, dtype=np.uint64)
-        steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
+
+def _powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
+POWERS = _powers(BASE, 1 << 12)
 
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -82,12 +81,19 @@ def word_hashes(
     starts, ends, counts = word_bounds(data, bounds, letters)
     if not len(starts):
         return np.zeros(0, dtype=np.uint64), counts * (1 + len(stems))
-    up, down = _powers(max(int(len(data)).bit_length(), CHUNK.bit_length()))
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_VALUES[LOWER[data]] * up[: len(data)], out=total[1:])
+    sizes = ends - starts
+    stops = np.cumsum(sizes)
+    begins = stops - sizes
+    place = np.arange(stops[-1]) - np.repeat(begins, sizes)  # of every letter in its word
+    values = BYTE_VALUES[LOWER[data[letters[data]]]] * POWERS[place % len(POWERS)]
+    if sizes.max() > len(POWERS):
+        rounds = place // len(POWERS)
+        values *= _powers(pow(BASE, len(POWERS), 1 << 64), int(rounds.max()) + 1)[rounds]
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values, out=total[1:])
     # A stem that is the whole word hashes to the same value, which changes nothing in a set.
-    stops = np.stack([ends, *(np.minimum(ends, starts + n) for n in stems)], axis=1)
-    return mixed((total[stops] - total[starts, None]) * down[starts, None]).ravel(), counts * (1 + len(stems))
+    parts = np.stack([stops, *(np.minimum(stops, begins + n) for n in stems)], axis=1)
+    return mixed(total[parts] - total[begins, None]).ravel(), counts * (1 + len(stems))
 
 
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
