@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,8 @@ from routeprivacy.llm.columns import PLAIN_GAP, ascii_lower, bind, numbered, sav
 WINDOW = 13
 # Words in a shingle; items with fewer words use all they have.
 SHINGLE = 3
-# Size of the bit table that tells shingles worth a look; a power of two, fixed for any benchmark.
-FILTER_WORDS = 4096
+# The bit table that tells shingles worth a look: bits per shingle of the benchmark at least, least size in longs, bits set for each.
+FILTER_BITS, FILTER_WORDS = 16, 4096
 PROBES = 3
 
 
@@ -21,53 +22,72 @@ def _shingle(ws: Column, i: Column, width: int) -> Column:
     return F.xxhash64(*(F.get(ws, i + k) for k in range(width)))
 
 
-def _address(shingle: Column, probe: int) -> tuple[Column, Column]:
-    """Which long of the bit table a shingle falls in, and which bit there."""
+def _folded(text: Column) -> Column:
+    """``text`` in lower case, every letter by itself.
+
+    That never tells apart what lower case of A to Z alone joins, so it can pick places
+    that are then compared exactly, and it is faster.  Sigma is the one letter whose lower
+    case depends on its neighbours, so it is replaced before.
+    """
+    return F.lower(F.replace(text, F.lit("\u03a3"), F.lit("\u03c3")))
+
+
+def _address(shingle: Column, probe: int, size: int) -> tuple[Column, Column]:
+    """Which of the ``size`` longs of a bit table a shingle falls in, and which bit there."""
     part = F.shiftrightunsigned(shingle, 18 * probe)
-    return F.shiftrightunsigned(part, 6).bitwiseAND(F.lit(FILTER_WORDS - 1)).cast("int"), part.bitwiseAND(
-        F.lit(63)
-    ).cast("int")
+    return F.shiftrightunsigned(part, 6).bitwiseAND(F.lit(size - 1)).cast("int"), part.bitwiseAND(F.lit(63)).cast("int")
 
 
-def _bit_tables(shingles: DataFrame) -> dict[int, Column]:
-    """Per shingle width, a bit table of ``shingles`` (width, shingle) as an array literal.
+@dataclass(frozen=True)
+class _Filter:
+    """Bit tables of known shingles, one per shingle width, as columns with one value for all rows."""
 
-    At most FILTER_WORDS longs per width reach the driver, whatever the benchmark's size.
-    """
-    bits = F.array(
-        *(F.struct(*(x.alias(n) for x, n in zip(_address(F.col("shingle"), p), "wb"))) for p in range(PROBES))
-    )
-    rows = (
-        shingles.select("width", F.explode(bits).alias("at"))
-        .groupBy("width", "at.w")
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at.b"))).alias("value"))
-        .collect()
-    )
-    tables: dict[int, list[int]] = {}
-    for r in rows:
-        tables.setdefault(r["width"], [0] * FILTER_WORDS)[r["w"]] = r["value"]
-    text = {width: ",".join(map(str, t)) for width, t in tables.items()}
-    return {width: F.expr(f"array({t.replace(str(-(2**63)), 'bigint(-9223372036854775808)')})") for width, t in text.items()}
+    tables: dict[int, Column]
+    size: int
+
+    def beside(self, texts: DataFrame, ws: Column) -> DataFrame:
+        """``texts`` with a column ``read`` for :meth:`marked`: the words of each text beside the tables."""
+        names = {k: f"width_{k}" for k in sorted(self.tables)}
+        held = texts.withColumns({name: self.tables[k] for k, name in names.items()})
+        return held.withColumn("read", F.struct(ws.alias("ws"), *names.values())).drop(*names.values())
+
+    def marked(self, read: Column) -> Column:
+        """Positions and shingles of a document's words that may be known."""
+        ws = read["ws"]
+
+        def of_width(width: int) -> Column:
+            def known(i: Column, probe: int) -> Column:
+                word, bit = _address(_shingle(ws, i, width), probe, self.size)
+                return F.getbit(F.get(read[f"width_{width}"], word), bit) == 1
 
+            def mark(i: Column) -> Column:
+                return F.struct(i.alias("at"), F.lit(width).alias("width"), _shingle(ws, i, width).alias("shingle"))
 
-def _marked(ws: Column, tables: dict[int, Column]) -> Column:
-    """Positions and shingles of a document's words that may be in the bit tables."""
+            places = F.filter(F.transform(ws, lambda _, i: i), lambda i: reduce(Column.__and__, [known(i, p) for p in range(PROBES)]))
+            return F.transform(places, mark)
 
-    def known(shingle: Column, table: Column, probe: int) -> Column:
-        word, bit = _address(shingle, probe)
-        return F.getbit(F.get(table, word).cast("long"), bit) == 1
+        return F.concat(*map(of_width, sorted(self.tables)))
 
-    def of_width(width: int, table: Column) -> Column:
-        def fits(i: Column) -> Column:
-            tests = [known(_shingle(ws, i, width), table, probe) for probe in range(PROBES)]
-            return reduce(Column.__and__, tests)
 
-        def mark(i: Column) -> Column:
-            return F.struct(i.alias("at"), F.lit(width).alias("width"), _shingle(ws, i, width).alias("shingle"))
+def _filter_of(shingles: DataFrame) -> _Filter:
+    """A filter for ``shingles`` (width, shingle), with two bytes or a little more for each of them."""
+    counts = {r["width"]: r["count"] for r in shingles.groupBy("width").count().collect()}
+    size = max(FILTER_WORDS, 1 << (max(counts.values(), default=0) * FILTER_BITS // 64).bit_length())
+    bits = F.array(
+        *(F.struct(*(x.alias(n) for x, n in zip(_address(F.col("shingle"), p, size), "wb"))) for p in range(PROBES))
+    )
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at.b"))
+    longs = saved(
+        shingles.select("width", F.explode(bits).alias("at")).groupBy("width", "at.w").agg(F.bit_or(bit).alias("value")),
+        "shingle_filter",
+    )
 
-        return F.transform(F.filter(F.transform(ws, lambda _, i: i), fits), mark)
+    def table(width: int) -> Column:
+        every = shingles.sparkSession.range(size).join(longs.where(F.col("width") == width), F.col("id") == F.col("w"), "left")
+        listed = F.sort_array(F.collect_list(F.struct("id", F.coalesce("value", F.lit(0).cast("long")).alias("value"))))
+        return every.agg(listed["value"]).scalar()
 
-    return F.concat(*(of_width(*each) for each in sorted(tables.items())))
+    return _Filter({width: table(width) for width in counts}, size)
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -78,7 +98,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
         "item_id", F.slice("ws", F.col("start"), F.lit(window)).alias("window")
     )
     width = F.least(F.size("window"), F.lit(SHINGLE))
-    plain = F.transform("window", F.lower)
+    plain = F.transform("window", _folded)
 
     def shingles(ws: Column) -> Column:
         def of_width(k: int) -> Column:
@@ -104,20 +124,19 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     largest.  An empty benchmark gives no hits; empty documents give no rows.
     """
     texts = documents.select("doc_id", text_of("text").alias("text"))
-    # Unicode lower case never tells apart what ASCII lower case joins, and is faster; the check below is exact.
-    fast = words(F.lower("text"), PLAIN_GAP)
+    fast = words(_folded(F.col("text")), PLAIN_GAP)
     windows = saved(benchmark_windows(benchmark, window), "benchmark_windows")
     listed = windows.select("window", "width", F.explode("shingles").alias("s")).select(
         "window", "width", "s.offset", "s.shingle"
     )
-    tables = _bit_tables(listed.select("width", "shingle").distinct())
-    if not tables:
+    wide = _filter_of(listed.select("width", "shingle").distinct())
+    if not wide.tables:
         return texts.groupBy("doc_id").agg(
             F.max(F.size(fast)).cast("long").alias("n_words"),
             F.array().cast("array<struct<start:int,length:int>>").alias("places"),
             F.array().cast("array<string>").alias("items"),
         )
-    seen = texts.select(F.explode(bind(fast, lambda ws: _marked(ws, tables))).alias("m"))
+    seen = wide.beside(texts, fast).select(F.explode(bind(F.col("read"), wide.marked)).alias("m"))
     counts = seen.groupBy("m.width", "m.shingle").agg(F.count("*").alias("n"))
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "shingle"))
     needed = saved(
@@ -127,7 +146,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
         .select("window", "width", "r.offset", "r.shingle"),
         "benchmark_prefixes",
     )
-    narrow = _bit_tables(needed.select("width", "shingle").distinct())
+    narrow = _filter_of(needed.select("width", "shingle").distinct())
     longest = windows.agg(F.max(F.size("window"))).first()[0]
 
     def around(marks: Column) -> Column:
@@ -148,12 +167,12 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
 
         return F.when(F.size(marks) > 0, bind(exact, near))
 
-    read = texts.select(
+    read = narrow.beside(texts, fast).select(
         "doc_id",
         bind(
-            fast,
-            lambda ws: F.struct(
-                F.size(ws).cast("long").alias("n"), bind(_marked(ws, narrow), around).alias("marks")
+            F.col("read"),
+            lambda read: F.struct(
+                F.size(read["ws"]).cast("long").alias("n"), bind(narrow.marked(read), around).alias("marks")
             ),
         ).alias("d"),
     )

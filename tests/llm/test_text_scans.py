@@ -116,6 +116,14 @@ def test_contamination_matches_plain_python(spark, documents, texts):
     assert kept.columns == documents.columns and 0 < kept.count() < documents.count()
 
 
+def test_letters_that_lower_by_their_neighbours_match(spark):
+    text = "Ο Α.Σ.Ε.Π. ΚΑΙ Ο Ο.Σ.Ε. ΤΗΣ ΑΘΗΝΑΣ, Ο.Τ.Ε. ΚΑΙ ΟΙ ΑΛΛΟΙ ΦΟΡΕΙΣ ΤΟΥ Σ."
+    docs = spark.createDataFrame([(1, text), (2, f"Α {text} Σ")], "doc_id long, text string")
+    got = by_id(contamination(docs, docs.where("doc_id = 1").withColumnRenamed("doc_id", "item_id")))
+    n = len(WORD.findall(text))
+    assert [(got[k]["n_words"], got[k]["n_hit"]) for k in (1, 2)] == [(n, n), (n + 2, n)]
+
+
 def test_an_empty_benchmark_hits_nothing(documents):
     empty = documents.selectExpr("doc_id item_id", "text").limit(0)
     hits = benchmark_hits(documents, empty)
