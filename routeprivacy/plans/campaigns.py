@@ -42,7 +42,7 @@ def all_campaign_histogram(reports: DataFrame, campaigns: DataFrame) -> DataFram
     return report_histogram(valid_reports(reports, campaigns, HISTOGRAM_COLUMNS), by_campaign=True)
 
 
-def _problem(c: Campaign, estimation: Estimation | None = None, **kw) -> em.Problem:
+def campaign_problem(c: Campaign, estimation: Estimation | None = None, **kw) -> em.Problem:
     return em.Problem(key=c.campaign_id, size=c.domain_size, noise=c.noise, estimation=estimation or c.estimation, **kw)
 
 
@@ -69,7 +69,7 @@ def estimate_campaign(
         saved = state.load(campaign_id, c.domain_size)
         if saved is not None:
             kw = {"iteration": saved[0], "last_delta": saved[1], "theta": saved[2]}
-    problem = _problem(c, est, support=support, **kw)
+    problem = campaign_problem(c, est, support=support, **kw)
     hist = campaign_histogram(reports, campaigns, campaign_id)
     return em.fit(hist, problem, track_likelihood=track_likelihood, state=state)
 
@@ -106,7 +106,7 @@ def uniform_prior(campaigns: DataFrame, districts: DataFrame, campaign_id: int)
     return route_grid(districts, d).withColumn("theta", F.lit(1.0 / (d * d)))
 
 
-def _usable_reports(reports: DataFrame, campaigns: DataFrame, districts: DataFrame, columns=HISTOGRAM_COLUMNS):
+def usable_reports(reports: DataFrame, campaigns: DataFrame, districts: DataFrame, columns=HISTOGRAM_COLUMNS):
     """Settings of the usable campaigns by id, and those campaigns' valid reports."""
     usable = {c.campaign_id: c for c in usable_campaigns(campaigns, districts)}
     mine = F.col("campaign_id").isin(list(usable) or [None])
@@ -121,12 +121,12 @@ def estimate_all(
     Campaigns failing their checks or without valid reports are left out; the
     others are fitted together, each with its own settings or with ``estimation``.
     """
-    usable, valid = _usable_reports(reports, campaigns, districts)
+    usable, valid = usable_reports(reports, campaigns, districts)
     return _estimates(valid, usable, estimation)
 
 
 def _estimates(valid: DataFrame, usable: dict[int, Campaign], estimation: Estimation | None) -> DataFrame:
-    problems = [_problem(c, estimation) for _, c in sorted(usable.items())]
+    problems = [campaign_problem(c, estimation) for _, c in sorted(usable.items())]
     fits = em.fit_many(report_histogram(valid, by_campaign=True), problems, key="campaign_id", skip_empty=True)
     return em.theta_table(valid.sparkSession, list(fits.values()), key="campaign_id")
 
@@ -139,13 +139,13 @@ def estimate_days(
     Each day starts from the uniform distribution.  Reports without a Day take no part.
     """
     spark = reports.sparkSession
-    usable, valid = _usable_reports(reports, campaigns, districts, (*HISTOGRAM_COLUMNS, "Day"))
+    usable, valid = usable_reports(reports, campaigns, districts, (*HISTOGRAM_COLUMNS, "Day"))
     hist = valid.where("Day IS NOT NULL").groupBy("campaign_id", "Day", "noise_start", "noise_end").agg(F.count("*").alias("count"))
     hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         days = hist.groupBy("campaign_id", "Day").agg(F.sum("count").alias("reports")).orderBy("campaign_id", "Day").collect()
         listed = spark.createDataFrame([(k, *r) for k, r in enumerate(days)], "part long, campaign_id long, Day int, reports long")
-        problems = [replace(_problem(usable[r["campaign_id"]], estimation), key=k) for k, r in enumerate(days)]
+        problems = [replace(campaign_problem(usable[r["campaign_id"]], estimation), key=k) for k, r in enumerate(days)]
         fits = em.fit_many(hist.join(listed.drop("reports"), ["campaign_id", "Day"]), problems, key="part")
     finally:
         hist.unpersist()
@@ -164,7 +164,7 @@ def estimate_beside_reported_trips(
 
     Both shares rest on the same reports: those whose trip runs between two codes of the campaign's domain.
     """
-    usable, valid = _usable_reports(reports, campaigns, districts)
+    usable, valid = usable_reports(reports, campaigns, districts)
     sizes = campaigns.select("campaign_id", "domain_size")
     ends = [districts.select(F.col("code").alias(c), F.col("position").alias(f"{c}_at")) for c in ("start", "end")]
     placed = reported_trips.join(F.broadcast(ends[0]), "start").join(F.broadcast(ends[1]), "end")
@@ -213,7 +213,7 @@ def unbiased_estimates(reports: DataFrame, campaigns: DataFrame, districts: Data
     With bits y and z, (y - q)(z - q) / (p - q)^2 averages to a route's true share.  It has
     four possible values, so counts of bits that are 1 together give its mean and deviation.
     """
-    usable, valid = _usable_reports(reports, campaigns, districts)
+    usable, valid = usable_reports(reports, campaigns, districts)
     parts = report_histogram(valid, by_campaign=True).mapInArrow(_ones_together, "campaign_id long, ones array<double>")
     cells = parts.select("campaign_id", F.posexplode("ones").alias("cell", "n")).groupBy("campaign_id", "cell").agg(F.sum("n").alias("n"))
     tables: dict[int, np.ndarray] = {}
@@ -263,7 +263,7 @@ def agreement(reports: DataFrame, campaigns: DataFrame, campaign_a: int, campaig
         c.noise.check()
     ids = [campaign_a, campaign_b]
     hist = all_campaign_histogram(reports.where(F.col("campaign_id").isin(ids)), campaigns.where(F.col("campaign_id").isin(ids)))
-    fits = em.fit_many(hist, [_problem(a), _problem(b)], key="campaign_id")
+    fits = em.fit_many(hist, [campaign_problem(a), campaign_problem(b)], key="campaign_id")
     spark = reports.sparkSession
     est = em.theta_table(spark, [fits[campaign_a], fits[campaign_b]], key="campaign_id")
     ranked = est.withColumn("_r", F.row_number().over(ranking("theta", ("campaign_id",))))

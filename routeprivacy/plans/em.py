@@ -8,10 +8,9 @@ K(y) does not depend on i.  K cancels in the posterior, so one iteration is
     theta'   = theta * sum_rows(c * a b^T / den) / N
 
 Each partition of the cached histogram returns one D x D partial sum per
-campaign from an Arrow batch function.  While partitions x cells stays under
-``DRIVER_SUM_LIMIT`` the driver adds the partial sums; beyond it Spark adds
-them per (campaign, cell) first, so the driver receives only theta -- D*D
-numbers per campaign -- between iterations.  The histogram is scanned once per iteration; its lineage does not
+campaign from an Arrow batch function.  Spark adds them per (campaign, cell), so
+the driver receives only theta -- D*D numbers per campaign -- between
+iterations.  The histogram is scanned once per iteration; its lineage does not
 grow across iterations, so a lost executor only recomputes its cached
 partitions.  Several campaigns, each with its own D, p, q, stop rule and
 support, are fitted in the same scans.
@@ -172,8 +171,12 @@ def _pass(
     parts = active.mapInArrow(_partial_sums_function(params), _PARTIAL_SCHEMA)
     cells = parts.select("_key", F.posexplode(F.concat(F.array("ll"), F.col("sums"))).alias("idx", "value"))
     found = {k: np.zeros(problems[k].size ** 2 + 1) for k in keys}
-    for r in cells.groupBy("_key", "idx").agg(F.sum("value").alias("value")).collect():
-        found[r["_key"]][r["idx"]] = r["value"]
+    summed = cells.groupBy("_key", "idx").agg(F.sum("value").alias("value")).toArrow()
+    key, idx, value = (summed.column(c).to_numpy() for c in ("_key", "idx", "value"))
+    order = np.argsort(key, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
+        if len(rows):
+            found[int(key[rows[0]])][idx[rows]] = value[rows]
     sums = {k: v[1:].reshape(problems[k].size, problems[k].size) for k, v in found.items()}
     return sums, {k: float(v[0]) for k, v in found.items()}
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from routeprivacy.operators import histogram as hist_ops
 from routeprivacy.operators import likelihood as lik_ops
 from routeprivacy.operators import routes as route_ops
+from routeprivacy.operators.matching import WEEK_START, delay_summary, match_last_visit, report_delays
 from routeprivacy.operators.privacy import noisy_trip_rows, randomiser_calibration as calibration
 from routeprivacy.operators.trips import domain_visits as keep_domain_visits
 from routeprivacy.operators.trips import trips as trip_rows, weighted_trips, with_one_hot
@@ -24,6 +25,8 @@ from routeprivacy.plans import campaigns as camp
 from routeprivacy.plans import em
 from routeprivacy.plans import evaluate as ev
 from routeprivacy.plans import study as st
+from routeprivacy.plans.campaign_study import run_campaign_study
+from routeprivacy.plans.certainty import nearest_distribution, route_intervals
 from routeprivacy.settings import Estimation, Noise
 from routeprivacy.sources import campaigns as campaign_src
 from routeprivacy.sources import districts as district_src
@@ -520,3 +523,35 @@ def campaign_estimate_vs_reported_trips(spark: SparkSession, folder: str) -> Dat
 def unbiased_route_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """Every route's share in closed form with its standard error."""
     return camp.unbiased_estimates(*_tables(spark, folder, "location_reports", "campaigns", "districts"))
+
+
+def route_estimate_intervals(spark: SparkSession, folder: str, resamples: int = 39, seed: int = 42) -> DataFrame:
+    """Every campaign's estimated route shares with a bootstrap interval around each."""
+    return route_intervals(*_tables(spark, folder, "location_reports", "campaigns", "districts"), resamples, seed)
+
+
+def consistent_route_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """The unbiased route shares beside the nearest valid distribution."""
+    return nearest_distribution(unbiased_route_estimates(spark, folder))
+
+
+def campaign_study_end_to_end(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Every campaign's most travelled routes with their uncertainty, from the raw reports in one run."""
+    tables = _tables(spark, folder, "location_reports", "campaigns", "districts")
+    return run_campaign_study(*tables, work_folder(spark, "campaign_study", folder, k), k)
+
+
+def report_delay_by_app_version(spark: SparkSession, folder: str, week_start: str = WEEK_START) -> DataFrame:
+    """How long reports take to arrive after their trip, per campaign and app version."""
+    columns = ("report_id", "campaign_id", "app_version", "Day", "Time", "received_at")
+    valid = report_src.valid_reports(*_reports(spark, folder), columns)
+    out = work_folder(spark, "report_delays", folder, week_start)
+    stage.write_stage(report_delays(valid, week_start), out)
+    return delay_summary(spark.read.parquet(out))
+
+
+def reports_matched_to_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every device report beside its taxi's last visit in the log."""
+    raw, districts, reports, campaigns = _tables(spark, folder, "taxi_visits", "districts", "location_reports", "campaigns")
+    valid = report_src.valid_reports(reports, campaigns, ("report_id", "campaign_id", "T_Link_ID", "Day", "Time", "noise_start"))
+    return match_last_visit(valid, visit_src.typed_visits(raw), campaigns, districts)
