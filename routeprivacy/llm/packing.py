@@ -22,6 +22,8 @@ END = 2
 LENGTH = 4096
 # Sources with less than one such part of all text share a queue, so that no sequence is made of crumbs.
 QUEUES = 64
+# Bytes of text encoded at once; each takes several times its room in memory.
+CHUNK = 4 << 20
 # Sequences whose shares are worked out together.
 SPAN = 256
 
@@ -115,7 +117,7 @@ def _queued_tokens(documents: DataFrame, queues: list[str], tokenizer: str, end:
         memory, ahead = _encoder(tokenizer), np.zeros(len(queues) + 1, dtype=np.int64)
         part = TaskContext.get().partitionId()
         for batch in batches:
-            for row, stop in stretches(batch.column("text")):
+            for row, stop in stretches(batch.column("text"), CHUNK):
                 rows = batch.slice(row, stop - row)
                 ids, counts = encode_texts(rows.column("text"), memory, end)
                 queue, before = rows.column("queue").to_numpy(), np.zeros(len(counts), dtype=np.int64)
