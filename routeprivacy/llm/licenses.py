@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -46,11 +48,25 @@ def detections(text: str, rules: tuple[Signature, ...]) -> list[tuple[int, int,
     text = " ".join(text.split())
     kept: list[tuple[int, int, Signature]] = []
     known: dict[str, bool] = {}
+    # Starts of what is kept, ascending, and how far the finds up to each one reach.
+    starts: list[int] = []
+    reach: list[int] = []
     for rule in rules:
-        if known.setdefault(rule.keyword, rule.keyword in text):
-            for m in rule.pattern.finditer(text):
-                if not any(a <= m.start() and m.end() <= b for a, b, _ in kept):
-                    kept.append((m.start(), m.end(), rule))
+        if rule.keyword not in known:
+            known[rule.keyword] = rule.keyword in text
+        if not known[rule.keyword]:
+            continue
+        # Finds of one pattern never overlap, so only those of earlier rules can hold them.
+        new = []
+        for m in rule.pattern.finditer(text):
+            before = bisect_right(starts, m.start())
+            if not before or reach[before - 1] < m.end():
+                new.append((m.start(), m.end(), rule))
+        if new:
+            kept += new
+            spans = sorted((start, end) for start, end, _ in kept)
+            starts = [start for start, _ in spans]
+            reach = list(accumulate((end for _, end in spans), max))
     return kept
 
 
