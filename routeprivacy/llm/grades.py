@@ -22,6 +22,8 @@ GRADES = 3
 LEAST_CHANCE = 0.5
 # A feature is telling if its share of texts differs between one grade and the others by so many standard errors.
 LEAST_ERRORS = 9.0
+# With few texts the model goes over them more often, until it has taken so many steps.
+LEAST_STEPS = 300
 
 # Letters alike, so that a word's shape is its case, digits and signs.
 SHAPES = np.arange(256, dtype=np.uint8)
@@ -30,6 +32,14 @@ SHAPES[0x61:0x7B] = ord("a")
 SHAPES[0x80:] = ord("a")
 SHAPES[0x30:0x3A] = ord("0")
 
+# Features of a text's shape: for each of four shares, the steps it reaches.
+SHARE_STEPS = np.array([0.05, 0.1, 0.2, 0.3, 0.5])
+SHARE_MARKS = np.array([share * 8 + step for share in range(4) for step in range(len(SHARE_STEPS))], dtype=np.uint64)
+
+
+def _mark_features(marks: np.ndarray) -> np.ndarray:
+    return mixed(marks.astype(np.uint64) + np.uint64(1))
+
 
 def _shape_marks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per row, the shares of words that are capitals, end in doubled signs, or hold no letter."""
@@ -49,7 +59,6 @@ def _shape_marks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
     """Per row, the hashed features it has: its distinct words and stems, and steps for shares of odd and repeated words."""
-    steps = np.array([0.05, 0.1, 0.2, 0.3, 0.5])
     for _, data, bounds in text_chunks(texts):
         words, counts = word_hashes(data, bounds, PLAIN, STEMS)
         shares = np.stack(_shape_marks(data, bounds)) if len(words) else np.zeros((3, len(counts)))
@@ -57,8 +66,8 @@ def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
         for k, (end, n) in enumerate(zip(ends.tolist(), counts.tolist(), strict=True)):
             own = np.unique(words[end - n : end])
             repeats = 1 - len(np.unique(words[end - n : end : 1 + len(STEMS)])) * (1 + len(STEMS)) / n if n else 0
-            told = [i * 8 + s for i, share in enumerate([*shares[:, k], repeats - 0.4]) for s in range(np.searchsorted(steps, share))]
-            extra = mixed(np.array([*told, 1000 + min(n, 63).bit_length()], dtype=np.uint64) + np.uint64(1))
+            told = [i * 8 + s for i, share in enumerate([*shares[:, k], repeats - 0.4]) for s in range(np.searchsorted(SHARE_STEPS, share))]
+            extra = _mark_features(np.array([*told, 1000 + min(n, 63).bit_length()]))
             yield np.unique(np.concatenate([own, extra]) >> np.uint64(64 - BITS)).astype(np.int32)
 
 
@@ -79,7 +88,12 @@ class OrdinalModel:
 
 
 def telling_features(features: list[np.ndarray], grades: np.ndarray) -> np.ndarray:
-    """Which hashed features occur clearly more or less often in one grade than in the others."""
+    """Which hashed features occur clearly more or less often in one grade than in the others.
+
+    Words must prove themselves, as there are a million of them and some differ by
+    chance.  The few features of a text's shape always count, so that a model of
+    few texts knows faulty ones.
+    """
     counts = np.stack(
         [
             np.bincount(np.concatenate([np.zeros(0, np.int32), *(x for x, y in zip(features, grades, strict=True) if y == g)]), minlength=1 << BITS)
@@ -92,6 +106,7 @@ def telling_features(features: list[np.ndarray], grades: np.ndarray) -> np.ndarr
         n = (grades == g).sum()
         expected = n * share
         out |= np.abs(counts[g] - expected) > LEAST_ERRORS * np.sqrt(expected * (1 - share) * (1 - n / len(grades)) + 1)
+    out[_mark_features(SHARE_MARKS) >> np.uint64(64 - BITS)] = True
     return out
 
 
@@ -105,8 +120,9 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, epochs: int = 8,
     model = OrdinalModel(np.zeros(1 << BITS), np.arange(GRADES - 1, dtype=float) - (GRADES - 2) / 2 - 2)
     speed, seen = np.full(1 << BITS, 1e-6), np.full(GRADES - 1, 1e-6)
     order = np.random.default_rng(7)
-    for _ in range(epochs):
-        for rows in np.array_split(order.permutation(len(grades)), max(1, len(grades) // batch)):
+    batches = max(1, len(grades) // batch)
+    for _ in range(max(epochs, -(-LEAST_STEPS // batches))):
+        for rows in np.array_split(order.permutation(len(grades)), batches):
             flat = np.concatenate([features[r] for r in rows])
             row = np.repeat(np.arange(len(rows)), [len(features[r]) for r in rows])
             scores = np.bincount(row, weights=model.weights[flat], minlength=len(rows))
@@ -133,10 +149,11 @@ def rated_texts(documents: DataFrame, ratings: DataFrame, most: int = MOST_RATED
 
     ``ratings`` holds (doc_id, grade) with grades from 0; rows with a null or
     another grade are left out, and a document with several grades has its lowest.
+    The chosen ids are few by that bound, so they go to the texts and not the texts to them.
     """
     known = ratings.where(F.col("grade").between(0, GRADES - 1)).groupBy("doc_id").agg(F.min("grade").alias("grade"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return documents.select("doc_id", "text").join(chosen, "doc_id").select("text", F.col("grade").cast("int").alias("grade"))
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("grade").cast("int").alias("grade"))
 
 
 def train_grades(rated: DataFrame) -> OrdinalModel | None:

@@ -90,6 +90,22 @@ def test_grades_on_held_out_texts(spark):
     assert sum(kept) >= 0.95 * len(kept) and 200 <= len(kept) <= 260
 
 
+def test_few_ratings_are_enough_for_faulty_texts(spark):
+    rng = random.Random(4)
+
+    def text(faulty):
+        own = ["".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(2, 8))) for _ in range(80)]
+        return " ".join(w + rng.choice(["***", "$$$", "%%%"]) for w in own) if faulty else " ".join(own)
+
+    rows = [(k, text(k % 6 == 0)) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 6 > 0), 0) for k in range(60)], "doc_id long, quality int, toxic int")
+    kept = {r["doc_id"] for r in keep_sound(docs.where("doc_id >= 60"), labels).collect()}
+    assert kept == set(range(60, 300)), "none of the rated texts is there to learn from"
+    kept = {r["doc_id"] for r in keep_sound(docs, labels).collect()} - set(range(60))
+    assert kept == {k for k in range(60, 300) if k % 6}
+
+
 def test_url_rules_and_model(spark):
     urls = [
         "http://a.Example.NET/en/1?q", "https://example.net/de/", "x.org/fr/", "ftp://b.example.com/de/x#y", "http://notexample.com/de/",

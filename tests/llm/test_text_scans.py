@@ -1,11 +1,13 @@
 """Operators that judge single texts, against plain Python."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
 from routeprivacy.llm.decontaminate import benchmark_hits, contamination, covered, drop_contaminated
-from routeprivacy.llm.licenses import scan_licenses
+from routeprivacy.llm.license_signatures import signatures
+from routeprivacy.llm.licenses import detections, scan_licenses
 from routeprivacy.llm.quality_rules import judge_quality
 from routeprivacy.llm.secrets import find_secrets, mask_secrets, secret_spans
 from tests.llm.texts import LOWER
@@ -155,3 +157,23 @@ def test_license_names_and_sentences_across_lines(spark):
     got = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
     assert all(label in got[k]["labels"].split(",") for k, label in enumerate(texts.values()))
     assert "lgpl-2.1" not in got[1]["labels"]
+
+
+def test_finds_inside_surer_ones_are_dropped():
+    rng, rules = random.Random(5), signatures()
+    parts = ["gnu", "lesser", "general public license", "version 3", "mit license", "apache license, version 2.0", "new bsd license",
+             "creative commons", "cc by 4.0", "spdx-license-identifier: mit", "licensed under", "bsd license", "all rights reserved", "x"]
+    for _ in range(60):
+        text = " ".join(rng.choice(parts) for _ in range(30))
+        kept = []
+        for rule in rules:
+            for m in rule.pattern.finditer(text):
+                if not any(start <= m.start() and m.end() <= end for start, end, _ in kept):
+                    kept.append((m.start(), m.end(), rule))
+        assert detections(text, rules) == kept
+
+
+def test_a_very_long_text_of_notices(spark):
+    docs = spark.createDataFrame([(1, "MIT license " * 90_000)], "doc_id long, text string")
+    row = scan_licenses(docs).first()
+    assert (row["n_words"], row["n_base"], row["labels"]) == (180_000, 90_000, "mit")
