@@ -207,6 +207,12 @@ def _ones_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
+def ones_together(histogram: DataFrame) -> DataFrame:
+    """(campaign_id, cell, n) of a report ``histogram``: (D + 1)^2 counts per campaign, row by row, of bits that are 1 together."""
+    parts = histogram.mapInArrow(_ones_together, "campaign_id long, ones array<double>")
+    return parts.select("campaign_id", F.posexplode("ones").alias("cell", "n")).groupBy("campaign_id", "cell").agg(F.sum("n").alias("n"))
+
+
 def unbiased_estimates(reports: DataFrame, campaigns: DataFrame, districts: DataFrame) -> DataFrame:
     """(campaign_id, origin_start, origin_end, share, std_error) in closed form, for every usable campaign with reports.
 
@@ -214,8 +220,7 @@ def unbiased_estimates(reports: DataFrame, campaigns: DataFrame, districts: Data
     four possible values, so counts of bits that are 1 together give its mean and deviation.
     """
     usable, valid = usable_reports(reports, campaigns, districts)
-    parts = report_histogram(valid, by_campaign=True).mapInArrow(_ones_together, "campaign_id long, ones array<double>")
-    cells = parts.select("campaign_id", F.posexplode("ones").alias("cell", "n")).groupBy("campaign_id", "cell").agg(F.sum("n").alias("n"))
+    cells = ones_together(report_histogram(valid, by_campaign=True))
     tables: dict[int, np.ndarray] = {}
     for r in cells.collect():  # (D + 1)^2 numbers per campaign
         size = usable[r["campaign_id"]].domain_size + 1

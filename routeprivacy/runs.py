@@ -27,6 +27,7 @@ from routeprivacy.plans import evaluate as ev
 from routeprivacy.plans import study as st
 from routeprivacy.plans.campaign_study import run_campaign_study
 from routeprivacy.plans.certainty import nearest_distribution, route_intervals
+from routeprivacy.plans.drift import route_drift
 from routeprivacy.settings import Estimation, Noise
 from routeprivacy.sources import campaigns as campaign_src
 from routeprivacy.sources import districts as district_src
@@ -530,6 +531,11 @@ def route_estimate_intervals(spark: SparkSession, folder: str, resamples: int =
     return route_intervals(*_tables(spark, folder, "location_reports", "campaigns", "districts"), resamples, seed)
 
 
+def route_drift_by_day(spark: SparkSession, folder: str, permutations: int = 99, seed: int = 42) -> DataFrame:
+    """Whether every campaign's routes differ between days of the week by more than chance."""
+    return route_drift(*_tables(spark, folder, "location_reports", "campaigns", "districts"), permutations, seed)
+
+
 def consistent_route_shares(spark: SparkSession, folder: str) -> DataFrame:
     """The unbiased route shares beside the nearest valid distribution."""
     return nearest_distribution(unbiased_route_estimates(spark, folder))
