@@ -32,8 +32,13 @@ def run_route_study(
     root: str,
     noise: Noise = Noise(),
     estimation: Estimation = Estimation(),
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Run all stages under ``root`` and return the rows of the result file ``<root>/result/<D>``."""
+    """Run all stages under ``root`` and return the rows of the result file ``<root>/result/<D>``.
+
+    ``fmt`` is the format of the tables that later stages and other programs read; it
+    changes no result.  The typed visit log is always Parquet, which keeps its timestamps whole.
+    """
     noise.check()
     estimation.check()
     spark = raw_visits.sparkSession
@@ -43,17 +48,17 @@ def run_route_study(
     ingest_visits(raw_visits, paths["visits"])
     typed = read_typed_visits(spark, paths["visits"])
 
-    stage.write_stage(route_distribution(weighted_trips(typed, domain), domain), paths["truth"])
+    stage.write_stage(route_distribution(weighted_trips(typed, domain), domain), paths["truth"], fmt)
 
     noisy = noisy_trip_rows(expand(privatise(weighted_trips(typed, domain), domain, noise)))
-    stage.write_stage(noisy, paths["noisy"])
-    noisy = spark.read.parquet(paths["noisy"])
+    stage.write_stage(noisy, paths["noisy"], fmt)
+    noisy = stage.read_stage(spark, paths["noisy"], noisy.schema, fmt)
 
-    stage.write_stage(likelihood_table(noisy, domain.size, noise), paths["likelihood"])
+    stage.write_stage(likelihood_table(noisy, domain.size, noise), paths["likelihood"], fmt)
 
     histogram = noisy.groupBy("noise_start", "noise_end").agg(F.count(F.lit(1)).alias("count"))
     fit = em.fit(histogram, em.Problem(key=0, size=domain.size, noise=noise, estimation=estimation))
-    truth = spark.read.parquet(paths["truth"])
+    truth = stage.read_stage(spark, paths["truth"], stage.DISTRIBUTION_SCHEMA, fmt)
     result = estimate_vs_truth(em.theta_table(spark, [fit]), truth)
     folder = stage.write_result_csv(result, paths["result"], domain.size)
     return stage.read_result_csv(spark, folder)

@@ -74,8 +74,8 @@ def estimate_beside_truth(
     """The fourth job: the estimate from randomised trips beside the true shares.
 
     Returns the comparison (origin_start, origin_end, origin_prob, noise_prob)
-    and the fit.  The comparison is computed eagerly and held in memory, so
-    the persisted trips can be released.
+    and the fit.  The comparison has at most D*D rows and is computed eagerly, so
+    the persisted trips can be released and nothing stays cached.
     """
     noise.check()
     study = open_study(raw_visits, districts, size)
@@ -84,9 +84,7 @@ def estimate_beside_truth(
         spark = raw_visits.sparkSession
         estimate = em.theta_table(spark, [fit])
         result = estimate_vs_truth(estimate, study.truth(), full=full)
-        result = result.persist(StorageLevel.MEMORY_AND_DISK)
-        result.count()
-        return result, fit
+        return spark.createDataFrame(result.collect(), result.schema), fit
     finally:
         study.release()
 

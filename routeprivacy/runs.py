@@ -222,20 +222,23 @@ def likelihood_table(spark: SparkSession, folder: str, size: int = SMALL_D, nois
 # ---------------------------------------------------------------- estimate beside truth
 
 
-def route_estimation_vs_truth(spark: SparkSession, folder: str, size: int = TRIP_D) -> DataFrame:
+def route_estimation_vs_truth(
+    spark: SparkSession, folder: str, size: int = TRIP_D, noise: Noise = Noise(), estimation: Estimation = Estimation()
+) -> DataFrame:
     """The fourth job: the estimate beside the truth, written as one CSV file and read back."""
     raw, districts = _visits(spark, folder)
-    result, _ = st.estimate_beside_truth(raw, districts, size)
-    out = work_folder(spark, "route_estimation_vs_truth", folder, size)
+    result, _ = st.estimate_beside_truth(raw, districts, size, noise, estimation)
+    out = work_folder(spark, "route_estimation_vs_truth", folder, size, noise, estimation)
     folder_d = stage.write_result_csv(result, out, district_src.load_domain(districts, size).size)
-    result.unpersist()
     return stage.read_result_csv(spark, folder_d)
 
 
-def estimate_vs_truth_full(spark: SparkSession, folder: str, size: int = TRIP_D) -> DataFrame:
+def estimate_vs_truth_full(
+    spark: SparkSession, folder: str, size: int = TRIP_D, noise: Noise = Noise(), estimation: Estimation = Estimation()
+) -> DataFrame:
     """The estimate beside the truth over every route either side knows."""
     raw, districts = _visits(spark, folder)
-    result, _ = st.estimate_beside_truth(raw, districts, size, full=True)
+    result, _ = st.estimate_beside_truth(raw, districts, size, noise, estimation, full=True)
     return result
 
 
@@ -275,12 +278,20 @@ def epsilon_sweep(spark: SparkSession, folder: str, size: int = TRIP_D, epsilons
     return st.epsilon_sweep(raw, districts, size, epsilons)
 
 
-def route_study_end_to_end(spark: SparkSession, folder: str, size: int = SMALL_D) -> DataFrame:
-    """The four jobs in order with stage tables between them; returns the result file's rows."""
+def route_study_end_to_end(
+    spark: SparkSession,
+    folder: str,
+    size: int = SMALL_D,
+    noise: Noise = Noise(),
+    estimation: Estimation = Estimation(),
+    fmt: str = "parquet",
+) -> DataFrame:
+    """The four jobs in order with stage tables in ``fmt`` between them; returns the result file's rows."""
     from routeprivacy.plans.pipeline import run_route_study
 
     raw, districts = _visits(spark, folder)
-    return run_route_study(raw, districts, size, work_folder(spark, "route_study", folder, size))
+    root = work_folder(spark, "route_study", folder, size, noise, estimation, fmt)
+    return run_route_study(raw, districts, size, root, noise, estimation, fmt)
 
 
 # ---------------------------------------------------------------- device reports

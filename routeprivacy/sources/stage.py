@@ -42,8 +42,8 @@ def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` to ``path`` in ``fmt``, replacing earlier content."""
     fmt = _check_format(fmt)
     writer = df.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", True)
+    if fmt == "csv":  # blanks around a text belong to it
+        writer = writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     writer.save(path)
 
 
