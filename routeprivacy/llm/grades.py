@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeprivacy.llm.word_arrays import PLAIN, SPACES, mixed, text_chunks, word_bounds, word_hashes
+from routeprivacy.llm.word_arrays import PLAIN, SPACES, text_chunks, word_bounds, word_hashes
 
 # Bound on the graded texts that a model learns from.
 MOST_RATED = 20_000
@@ -32,13 +32,13 @@ SHAPES[0x61:0x7B] = ord("a")
 SHAPES[0x80:] = ord("a")
 SHAPES[0x30:0x3A] = ord("0")
 
-# Features of a text's shape: for each of four shares, the steps it reaches.
+# Features of a text's shape: for each of four shares the steps it reaches, and the text's length.  They have numbers
+# above those of hashed words, so that no word of a very long text is taken for one.
 SHARE_STEPS = np.array([0.05, 0.1, 0.2, 0.3, 0.5])
-SHARE_MARKS = np.array([share * 8 + step for share in range(4) for step in range(len(SHARE_STEPS))], dtype=np.uint64)
-
-
-def _mark_features(marks: np.ndarray) -> np.ndarray:
-    return mixed(marks.astype(np.uint64) + np.uint64(1))
+FIRST_MARK = 1 << BITS
+SHARE_MARKS = slice(FIRST_MARK, FIRST_MARK + 32)
+FIRST_LENGTH = FIRST_MARK + 32
+FEATURES = FIRST_MARK + 64
 
 
 def _shape_marks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,9 +66,9 @@ def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
         for k, (end, n) in enumerate(zip(ends.tolist(), counts.tolist(), strict=True)):
             own = np.unique(words[end - n : end])
             repeats = 1 - len(np.unique(words[end - n : end : 1 + len(STEMS)])) * (1 + len(STEMS)) / n if n else 0
-            told = [i * 8 + s for i, share in enumerate([*shares[:, k], repeats - 0.4]) for s in range(np.searchsorted(SHARE_STEPS, share))]
-            extra = _mark_features(np.array([*told, 1000 + min(n, 63).bit_length()]))
-            yield np.unique(np.concatenate([own, extra]) >> np.uint64(64 - BITS)).astype(np.int32)
+            told = [FIRST_MARK + i * 8 + s for i, share in enumerate([*shares[:, k], repeats - 0.4]) for s in range(np.searchsorted(SHARE_STEPS, share))]
+            hashed = np.unique(own >> np.uint64(64 - BITS)).astype(np.int32)
+            yield np.concatenate([hashed, np.array([*told, FIRST_LENGTH + min(n, 63).bit_length()], dtype=np.int32)])
 
 
 @dataclass
@@ -96,17 +96,17 @@ def telling_features(features: list[np.ndarray], grades: np.ndarray) -> np.ndarr
     """
     counts = np.stack(
         [
-            np.bincount(np.concatenate([np.zeros(0, np.int32), *(x for x, y in zip(features, grades, strict=True) if y == g)]), minlength=1 << BITS)
+            np.bincount(np.concatenate([np.zeros(0, np.int32), *(x for x, y in zip(features, grades, strict=True) if y == g)]), minlength=FEATURES)
             for g in range(GRADES)
         ]
     )
-    total, out = counts.sum(axis=0), np.zeros(1 << BITS, dtype=bool)
+    total, out = counts.sum(axis=0), np.zeros(FEATURES, dtype=bool)
     share = (total + 1) / (len(grades) + 2)
     for g in range(GRADES):
         n = (grades == g).sum()
         expected = n * share
         out |= np.abs(counts[g] - expected) > LEAST_ERRORS * np.sqrt(expected * (1 - share) * (1 - n / len(grades)) + 1)
-    out[_mark_features(SHARE_MARKS) >> np.uint64(64 - BITS)] = True
+    out[SHARE_MARKS] = True
     return out
 
 
@@ -117,8 +117,8 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, epochs: int = 8,
     """
     telling = telling_features(features, grades)
     features = [x[telling[x]] for x in features]
-    model = OrdinalModel(np.zeros(1 << BITS), np.arange(GRADES - 1, dtype=float) - (GRADES - 2) / 2 - 2)
-    speed, seen = np.full(1 << BITS, 1e-6), np.full(GRADES - 1, 1e-6)
+    model = OrdinalModel(np.zeros(FEATURES), np.arange(GRADES - 1, dtype=float) - (GRADES - 2) / 2 - 2)
+    speed, seen = np.full(FEATURES, 1e-6), np.full(GRADES - 1, 1e-6)
     order = np.random.default_rng(7)
     batches = max(1, len(grades) // batch)
     for _ in range(max(epochs, -(-LEAST_STEPS // batches))):
@@ -131,7 +131,7 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, epochs: int = 8,
             low, high = below[at, y], below[at, y + 1]
             chance = np.maximum(high - low, 1e-9)
             pull = 1 - low - high  # of the loss, by score
-            grad = np.bincount(flat, weights=pull[row], minlength=1 << BITS) / len(rows)
+            grad = np.bincount(flat, weights=pull[row], minlength=FEATURES) / len(rows)
             used = np.unique(flat)
             g = grad[used] + 1e-5 * model.weights[used]
             speed[used] += g * g
