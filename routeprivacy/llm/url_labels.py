@@ -37,8 +37,7 @@ football-club www.tennis-club swimming rowing chess-club running athletics m.ath
 parliament town-council www.city-hall public-records law-review court-decisions tax-office statistics-office consumer-advice
 bank www.savings-bank insurance accounting small-business engineering carpentry electronics hardware-store furniture
 animals birdwatching veterinary dog-training beekeeping forest-service fishing sailing blog.sailing
-theology philosophy www.philosophy ethics anthropology other-thoughts the-other-side northern-lights southern-shore
-nothing-else something-there the-thing blog.the-thinking nation-station m.action-station the-threshold weather-there
+theology philosophy www.philosophy ethics anthropology
 free-university free-software winter-sports window-makers
 """.split()
 PATHS = ("/", "/en/1204.html", "/de/387", "/fr/article/52", "/2021/05/index.html")
