@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,3 +79,11 @@ def test_runs_reject_settings_before_reading(spark):
     # The folder does not exist: the settings must be rejected before any table is opened.
     with pytest.raises(SettingsError):
         runs.trip_privatisation(spark, "/nonexistent-folder", noise=Noise(p=0.4, q=0.4))
+
+
+def test_wide_reports_stay_small_enough_to_compile(spark, capsys):
+    """The JVM leaves methods of more than 8000 bytes uncompiled, which makes them many times slower."""
+    codes = spark.range(1).select(F.lit("1").alias("key"), F.col("id").cast("int").alias("at"))
+    codes.select(*(randomised_one_hot(F.col("at"), 25, F.col("key"), side, 42, 0.5, 0.3) for side in "se")).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
