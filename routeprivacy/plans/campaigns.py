@@ -188,6 +188,12 @@ def estimate_beside_reported_trips(
     )
 
 
+def bits_with_one(reports: pa.Array) -> np.ndarray:
+    """Equally wide reports as rows of booleans, each after a first one that is always true."""
+    text = "".join("1" + bits for bits in reports.to_pylist())
+    return np.frombuffer(text.encode(), dtype=np.uint8).reshape(len(reports), -1) == 49
+
+
 def _ones_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per campaign, in how many reports a start bit and an end bit are both 1; cell 0 of each side is always 1."""
     sums: dict[int, np.ndarray] = {}
@@ -195,10 +201,7 @@ def _ones_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ids = batch.column("campaign_id").to_numpy()
         for key in np.unique(ids):
             rows = batch.filter(pa.array(ids == key))
-            sides = []
-            for name in ("noise_start", "noise_end"):
-                text = "".join("1" + bits for bits in rows.column(name).to_pylist())
-                sides.append((np.frombuffer(text.encode(), dtype=np.uint8).reshape(rows.num_rows, -1) == 49).astype(float))
+            sides = [bits_with_one(rows.column(name)).astype(float) for name in ("noise_start", "noise_end")]
             found = (sides[0] * rows.column("count").to_numpy()[:, None]).T @ sides[1]
             sums[key] = sums.get(key, 0) + found
     if sums:

@@ -2,47 +2,120 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeprivacy.functions.digests import headed_digests
 from routeprivacy.operators.histogram import HISTOGRAM_COLUMNS
-from routeprivacy.plans.campaigns import ones_together, usable_reports
+from routeprivacy.plans.campaigns import bits_with_one, usable_reports
 
-# Reports are put in order by digest; so many leading hex digits split that order into parts that are sorted alone.
-PART_DIGITS = 3
+# A Day's last report in a shuffle is looked for this many standard deviations around its expected digest.
+SPREAD = 6.0
+TASKS_PER_CORE = 3
+# Digests are numbers below this.
+TOP = 1 << 60
 # Statistics this close to each other count as equal.
 SAME = 1e-9
 
 
-def _shuffled(reports: DataFrame, permutations: int, seed: int) -> DataFrame:
-    """Every report once per permutation b, with the digest that gives its place there."""
-    drawn = reports.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(permutations))))
-    return drawn.withColumn("digest", F.md5(F.concat_ws("|", F.lit(str(seed)), F.col("b").cast("string"), F.col("report_id").cast("string"))))
+def _windows(ends: np.ndarray, spread: float) -> np.ndarray:
+    """First and last digests of the stretches that should hold the reports at the places ``ends``, in order and apart."""
+    share = ends / ends[-1]
+    wide = spread * np.sqrt(share * (1 - share) / ends[-1]) + spread**2 / ends[-1]
+    edges: list[int] = []
+    for low, high in zip(np.maximum(share - wide, 0), np.minimum(share + wide, 1), strict=True):
+        if edges and int(low * TOP) <= edges[-1]:
+            edges[-1] = int(high * TOP)
+        else:
+            edges += [int(low * TOP), int(high * TOP)]
+    return np.array(edges)
 
 
-def day_limits(shuffled: DataFrame, days: DataFrame) -> DataFrame:
-    """(campaign_id, b, Day, after, upto): the digests between which a permutation's reports receive a Day.
+def day_limits(reports: DataFrame, ends: dict[int, np.ndarray], permutations: int, seed: int, spread: float = SPREAD) -> dict[int, np.ndarray]:
+    """Per campaign, the digest of each Day's last report in every permutation: one row per permutation.
 
-    ``days`` (campaign_id, Day, n) tells how many reports each Day has.  Counts per part of
-    the digests tell in which part the last report of a Day lies; only those parts are sorted.
+    ``ends`` tells how many reports the Days have up to each one.  Digests are spread
+    evenly, so only those near a Day's expected end are sorted; the others are counted.
+    Where an end lies among the counted ones after all, the search is made wider.
     """
-    place = ["campaign_id", "b"]
-    part = F.substring("digest", 1, PART_DIGITS).alias("part")
-    counts = shuffled.groupBy(*place, part).agg(F.count("*").alias("held"))
-    counts = counts.withColumn("reached", F.sum("held").over(Window.partitionBy(*place).orderBy("part")))
-    by_day = Window.partitionBy("campaign_id").orderBy("Day")
-    ends = days.withColumn("end", F.sum("n").over(by_day)).drop("n")
-    found = counts.join(F.broadcast(ends), "campaign_id").where("end <= reached AND end > reached - held")
-    found = found.select(*place, "part", "Day", (F.col("end") - F.col("reached") + F.col("held")).alias("rank"))
-    # At most seven parts of each permutation hold the end of a Day.
-    searched = shuffled.select(*place, part, "digest").join(F.broadcast(found.select(*place, "part").distinct()), [*place, "part"])
-    ranked = searched.withColumn("rank", F.row_number().over(Window.partitionBy(*place, "part").orderBy("digest")))
-    ends = ranked.join(F.broadcast(found), [*place, "part", "rank"]).select(*place, "Day", F.col("digest").alias("upto"))
-    before = F.lag("upto", 1, "").over(Window.partitionBy(*place).orderBy("Day"))
-    return ends.withColumn("after", before)
+    windows = {c: _windows(e, spread) for c, e in ends.items()}
+    heads = [f"{seed}|{b}" for b in range(1, permutations + 1)]
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted: dict[int, np.ndarray] = {}
+        for batch in batches:
+            ids = batch.column("campaign_id").to_numpy()
+            for key in np.unique(ids).tolist():
+                edges = windows[key]
+                digest = headed_digests(heads, batch.column("tail").filter(pa.array(ids == key)))
+                part = np.searchsorted(edges, digest, side="right")
+                row, b = np.nonzero(part % 2)
+                yield _marks(key, b, digest[row, b], np.ones(len(b), dtype=np.int64), True)
+                apart = np.arange(permutations) * (len(edges) + 1) + part
+                held = np.bincount(apart[part % 2 == 0], minlength=permutations * (len(edges) + 1))
+                counted[key] = counted.get(key, 0) + held
+        for key, held in counted.items():
+            b, part = np.divmod(np.flatnonzero(held), len(windows[key]) + 1)
+            # Counted digests stand before the window that follows them.
+            yield _marks(key, b, np.append(windows[key], TOP + 1)[part] - 1, held[held > 0], False)
+
+    marks = reports.select("campaign_id", "tail").mapInArrow(near, "campaign_id long, b int, digest long, held long, exact boolean")
+    marks = marks.groupBy("campaign_id", "b", "digest", "exact").agg(F.sum("held").alias("held"))
+    order = Window.partitionBy("campaign_id", "b").orderBy("digest", "exact")
+    reached = marks.withColumn("reached", F.sum("held").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    spark = reports.sparkSession
+    listed = [(c, at, int(n)) for c, e in ends.items() for at, n in enumerate(e)]
+    places = F.broadcast(spark.createDataFrame(listed, "campaign_id long, place int, end long"))
+    found = reached.join(places, "campaign_id").where("end <= reached AND end > reached - held")
+    limits = {c: np.zeros((permutations, len(e)), dtype=np.int64) for c, e in ends.items()}
+    for r in found.select("campaign_id", "b", "place", "digest", "exact").collect():  # at most one per Day and permutation
+        if not r["exact"]:
+            return day_limits(reports, ends, permutations, seed, spread * 4)
+        limits[r["campaign_id"]][r["b"], r["place"]] = r["digest"]
+    return limits
+
+
+def _marks(key: int, b: np.ndarray, digest: np.ndarray, held: np.ndarray, exact: bool) -> pa.RecordBatch:
+    columns = [np.full(len(b), key), b.astype(np.int32), digest, held, np.full(len(b), exact)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["campaign_id", "b", "digest", "held", "exact"])
+
+
+def shuffled_ones(reports: DataFrame, days: dict[int, list[int]], limits: dict[int, np.ndarray], seed: int) -> DataFrame:
+    """(campaign_id, b, Day, ones): per shuffle and Day, (D + 1)^2 counts of bits that are 1 together; b = 0 is the true Days.
+
+    Each partition has rows of its own, to be added up.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            ids = batch.column("campaign_id").to_numpy()
+            for key in np.unique(ids).tolist():
+                rows = batch.filter(pa.array(ids == key))
+                starts, ends = (bits_with_one(rows.column(c)).astype(np.float32) for c in ("noise_start", "noise_end"))
+                last = limits[key]
+                digest = headed_digests([f"{seed}|{b}" for b in range(1, len(last) + 1)], rows.column("tail"))
+                dealt = [np.searchsorted(days[key], rows.column("Day").to_numpy())]
+                dealt += [np.searchsorted(last[b], digest[:, b]) for b in range(len(last))]
+                if key not in sums:
+                    sums[key] = np.zeros((len(dealt), len(days[key]), starts.shape[1], ends.shape[1]))
+                for b, day in enumerate(dealt):
+                    for at in range(len(days[key])):
+                        own = np.flatnonzero(day == at)
+                        sums[key][b, at] += starts[own].T @ ends[own]
+        for key, found in sums.items():
+            b, at = (x.ravel() for x in np.indices(found.shape[:2]))
+            columns = [np.full(len(b), key), b.astype(np.int32), np.array(days[key], dtype=np.int32)[at]]
+            ones = pa.array(list(found.reshape(len(b), -1)), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), ones], ["campaign_id", "b", "Day", "ones"])
+
+    return reports.mapInArrow(count, "campaign_id long, b int, Day int, ones array<double>")
 
 
 def route_drift(reports: DataFrame, campaigns: DataFrame, districts: DataFrame, permutations: int = 99, seed: int = 42) -> DataFrame:
@@ -54,36 +127,26 @@ def route_drift(reports: DataFrame, campaigns: DataFrame, districts: DataFrame,
     same reports.  A report's place in a shuffle depends on its id alone.  Reports without
     a Day take no part.
 
-    Shuffles are never sorted as a whole: a few digests per shuffle tell which Day a report
-    receives, and only counts of bits that are 1 together leave the tasks.
+    Shuffles are never written out or sorted as a whole: a few digests per shuffle tell
+    which Day a report receives, and only counts of bits that are 1 together leave the tasks.
     """
     if permutations < 1:
         raise ValueError("the number of permutations must be at least 1")
     usable, valid = usable_reports(reports, campaigns, districts, (*HISTOGRAM_COLUMNS, "Day"))
     spark = reports.sparkSession
-    known = valid.where("Day IS NOT NULL").persist(StorageLevel.MEMORY_AND_DISK)
+    tail = F.concat_ws("|", F.lit(""), F.col("report_id").cast("string")).alias("tail")
+    known = valid.where("Day IS NOT NULL").select("campaign_id", F.col("Day").cast("int").alias("Day"), "noise_start", "noise_end", tail)
+    # Every task returns counts for all shuffles, so there are no more tasks than keep the machines busy.
+    known = known.repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counted = known.groupBy("campaign_id", "Day").agg(F.count("*").alias("n")).collect()
-        per_campaign = pd.Series([r["campaign_id"] for r in counted], dtype="int64").value_counts()
-        days = spark.createDataFrame([r for r in counted if per_campaign[r["campaign_id"]] > 1], "campaign_id long, Day int, n long")
-        taking_part = known.join(F.broadcast(days.select("campaign_id").distinct()), "campaign_id")
-        shuffled = _shuffled(taking_part, permutations, seed)
-        limits = spark.createDataFrame(day_limits(shuffled, days).collect(), "campaign_id long, b int, Day int, upto string, after string")
-        dealt = shuffled.drop("Day").join(F.broadcast(limits), ["campaign_id", "b"]).where("digest > after AND digest <= upto")
-        every = taking_part.withColumn("b", F.lit(0)).select("campaign_id", "b", "Day", "noise_start", "noise_end")
-        every = every.unionByName(dealt.select(*every.columns))
-        # One number names campaign, shuffle and Day, which the counting of bits keeps apart.
-        keys = sorted({r["campaign_id"] for r in counted})
-        groups = [(c, b, r["Day"], (k * (permutations + 1) + b) * len(counted) + at)
-                  for k, c in enumerate(keys) for b in range(permutations + 1)
-                  for at, r in enumerate(counted) if r["campaign_id"] == c]
-        named = spark.createDataFrame(groups, "campaign_id long, b int, Day int, part long")
-        # In order of part, each batch holds few of them.
-        told = every.join(F.broadcast(named), ["campaign_id", "b", "Day"]).sortWithinPartitions("part")
-        told = told.select(F.col("part").alias("campaign_id"), "noise_start", "noise_end", F.lit(1).cast("long").alias("count"))
-        cells = ones_together(told).withColumnRenamed("campaign_id", "part")
+        counted = pd.DataFrame(known.groupBy("campaign_id", "Day").agg(F.count("*").alias("n")).collect(), columns=["campaign_id", "Day", "n"])
+        compared = {int(c): own.sort_values("Day") for c, own in counted.groupby("campaign_id") if len(own) > 1}
+        taking_part = known.where(F.col("campaign_id").isin(list(compared) or [None]))
+        ends = {c: own["n"].to_numpy().cumsum() for c, own in compared.items()}
+        limits = day_limits(taking_part, ends, permutations, seed) if compared else {}
+        ones = shuffled_ones(taking_part, {c: own["Day"].tolist() for c, own in compared.items()}, limits, seed)
         noise = spark.createDataFrame([(c, s.noise.p, s.noise.flip) for c, s in usable.items()], "campaign_id long, p double, q double")
-        tables = cells.join(F.broadcast(named), "part").join(F.broadcast(noise), "campaign_id")
+        tables = ones.join(F.broadcast(noise), "campaign_id")
         drifts = tables.groupBy("campaign_id", "b").applyInPandas(_drift, "campaign_id long, b int, reports long, days long, drift double")
         rows = drifts.collect()  # one per campaign and shuffle
     finally:
@@ -96,10 +159,10 @@ def route_drift(reports: DataFrame, campaigns: DataFrame, districts: DataFrame,
     return spark.createDataFrame(out, "campaign_id long, reports long, days long, drift double, p_value double")
 
 
-def _drift(cells: pd.DataFrame) -> pd.DataFrame:
-    """The statistic of one shuffle, from its (D + 1)^2 counts per Day."""
-    first = cells.iloc[0]
-    table = cells.pivot(index="Day", columns="cell", values="n").to_numpy(dtype=float)
+def _drift(parts: pd.DataFrame) -> pd.DataFrame:
+    """The statistic of one shuffle, from its (D + 1)^2 counts per Day and partition."""
+    first = parts.iloc[0]
+    table = np.stack([np.sum(own.to_list(), axis=0) for _, own in parts.groupby("Day")["ones"]])
     size = int(round(table.shape[1] ** 0.5))
     table = table.reshape(len(table), size, size)
     reports = table[:, :1, :1]

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from routeprivacy.plans.drift import route_drift
+from routeprivacy.plans.drift import day_limits, route_drift
 from tests.fixtures import districts
 from tests.test_campaign_estimates import CAMPAIGNS, P, Q, SENT, T0, _tables
 from tests.test_reports import CAMPAIGN_SCHEMA, REPORT_SCHEMA
@@ -56,3 +56,11 @@ def test_no_reports_no_rows(spark):
     assert route_drift(reports.limit(0), campaigns, places).count() == 0
     with pytest.raises(ValueError, match="permutations"):
         route_drift(reports, campaigns, places, permutations=0)
+
+
+def test_day_limits_outside_the_expected_stretch_are_found(spark):
+    reports = spark.range(400).selectExpr("1L AS campaign_id", "concat('|', id) AS tail").repartition(3)
+    ends = np.array([100, 130, 400])
+    got = day_limits(reports, {1: ends}, permutations=5, seed=42, spread=0.2)[1]
+    order = [sorted(int(hashlib.md5(f"42|{b}|{k}".encode()).hexdigest()[:15], 16) for k in range(400)) for b in range(1, 6)]
+    assert got.tolist() == [[own[n - 1] for n in ends] for own in order]
