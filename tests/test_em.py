@@ -169,3 +169,15 @@ def test_estimate_equals_its_definition(spark, size):
     noise = Noise(p=0.6, q=0.25)
     fitted = em.fit(h, em.Problem(0, size, noise, Estimation(0.0, 6, FIXED)))
     assert np.allclose(fitted.theta, _by_hand(h.collect(), size, noise, 6), rtol=1e-9)
+
+
+def test_several_counts_of_the_same_reports_are_fitted_apart(spark):
+    pairs = [("10", "01", 3, 0), ("01", "01", 1, 5), ("11", "10", 2, 2)]
+    rows = spark.createDataFrame([(7, a, b, bytes([x, y])) for a, b, x, y in pairs], "k long, noise_start string, noise_end string, count binary")
+    noise, rule = Noise(p=0.75, q=0.25), Estimation(0.001, 3, em.FIXED)
+    both = em.fit_many(rows, [em.Problem(key=d, size=2, noise=noise, estimation=rule, rows=7, draw=d) for d in (0, 1)], key="k")
+    for d in (0, 1):
+        alone = spark.createDataFrame([(r[0], r[1], r[2 + d]) for r in pairs], "noise_start string, noise_end string, count long")
+        fit = em.fit(alone, em.Problem(key=0, size=2, noise=noise, estimation=rule))
+        assert both[d].theta.ravel().tolist() == pytest.approx(fit.theta.ravel().tolist())
+        assert both[d].log_likelihoods == pytest.approx(fit.log_likelihoods)
