@@ -3,40 +3,55 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeprivacy.functions.bits import draw_threshold, one_hot
-from routeprivacy.operators.histogram import HISTOGRAM_COLUMNS
+from routeprivacy.functions.bits import one_hot
+from routeprivacy.functions.digests import headed_digests
 from routeprivacy.plans import em
 from routeprivacy.plans.campaigns import campaign_problem, usable_reports
 from routeprivacy.settings import Estimation
 
 
-def resample_weight(digest: Column) -> Column:
-    """How often a report counts in a resample: a Poisson draw of mean 1 from the first 8 hex digits of ``digest``.
+def _weight_cuts() -> np.ndarray:
+    """Draws of 32 bits from which a report counts once, twice and so on: Poisson-distributed with mean 1.
 
-    Those digits over 2^32 are a uniform draw u; the weight is the number of k whose
-    chance P(X <= k) is not above u.
+    A draw over 2^32 is a uniform u; the weight is the number of k whose chance
+    P(X <= k) is not above u.
     """
     cuts, chance, k = [], math.exp(-1), 0
     while math.ceil(chance * 2**32) < 2**32:
-        cuts.append(draw_threshold(chance))
+        cuts.append(math.ceil(chance * 2**32))
         k += 1
         chance += math.exp(-1) / math.factorial(k)
-    return sum((F.when(digest >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    return np.array(cuts)
 
 
-def resampled_histogram(reports: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """(campaign_id, resample, noise_start, noise_end, count); resample 0 is the reports as they are."""
-    drawn = reports.select(*HISTOGRAM_COLUMNS, F.explode(F.sequence(F.lit(0), F.lit(resamples))).alias("resample"))
-    digest = F.md5(F.concat_ws("|", F.lit(str(seed)), F.col("resample").cast("string"), F.col("report_id").cast("string")))
-    weight = F.when(F.col("resample") == 0, 1).otherwise(resample_weight(digest))
-    counted = drawn.select("campaign_id", "resample", "noise_start", "noise_end", weight.alias("w")).where("w > 0")
-    return counted.groupBy("campaign_id", "resample", "noise_start", "noise_end").agg(F.sum("w").alias("count"))
+def resampled_reports(reports: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """(campaign_id, noise_start, noise_end, count): every report with one byte per resample, how often it counts there.
+
+    Byte 0 is the reports as they are.  A draw is the first 8 hex digits of a digest.
+    """
+    heads = [f"{seed}|{b}" for b in range(1, resamples + 1)]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cuts = _weight_cuts()
+        for batch in batches:
+            weights = np.ones((batch.num_rows, resamples + 1), dtype=np.uint8)
+            weights[:, 1:] = np.searchsorted(cuts, headed_digests(heads, batch.column("tail")) >> 28, side="right")
+            ends = np.arange(batch.num_rows + 1, dtype=np.int32) * (resamples + 1)
+            counts = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(weights)])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], counts], ["campaign_id", "noise_start", "noise_end", "count"])
+
+    tail = F.concat_ws("|", F.lit(""), F.col("report_id").cast("string")).alias("tail")
+    return reports.select("campaign_id", "noise_start", "noise_end", tail).mapInArrow(
+        weigh, "campaign_id long, noise_start string, noise_end string, count binary"
+    )
 
 
 def route_intervals(
@@ -60,15 +75,11 @@ def route_intervals(
     spark = reports.sparkSession
     usable, valid = usable_reports(reports, campaigns, districts)
     ids = sorted(usable)
-    keys = F.broadcast(spark.createDataFrame(list(enumerate(ids)), "place long, campaign_id long"))
-    part = F.col("place") * (resamples + 1) + F.col("resample")
-    # In order of part, each batch that the estimator reads holds few of them.
-    hist = resampled_histogram(valid, resamples, seed).join(keys, "campaign_id").withColumn("part", part).sortWithinPartitions("part")
     problems = [
-        replace(campaign_problem(usable[c], estimation), key=place * (resamples + 1) + b)
+        replace(campaign_problem(usable[c], estimation), key=place * (resamples + 1) + b, rows=c, draw=b)
         for place, c in enumerate(ids) for b in range(resamples + 1)
     ]
-    fits = em.fit_many(hist, problems, key="part", skip_empty=True)
+    fits = em.fit_many(resampled_reports(valid, resamples, seed), problems, key="campaign_id", skip_empty=True)
     rows = []
     for place, c in enumerate(ids):
         own = [fits.get(place * (resamples + 1) + b) for b in range(resamples + 1)]
