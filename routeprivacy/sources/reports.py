@@ -46,6 +46,11 @@ def _needed(columns) -> list[str]:
 
 def classify_reports(reports: DataFrame, campaigns: DataFrame, columns=REPORT_COLUMNS) -> DataFrame:
     """Distinct reports with ``domain_size`` of their campaign and ``reason`` (null when valid)."""
+    return with_reason(distinct_report_ids(reports, _needed(columns)), campaigns)
+
+
+def with_reason(reports: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """``reports`` as given, with ``domain_size`` of their campaign and ``reason`` (null when valid)."""
     sizes = bounded_broadcast(campaigns.select("campaign_id", "domain_size"))
     width = F.col("domain_size")
     ns, ne = F.col("noise_start"), F.col("noise_end")
@@ -55,11 +60,7 @@ def classify_reports(reports: DataFrame, campaigns: DataFrame, columns=REPORT_CO
         .when((F.length(ns) != width) | (F.length(ne) != width), F.lit("wrong_width"))
         .when(~is_bit_string(ns) | ~is_bit_string(ne), F.lit("bad_character"))
     )
-    return (
-        distinct_report_ids(reports, _needed(columns))
-        .join(sizes, "campaign_id", "left")
-        .withColumn("reason", reason)
-    )
+    return reports.join(sizes, "campaign_id", "left").withColumn("reason", reason)
 
 
 def valid_reports(reports: DataFrame, campaigns: DataFrame, columns=REPORT_COLUMNS) -> DataFrame:
