@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from routeprivacy.operators.trips import trips
 from routeprivacy.settings import Noise
+from routeprivacy.sources.campaigns import usable_campaigns
 from routeprivacy.sources.districts import load_domain
 from routeprivacy.sources.visits import RAW_VISIT_SCHEMA, typed_visits
 from routeprivacy.streaming import reports as report_streams
@@ -137,3 +138,15 @@ def test_histogram_stream_remembers_only_ids(spark, scratch):
         return report_streams.start_report_histogram(stream, campaigns, f"{scratch}/updates", f"{scratch}/ck")
 
     _only_ids_on_disk(spark, scratch, start)
+
+
+def test_estimate_stream_remembers_only_ids(spark, scratch):
+    def start(stream, campaigns):
+        settings = usable_campaigns(campaigns, districts(spark))
+        return report_streams.start_estimate_refresh(
+            stream, campaigns, settings, f"{scratch}/updates", f"{scratch}/estimates", f"{scratch}/ck"
+        )
+
+    _only_ids_on_disk(spark, scratch, start)
+    estimate = report_streams.current_estimates(spark, f"{scratch}/estimates")
+    assert estimate.count() == 4 and abs(estimate.agg(F.sum("theta")).first()[0] - 1) < 1e-9
