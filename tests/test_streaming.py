@@ -150,3 +150,11 @@ def test_estimate_stream_remembers_only_ids(spark, scratch):
     _only_ids_on_disk(spark, scratch, start)
     estimate = report_streams.current_estimates(spark, f"{scratch}/estimates")
     assert estimate.count() == 4 and abs(estimate.agg(F.sum("theta")).first()[0] - 1) < 1e-9
+
+
+def test_ingest_stream_remembers_only_ids(spark, scratch):
+    def start(stream, campaigns):
+        return report_streams.start_report_ingest(stream, campaigns, f"{scratch}/clean", f"{scratch}/bad", f"{scratch}/ck")
+
+    _only_ids_on_disk(spark, scratch, start)
+    assert report_streams.read_clean(spark, f"{scratch}/clean").count() == 5
