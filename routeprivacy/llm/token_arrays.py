@@ -23,6 +23,11 @@ def stretches(texts: pa.Array, limit: int = CHUNK) -> Iterator[tuple[int, int]]:
         row, done = stop, int(sizes[stop - 1])
 
 
+def strings(texts: pa.Array) -> list[str]:
+    """The entries of an array of texts; much faster than ``to_pylist`` for short ones."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def expanded(flat: np.ndarray, lengths: np.ndarray, picked: np.ndarray) -> np.ndarray:
     """The entries ``picked`` from a table of runs that lie end to end in ``flat``."""
     starts = np.cumsum(lengths) - lengths
@@ -45,5 +50,5 @@ class PieceMemory:
         new = [p for p in pieces if p not in self.known]
         if new:
             self.known.update(zip(new, self.encode(new), strict=True))
-        found = [self.known[p] for p in pieces]
+        found = list(map(self.known.__getitem__, pieces))
         return np.frombuffer(b"".join(found), dtype="<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4

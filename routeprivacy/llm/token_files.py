@@ -7,6 +7,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeprivacy.llm.token_arrays import PieceMemory, expanded, stretches
+from routeprivacy.llm.token_arrays import PieceMemory, expanded, stretches, strings
 from routeprivacy.sources.tables import work_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -25,6 +26,8 @@ ENDS_IN_MARK = (
     r"\x{FB1D}-\x{FB1F}\x{FB2A}-\x{FB4E}"
 )
 SIGN_AFTER_LETTER = rf"([^\P{{L}}{ENDS_IN_MARK}])([!-/:-@\[-`{{-~])"
+# Words of letters before this one are prepared letter by letter.
+LATIN_END = "\u0250"
 SCHEMA = "doc_id long, part int, before long, n_tokens long, ids array<int>"
 # Small pages and row groups let a reader skip to single documents; ids repeat, so a dictionary packs them.
 LAYOUT = {
@@ -38,6 +41,16 @@ LAYOUT = {
 }
 
 
+def _spelling(tokenizer) -> dict[int, str]:
+    """Every letter before LATIN_END as the tokenizer prepares it, with a space wherever it parts one."""
+    table = {}
+    for letter in filter(str.isalpha, map(chr, range(ord(LATIN_END)))):
+        normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
+        table[ord(letter)] = " ".join(part for part, _ in parts)
+    return table
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> PieceMemory:
     """The tokenizer with its memory of pieces, kept by a worker process from task to task."""
@@ -47,20 +60,24 @@ def _encoder(path: str) -> PieceMemory:
     tokenizer.encode_special_tokens = True  # a control string in a text is ordinary text
     closes = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     closes[[rank for token, rank in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+    # What the merges see of each Latin letter: preparing words letter by letter costs less than as texts.
+    merges, spelled = Tokenizer(tokenizer.model), _spelling(tokenizer)
 
     def encode(pieces: list[str]) -> list[bytes]:
-        out = {}
         # Plain words can be encoded in one go, as exactly the last token of each closes a word.
-        plain = [p for p in pieces if p.isalpha() and max(p) < "\u0250"]
-        ids = np.array(tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, dtype="<u4")
+        plain = [p for p in pieces if p.isalpha() and (p.isascii() or max(p) < LATIN_END)]
+        words = " ".join(plain).translate(spelled).split()
+        found = merges.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found[0].ids, dtype="<u4")
         ends = np.flatnonzero(closes[ids]) + 1
+        out = {}
         if len(ends) == len(plain):
             flat, cuts = ids.tobytes(), [0, *(ends * 4).tolist()]
-            out = {p: flat[a:b] for p, a, b in zip(plain, cuts, cuts[1:], strict=False)}
-        rest = [p for p in pieces if p not in out]
+            out = dict(zip(plain, [flat[a:b] for a, b in pairwise(cuts)], strict=True))
+        rest = [p for p in pieces if p not in out] if len(out) < len(pieces) else []
         for p, found in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             out[p] = np.array(found.ids, dtype="<u4").tobytes()
-        return [out[p] for p in pieces]
+        return list(map(out.__getitem__, pieces))
 
     return PieceMemory(encode)
 
@@ -75,7 +92,7 @@ def encode_texts(texts: pa.Array, memory: PieceMemory, end: int) -> tuple[np.nda
     filled = texts.cast(pa.large_string()).fill_null("")
     split = pc.ascii_split_whitespace(pc.replace_substring_regex(filled, SIGN_AFTER_LETTER, r"\1 \2"))
     pieces = split.flatten().dictionary_encode()
-    flat, lengths = memory.table([*pieces.dictionary.to_pylist(), ""])
+    flat, lengths = memory.table([*strings(pieces.dictionary), ""])
     flat, lengths = np.append(flat, np.uint32(end)), lengths.copy()
     lengths[-1] = 1
     counts = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from routeprivacy.llm.byte_pairs import RANKS, SPLIT, PrefixEncoder, load_ranks, round_trip
 from routeprivacy.llm.chat import ChatTemplate, Marks, chat_digests
-from routeprivacy.llm.token_files import TOKENIZER, _encoder, encode_texts, token_checksums
+from routeprivacy.llm.token_files import LATIN_END, TOKENIZER, _encoder, _spelling, encode_texts, token_checksums
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +68,20 @@ def test_signs_after_any_letter_match_the_library():
     assert ids.tolist() == [i for e in expected for i in e]
 
 
+def test_words_spelled_letter_by_letter_match_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    letters = [c for c in map(chr, range(ord(LATIN_END))) if c.isalpha()]
+    spelled = _spelling(tokenizer)
+    assert sorted(spelled) == sorted(map(ord, letters))
+    for texts in ([f"the{c}re {c}" for c in letters if c != "İ"], [f"the{c}re {c}" for c in letters]):
+        _encoder.cache_clear()
+        ids, counts = encode_texts(pa.array(texts), _encoder(path), 1)
+        expected = [[*e.ids, 1] for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        assert counts.tolist() == [len(e) for e in expected]
+        assert ids.tolist() == [i for e in expected for i in e]
+
+
 def test_chats_come_back_from_their_text(spark):
     # Made-up turns; some imitate the template's own marks.
     turns = [
