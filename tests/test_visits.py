@@ -1,6 +1,7 @@
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from routeprivacy.sources.visits import typed_visits, visit_quarantine, read_visit_csv
+from routeprivacy.sources.visits import ingest_visits, read_visit_csv, typed_visits, visit_quarantine
 from tests.fixtures import raw_visits
 
 
@@ -72,3 +73,18 @@ def test_csv_scan_keeps_text(spark, scratch):
     assert raw.where(F.col("Dest") == "0111").count() == 1
     assert typed_visits(raw).count() == 1
     assert visit_quarantine(raw).first().reason == "bad_day"
+
+
+def test_ingest_keeps_a_file_open_per_outcome(spark, scratch, monkeypatch):
+    """Without that, Spark sorts all rows of a task by outcome before it writes them."""
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    usual = spark.conf.get(setting)
+
+    def watched(writer, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    counts = ingest_visits(raw_visits(spark, [_row("1", "0"), _row("x", "1"), _row("2", "3")]), f"{scratch}/visits")
+    assert counts == {"read": 3, "kept": 2, "quarantined": 1}
+    assert seen == [2] and spark.conf.get(setting) == usual
