@@ -23,6 +23,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 # Bytes of text encoded at once: distinct pieces take several times their room in memory.
 CHUNK = 1 << 20
+# Pieces that a worker process remembers; it keeps them while it does other work.
+PIECES = 100_000
 
 
 class PrefixEncoder:
@@ -39,7 +41,7 @@ class PrefixEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.stands = lru_cache(maxsize=150_000)(self._stands)
+        self.stands = lru_cache(maxsize=50_000)(self._stands)
         # The lengths of tokens that begin with three given bytes; no others are looked up.
         lengths: dict[bytes, set[int]] = {}
         for token in ranks:
@@ -172,7 +174,7 @@ def _memory(path: str) -> PieceMemory:
     """Encodes strings by the split pattern; a worker process keeps pieces from task to task."""
     split, encoder = regex.compile(SPLIT), PrefixEncoder(load_ranks(path))
 
-    @lru_cache(maxsize=300_000)
+    @lru_cache(maxsize=PIECES)
     def piece(text: str) -> bytes:
         return np.array(encoder.encode(text.encode()), dtype="<u4").tobytes()
 

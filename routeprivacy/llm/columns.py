@@ -7,13 +7,15 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeprivacy.sources.tables import work_folder
+from routeprivacy.sources.tables import preferring, work_folder
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Characters between words where a word is letters, digits and everything beyond ASCII.
 PLAIN_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Characters between words where a word is whatever stands between white space.
 SPACE_GAP = r"[\x20\x09-\x0D]+"
+# Rows sent to a Python worker at once: both it and the JVM hold them whole, in every running task.
+ARROW_BYTES = "4m"
 
 
 def bind(value: Column, use) -> Column:
@@ -56,7 +58,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     folder = f"{work_folder(spark, name)}-{uuid.uuid4().hex}"
     schema = df.schema
-    df.write.parquet(folder)
+    with preferring(spark, "spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES):
+        df.write.parquet(folder)
     return spark.read.schema(schema).parquet(folder)
 
 

@@ -24,6 +24,8 @@ class Similarity:
     percent: int = 80
 
 
+# Bytes of text whose shingles are made at once.
+STRETCH = 1 << 18
 # Shingles counted together when common ones are looked for, and how often one must occur among them.
 COUNTED, REPEATED = 2_000_000, 4
 # How many common shingles are told apart by frequency; the order of the others is by hash.
@@ -36,7 +38,7 @@ OUTLINE, WIDE_OUTLINE, LARGE = 512, 4096, 700
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
     """Per row, its distinct shingles in hash order."""
-    for first, data, bounds in text_chunks(batch.column("text")):
+    for first, data, bounds in text_chunks(batch.column("text"), STRETCH):
         shingles, counts = shingle_hashes(*word_hashes(data, bounds, SPACES), words)
         ends = np.cumsum(counts)
         for k, (end, n) in enumerate(zip(ends.tolist(), counts.tolist(), strict=True)):
@@ -74,11 +76,13 @@ def common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
         kept, n, seen = [], 0, set()
 
         def told() -> pa.RecordBatch:
-            values, times = np.unique(np.concatenate(kept), return_counts=True)
-            often = times >= REPEATED
-            return pa.RecordBatch.from_arrays(
-                [pa.array(values[often].view(np.int64)), pa.array(times[often].astype(np.int64))], ["shingle", "n"]
-            )
+            values = np.concatenate(kept)
+            kept.clear()
+            values.sort()
+            # Equal values stand together: of n, all but the last few have an equal one so many places on.
+            apart = REPEATED - 1
+            often, times = np.unique(values[apart:][values[apart:] == values[: len(values) - apart]], return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(times.astype(np.int64) + apart)], ["shingle", "n"])
 
         for batch in batches:
             for _, shingles in _sets(batch, words):
@@ -88,7 +92,7 @@ def common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
                     n += len(shingles)
                 if n >= COUNTED:
                     yield told()
-                    kept, n, seen = [], 0, set()
+                    n, seen = 0, set()
         if kept:
             yield told()
 
