@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,3 +182,11 @@ def test_several_counts_of_the_same_reports_are_fitted_apart(spark):
         fit = em.fit(alone, em.Problem(key=0, size=2, noise=noise, estimation=rule))
         assert both[d].theta.ravel().tolist() == pytest.approx(fit.theta.ravel().tolist())
         assert both[d].log_likelihoods == pytest.approx(fit.log_likelihoods)
+
+
+def test_packed_reports_take_a_bit_per_position():
+    """Nine positions of 64 reports take 72 bytes a side; whole bytes per report would take 128."""
+    reports = pa.array(["100000001"] * 64)
+    rows = pa.RecordBatch.from_arrays([pa.array([7] * 64), reports, reports, pa.array([1.0] * 64)], ["_key", "noise_start", "noise_end", "count"])
+    (block,) = em._packing({7: 9})(iter([rows]))
+    assert [len(block.column(c)[0].as_py()) for c in ("starts", "ends")] == [72, 72]
