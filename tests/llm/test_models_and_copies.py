@@ -12,6 +12,8 @@ from routeprivacy.llm.grades import grade_texts, keep_sound, rated_texts, rating
 from routeprivacy.llm.near_copies import Similarity, keep_one_each, near_copies
 from routeprivacy.llm.url_filter import filter_urls, labelled_addresses
 from routeprivacy.llm.url_labels import hand_labelled
+from routeprivacy.sources.visits import ingest_visits
+from tests.fixtures import raw_visits
 from tests.llm.texts import LOWER
 
 
@@ -147,3 +149,12 @@ def test_saved_tables_reach_python_in_small_batches(spark):
     found = saved(texts.mapInArrow(sizes, "n long, size long"), "batch_sizes").collect()
     assert sum(r["n"] for r in found) == 20
     assert max(r["size"] for r in found) < 8_000_000
+
+
+def test_models_judge_pages_after_visits_were_ingested(spark, scratch):
+    """An ingest must leave nothing in the session that keeps models from being sent to workers."""
+    visits = raw_visits(spark, [("A", "1", "0", "rain", "1111", "1", "0", "0", None)])
+    assert ingest_visits(visits, f"{scratch}/visits")["read"] == 1
+    # An address made up for this test.
+    pages = spark.createDataFrame([(1, "https://royal-casino-club.example.com/1")], "page_id long, url string")
+    assert [r["verdict"] for r in filter_urls(pages, hand_labelled(spark)).collect()] == ["block"]
